@@ -24,30 +24,32 @@ HIGHLIGHT_PAYLOAD_SCHEMA = ("struct<xpaths:string, segmentedTexts:string, labels
                             "texts:string, c:string, sWidth:string, sHeight:string>")
 
 
-def _decode_file(payload: Column, source: str) -> Column:
-    """One highlights (or edits) file -> struct(ok, slots)."""
-    obj = F.from_json(payload, HIGHLIGHT_PAYLOAD_SCHEMA)
-    xs = decode_string_array(obj["xpaths"])
-    st = decode_string_array(obj["segmentedTexts"])
-    lb = decode_string_array(obj["labels"])
-    tx = decode_string_array(obj["texts"])
-    cc = decode_string_array(obj["c"])
-    arrays = (xs, st, lb, tx, cc)
+def _array_columns(payload: str, prefix: str) -> list[Column]:
+    """Decode one payload column into its five arrays and page size."""
+    obj = F.col(payload)
+    cols = [decode_string_array(obj[key]).alias(f"{prefix}_{name}") for key, name in (
+        ("xpaths", "x"), ("segmentedTexts", "s"), ("labels", "l"), ("texts", "t"), ("c", "c"))]
+    cols.append(obj["sWidth"].try_cast("double").alias(f"{prefix}_w"))
+    cols.append(obj["sHeight"].try_cast("double").alias(f"{prefix}_h"))
+    return cols
+
+
+def _file_struct(prefix: str, source: str) -> Column:
+    """Decoded arrays of one file -> struct(ok, slots)."""
+    xs, st, lb, tx, cc = (F.col(f"{prefix}_{n}") for n in ("x", "s", "l", "t", "c"))
     ok = F.lit(True)
-    for arr in arrays:
+    for arr in (xs, st, lb, tx, cc):
         ok = ok & arr.isNotNull()
-    for arr in arrays[1:]:
+    for arr in (st, lb, tx, cc):
         ok = ok & (F.size(arr) == F.size(xs))
-    page_w = obj["sWidth"].try_cast("double")
-    page_h = obj["sHeight"].try_cast("double")
-    zipped = F.arrays_zip(xs.alias("x"), st.alias("s"), lb.alias("l"), tx.alias("t"), cc.alias("c"))
+    page_w, page_h = F.col(f"{prefix}_w"), F.col(f"{prefix}_h")
+    zipped = F.arrays_zip(xs.alias("x"), st.alias("s"), lb.alias("l"), tx.alias("t"),
+                          cc.alias("c"))
 
     def slot(z):
-        deleted = (F.coalesce(is_tombstone(z["x"]), F.lit(False))
-                   | F.coalesce(is_tombstone(z["s"]), F.lit(False))
-                   | F.coalesce(is_tombstone(z["l"]), F.lit(False))
-                   | F.coalesce(is_tombstone(z["t"]), F.lit(False))
-                   | F.coalesce(is_tombstone(z["c"]), F.lit(False)))
+        deleted = F.lit(False)
+        for part in ("x", "s", "l", "t", "c"):
+            deleted = deleted | F.coalesce(is_tombstone(z[part]), F.lit(False))
         raw_coords = decode_string_array(z["c"])
         return F.struct(
             F.lit(source).alias("source"),
@@ -76,15 +78,23 @@ def decode_highlight_files(current: DataFrame) -> DataFrame:
     Flags: ``has_main``, ``segments_ok`` (main and any edits file decode with
     even arrays), ``length_mismatch`` and ``bad_label`` (over live slots),
     ``rows_ok`` (segments_ok and neither check failed).
+
+    Each payload is parsed once, in its own projection, and its arrays are
+    decoded in the next one, so no JSON text is parsed twice.
     """
-    main = _decode_file(F.col("hl_payload"), "main")
-    edits = _decode_file(F.col("ed_payload"), "edits")
-    files = current.select(
-        "contract_id", "hl_export_id", "hl_exported_at", "ed_export_id", "ed_exported_at",
+    keep = ["contract_id", "hl_export_id", "hl_exported_at", "ed_export_id", "ed_exported_at"]
+    parsed = current.select(
+        *keep,
         F.col("hl_payload").isNotNull().alias("has_main"),
         F.col("ed_payload").isNotNull().alias("has_edits"),
-        main.alias("main"), edits.alias("edits"),
+        F.from_json(F.col("hl_payload"), HIGHLIGHT_PAYLOAD_SCHEMA).alias("m_obj"),
+        F.from_json(F.col("ed_payload"), HIGHLIGHT_PAYLOAD_SCHEMA).alias("e_obj"),
     )
+    arrays = parsed.select(*keep, "has_main", "has_edits",
+                           *_array_columns("m_obj", "m"), *_array_columns("e_obj", "e"))
+    files = arrays.select(*keep, "has_main", "has_edits",
+                          _file_struct("m", "main").alias("main"),
+                          _file_struct("e", "edits").alias("edits"))
     main_ok = F.col("has_main") & F.col("main.ok")
     edits_ok = ~F.col("has_edits") | F.col("edits.ok")
     segments_ok = main_ok & edits_ok
@@ -92,21 +102,23 @@ def decode_highlight_files(current: DataFrame) -> DataFrame:
         F.col("has_edits"), F.concat(F.col("main.slots"), F.col("edits.slots"))
     ).otherwise(F.col("main.slots")))
     files = files.select(
-        "contract_id", "hl_export_id", "hl_exported_at", "ed_export_id", "ed_exported_at",
-        "has_main", "has_edits",
+        *keep, "has_main", "has_edits",
         (F.col("has_main") & ~F.col("main.ok")).alias("main_bad"),
         (F.col("has_edits") & ~F.coalesce(F.col("edits.ok"), F.lit(False))).alias("edits_bad"),
         segments_ok.alias("segments_ok"),
         slots.alias("slots"),
     )
     live_slots = F.filter("slots", _live)
-    mismatch = F.exists(live_slots, lambda s: ~F.size(s["xpaths"]).eqNullSafe(F.size(s["texts"])))
-    bad_label = F.exists(live_slots, lambda s: ~F.coalesce(is_valid_label(s["label"]), F.lit(False)))
+    mismatch = F.exists(live_slots,
+                        lambda s: ~F.size(s["xpaths"]).eqNullSafe(F.size(s["texts"])))
+    bad_label = F.exists(live_slots,
+                         lambda s: ~F.coalesce(is_valid_label(s["label"]), F.lit(False)))
     return files.select(
         "*",
         F.coalesce(mismatch, F.lit(False)).alias("length_mismatch"),
         F.coalesce(bad_label, F.lit(False)).alias("bad_label"),
-    ).withColumn("rows_ok", F.col("segments_ok") & ~F.col("length_mismatch") & ~F.col("bad_label"))
+    ).withColumn("rows_ok",
+                 F.col("segments_ok") & ~F.col("length_mismatch") & ~F.col("bad_label"))
 
 
 def highlight_segments(decoded: DataFrame) -> DataFrame:

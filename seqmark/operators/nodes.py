@@ -21,14 +21,16 @@ def decode_node_files(current: DataFrame) -> DataFrame:
     """Per contract with a current nodes file: ``decoded`` (true when the
     payload holds equal-length string arrays without nulls), ``n_pairs``,
     and ``kept``, the array of kept (xpath, text) pairs in order."""
-    files = current.where(F.col("nodes_payload").isNotNull())
-    obj = F.from_json(F.col("nodes_payload"), NODES_PAYLOAD_SCHEMA)
-    files = files.select(
+    files = current.where(F.col("nodes_payload").isNotNull()).select(
         "contract_id",
         F.col("nodes_export_id").alias("export_id"),
         F.col("nodes_exported_at").alias("exported_at"),
-        decode_string_array(obj["xpaths"]).alias("xs"),
-        decode_string_array(obj["segmentedTexts"]).alias("ts"),
+        F.from_json(F.col("nodes_payload"), NODES_PAYLOAD_SCHEMA).alias("obj"),
+    )
+    files = files.select(
+        "contract_id", "export_id", "exported_at",
+        decode_string_array(F.col("obj.xpaths")).alias("xs"),
+        decode_string_array(F.col("obj.segmentedTexts")).alias("ts"),
     )
     xs, ts = F.col("xs"), F.col("ts")
     decoded = (xs.isNotNull() & ts.isNotNull() & (F.size(xs) == F.size(ts))

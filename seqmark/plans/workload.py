@@ -21,13 +21,29 @@ from pyspark.sql import functions as F
 from seqmark.functions.columns import newline_to_space
 from seqmark.operators import (alignment, highlights, matching, nodes, ordering, registry,
                                tagging, tokens)
+from seqmark.operators.chains import materialize
+from seqmark.session import ship_package
 from seqmark.sources import exports, pages, tables
 
 
 class Workload:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Derived tables of one input folder.
+
+    Tables that several later stages read (decoded files, line groups, kept
+    highlights, split nodes, the alignment) are checkpointed to the
+    session's checkpoint folder when first built: later stages then read
+    them instead of re-running the upstream plan, and the lineage stays
+    short, so a lost executor only recomputes from the last checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, checkpoint: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.checkpoint = checkpoint
+        ship_package(spark)
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.checkpoint else df
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
@@ -81,7 +97,7 @@ class Workload:
     # -- nodes --------------------------------------------------------------
     @cached_property
     def node_files(self) -> DataFrame:
-        return nodes.decode_node_files(self.current_files)
+        return self._stage(nodes.decode_node_files(self.current_files))
 
     @cached_property
     def contract_nodes(self) -> DataFrame:
@@ -94,7 +110,7 @@ class Workload:
     # -- annotation slots and rows -----------------------------------------
     @cached_property
     def highlight_files(self) -> DataFrame:
-        return highlights.decode_highlight_files(self.current_files)
+        return self._stage(highlights.decode_highlight_files(self.current_files))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -131,7 +147,7 @@ class Workload:
     # -- reading order and clean-up rules -----------------------------------
     @cached_property
     def lined_rows(self) -> DataFrame:
-        return ordering.line_tops(self.highlight_rows_indexed)
+        return self._stage(ordering.line_tops(self.highlight_rows_indexed))
 
     @cached_property
     def ordered_highlights(self) -> DataFrame:
@@ -147,7 +163,7 @@ class Workload:
 
     @cached_property
     def kept_highlights(self) -> DataFrame:
-        return ordering.renumber_kept(self.duplicate_marked)
+        return self._stage(ordering.renumber_kept(self.duplicate_marked))
 
     @cached_property
     def audit_rows(self) -> DataFrame:
@@ -159,15 +175,16 @@ class Workload:
         hl = self.kept_highlights.where(
             F.col("label").contains("sn") | F.col("label").contains("st")).select(
             "contract_id", "xpath", newline_to_space(F.col("text")).alias("text"), "label")
-        return nodes.split_title_nodes(self.normalized_nodes, hl)
+        return self._stage(nodes.split_title_nodes(self.normalized_nodes, hl))
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return alignment.align_and_tag(self.split_nodes, self.kept_highlights)
+        return self._stage(alignment.align_and_tag(self.split_nodes, self.kept_highlights))
 
     @cached_property
     def alignment(self) -> DataFrame:
-        return alignment.greedy_alignment(self.split_nodes, self.kept_highlights, self.aligned)
+        return self._stage(alignment.greedy_alignment(self.split_nodes, self.kept_highlights,
+                                                          self.aligned))
 
     @cached_property
     def tagged(self) -> DataFrame:

@@ -35,6 +35,10 @@ def build_session(master: str | None = None, app_name: str = "seqmark",
     return builder.getOrCreate()
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs, as configured on the session.
 
