@@ -36,16 +36,24 @@ class Workload:
     short, so a lost executor only recomputes from the last checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, checkpoint: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str | None, checkpoint: bool = True,
+                 frames: dict[str, DataFrame] | None = None):
+        """``frames`` replaces input tables (by name) with given DataFrames,
+        for jobs that run the pipeline on part of the contracts or on rows
+        that arrived in a stream; ``data_dir`` may then be None."""
         self.spark = spark
         self.data_dir = data_dir
         self.checkpoint = checkpoint
+        for name, df in (frames or {}).items():
+            self.__dict__[name] = df
         ship_package(spark)
 
     def _stage(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.checkpoint else df
 
     def table(self, name: str) -> DataFrame:
+        if self.data_dir is None:
+            raise ValueError(f"no folder given and no frame for table {name}")
         return tables.read_table(self.spark, self.data_dir, name)
 
     # -- raw inputs -------------------------------------------------------

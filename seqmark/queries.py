@@ -396,3 +396,52 @@ def xpath_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _w(spark, data_dir)
     return xpath_validity_counts(w.node_files, w.current_files, w.page_nodes)
 
+
+
+# -- incremental tables and the tagging job ---------------------------------------
+
+def nodes_table_upsert(spark: SparkSession, data_dir: str,
+                       table_root: str | None = None) -> DataFrame:
+    """Merge the node export files into a nodes table and return its rows.
+
+    ``table_root`` names an existing table to merge into; by default a new
+    one is made below the session's checkpoint folder.
+    """
+    from seqmark.plans.nodes_table import merge_node_exports, read_nodes_table
+    from seqmark.session import job_folder
+
+    root = table_root or job_folder(spark, "nodes_table")
+    merge_node_exports(spark, root, _w(spark, data_dir).node_exports)
+    return read_nodes_table(spark, root)
+
+
+def tag_contracts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the tagging job over every untagged contract; return its tagged rows.
+
+    The audit and quarantine tables are written next to them in ``out_root``.
+    """
+    from seqmark.plans.tagging_job import read_tagged, run_tag_job
+    from seqmark.session import job_folder
+
+    w = _w(spark, data_dir)
+    root = out_root or job_folder(spark, "tag_contracts")
+    run_tag_job(spark, w.node_exports, w.highlight_exports, w.tagged_contracts, root)
+    return read_tagged(spark, root)
+
+
+def tag_contracts_resume(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                         n_batches: int = 8) -> DataFrame:
+    """Run the tagging job in batches, stopping after the first one, then
+    restart it on the same folder to finish; return the tagged rows.
+
+    The restart skips every recorded batch, so no contract is tagged twice.
+    """
+    from seqmark.plans.tagging_job import read_tagged, run_tag_job_in_batches
+    from seqmark.session import job_folder
+
+    w = _w(spark, data_dir)
+    root = out_root or job_folder(spark, "tag_contracts_resume")
+    args = (spark, w.node_exports, w.highlight_exports, w.tagged_contracts, root)
+    run_tag_job_in_batches(*args, n_batches=n_batches, max_batches=1)
+    run_tag_job_in_batches(*args, n_batches=n_batches)
+    return read_tagged(spark, root)

@@ -83,3 +83,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     spark.sparkContext.addPyFile(zip_path)
     spark.conf.set(conf_key, "true")
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job that writes tables, below the
+    session's shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/jobs/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 # Columns of each raw input table, in the order they are read.
 TABLE_COLUMNS = {
@@ -27,3 +29,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     scan's read schema shrinks to what a query actually uses."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*TABLE_COLUMNS[name])
+
+
+# Declared schemas of the tables that are also read as streams of arriving files.
+EXPORT_SCHEMA = StructType([
+    StructField("export_id", LongType()),
+    StructField("contract_id", LongType()),
+    StructField("file_path", StringType()),
+    StructField("payload", StringType()),
+    StructField("exported_at", TimestampType()),
+])
+
+DELETION_SCHEMA = StructType([
+    StructField("deletion_id", LongType()),
+    StructField("contract_id", LongType()),
+    StructField("slot_idx", IntegerType()),
+    StructField("deleted_at", TimestampType()),
+])
+
+
+def empty_exports(spark: SparkSession) -> DataFrame:
+    """An export table with no rows, for a job given files of one kind only."""
+    return spark.createDataFrame([], EXPORT_SCHEMA)
