@@ -445,3 +445,24 @@ def tag_contracts_resume(spark: SparkSession, data_dir: str, out_root: str | Non
     run_tag_job_in_batches(*args, n_batches=n_batches, max_batches=1)
     run_tag_job_in_batches(*args, n_batches=n_batches)
     return read_tagged(spark, root)
+
+
+def token_node_zip(spark: SparkSession, data_dir: str,
+                   tokenizer_file: str | None = None) -> DataFrame:
+    """Per contract: does the model's piece sequence equal the node texts
+    re-tokenised (ASCII only, as the dataset builder feeds them), token by
+    token and xpath by xpath?
+
+    ``tokenizer_file`` is the model's tokenizer file; without it a WordPiece
+    tokenizer over the pieces the model emitted is used.
+    """
+    from seqmark.functions.columns import ascii_only
+    from seqmark.operators import token_zip
+
+    w = _w(spark, data_dir)
+    vocab = None if tokenizer_file else token_zip.piece_vocabulary(w.token_logits)
+    pieces_of = token_zip.tokenize_column(spark, vocab, tokenizer_file)
+    nodes_in = w.split_nodes.select("contract_id", "node_order", "xpath",
+                                    ascii_only(F.col("text")).alias("text"))
+    return token_zip.zip_report(token_zip.model_sequence(w.token_logits),
+                                token_zip.node_sequence(nodes_in, pieces_of))
