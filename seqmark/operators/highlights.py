@@ -208,6 +208,24 @@ def highlight_filter_counts(decoded: DataFrame) -> DataFrame:
                        (n_before - n_after).cast("bigint").alias("n_dropped"))
 
 
+def highlight_drop_counts(decoded: DataFrame) -> DataFrame:
+    """Rows the member filter removed, per contract passing the checks and
+    rule (the first that applies): ``null_value`` (xpath or text null),
+    ``hidden_xpath`` (under /script or /noscript), ``empty_xpath``."""
+    good = decoded.where("rows_ok")
+    live = F.filter("slots", lambda s: _live(s) & s["xpaths"].isNotNull()
+                    & s["texts"].isNotNull())
+    members = F.flatten(F.transform(live, lambda s: F.arrays_zip(
+        s["xpaths"].alias("xpath"), s["texts"].alias("text"))))
+    ex = good.select("contract_id", F.explode(members).alias("m"))
+    x, t = F.col("m.xpath"), F.col("m.text")
+    rule = (F.when(x.isNull() | t.isNull(), F.lit("null_value"))
+            .when(is_hidden_or_blank_xpath(x) & (x != ""), F.lit("hidden_xpath"))
+            .when(x == "", F.lit("empty_xpath")))
+    return (ex.select("contract_id", rule.alias("rule")).where(F.col("rule").isNotNull())
+            .groupBy("contract_id", "rule").agg(F.count(F.lit(1)).alias("n_dropped")))
+
+
 def highlight_quarantine(decoded: DataFrame) -> DataFrame:
     """(contract_id, reason) for every failed highlight rule."""
     reasons = F.array_compact(F.array(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 from seqmark.constants import (IGNORED_LABEL_ID, PAD_TOKEN, SECTION_NUMBER_CODES,
@@ -22,6 +23,18 @@ from seqmark.operators.chains import materialize
 from seqmark.operators.scans import previous_value, running_max, running_sum
 
 
+PREDICTION_RECORD_SCHEMA = StructType([
+    StructField("contract_id", LongType()),
+    StructField("window_idx", IntegerType()),
+    StructField("token_pos", IntegerType()),
+    StructField("token", StringType()),
+    StructField("xpath", StringType()),
+    StructField("pred_label_id", IntegerType()),
+    StructField("pred_tag", StringType()),
+    StructField("gold_tag", StringType()),
+])
+
+
 def argmax_ignoring_nan(logits) -> F.Column:
     """0-based index of the largest score, NaN ignored, first of ties; null
     when every score is NaN."""

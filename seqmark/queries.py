@@ -13,6 +13,8 @@ from seqmark.constants import BOX_OVERLAP_THRESHOLD
 from seqmark.functions.columns import newline_to_space
 from seqmark.operators import alignment, highlights, matching, nodes, registry, tokens
 from seqmark.plans.workload import Workload
+from seqmark.session import job_folder
+from seqmark.sources import sinks
 
 DEFAULT_SEARCH_LITERAL = "agreement"
 
@@ -21,6 +23,18 @@ def _w(spark: SparkSession, data_dir: str) -> Workload:
     return Workload(spark, data_dir)
 
 
+def _out(spark: SparkSession, out_root: str | None, name: str) -> str:
+    """Output folder of a job: the one given, or a new one below the
+    session's checkpoint folder."""
+    return out_root or job_folder(spark, name)
+
+
+def _run_id(run_id: str | None) -> str:
+    import uuid
+
+    return run_id or uuid.uuid4().hex
+
+
 # -- export files ------------------------------------------------------------
 
 def contract_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +47,12 @@ def current_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).current_exports
 
 
-def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts that cannot be processed, with every reason."""
-    return _w(spark, data_dir).quarantine
+def export_quarantine(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Contracts that cannot be processed, with every reason; written as the
+    quarantine table in ``out_root``."""
+    root = _out(spark, out_root, "export_quarantine")
+    sinks.write_keyed(_w(spark, data_dir).quarantine, f"{root}/quarantine")
+    return sinks.read_table(spark, f"{root}/quarantine", ["contract_id", "reasons"])
 
 
 def untagged_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +62,23 @@ def untagged_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- nodes -------------------------------------------------------------------
 
-def contract_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered, filtered text nodes of each contract's current nodes file."""
-    return _w(spark, data_dir).contract_nodes
+NODE_COLUMNS = ["contract_id", "node_order", "xpath", "text"]
+
+
+def contract_nodes(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Ordered, filtered text nodes of each contract's current nodes file.
+
+    Writes to ``out_root``: ``nodes`` (clustered by contract), ``quarantine``
+    (contracts whose current file is undecodable) and ``dropped`` (pairs the
+    script/noscript/blank filter removed, per contract). Returns the written
+    nodes.
+    """
+    w = _w(spark, data_dir)
+    root = _out(spark, out_root, "contract_nodes")
+    sinks.write_keyed(w.contract_nodes, f"{root}/nodes")
+    sinks.write_table(nodes.node_quarantine(w.node_files), f"{root}/quarantine")
+    sinks.write_table(nodes.node_filter_counts(w.node_files), f"{root}/dropped")
+    return sinks.read_table(spark, f"{root}/nodes", NODE_COLUMNS)
 
 
 def text_newline_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +119,40 @@ def node_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- annotation slots and rows ----------------------------------------------------
 
-def highlight_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per annotation slot of the current highlights and edits files."""
-    return _w(spark, data_dir).segments
+SEGMENT_COLUMNS = ["contract_id", "slot_idx", "source", "is_deleted", "label", "xpaths", "texts",
+                   "coords", "num_entries"]
+
+
+def highlight_segments(spark: SparkSession, data_dir: str,
+                       out_root: str | None = None) -> DataFrame:
+    """One row per annotation slot of the current highlights and edits files.
+
+    Writes ``segments`` (clustered by contract) and ``quarantine``
+    (contracts without a decodable main file, or with an undecodable edits
+    file or uneven arrays) to ``out_root``; returns the written segments.
+    """
+    w = _w(spark, data_dir)
+    root = _out(spark, out_root, "highlight_segments")
+    sinks.write_keyed(w.segments, f"{root}/segments")
+    quarantine = highlights.highlight_quarantine(w.highlight_files).where(
+        F.col("reason").isin("highlights_missing", "highlights_bad"))
+    sinks.write_table(quarantine, f"{root}/quarantine")
+    return sinks.read_table(spark, f"{root}/segments", SEGMENT_COLUMNS)
 
 
-def highlight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per highlighted node of every live slot."""
-    return _w(spark, data_dir).highlight_rows
+def highlight_rows(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """One row per highlighted node of every live slot.
+
+    Writes ``quarantine`` (contracts failing the length or label check) and
+    ``dropped`` (rows removed per rule and contract) to ``out_root``.
+    """
+    w = _w(spark, data_dir)
+    root = _out(spark, out_root, "highlight_rows")
+    quarantine = highlights.highlight_quarantine(w.highlight_files).where(
+        F.col("reason").isin("length_mismatch", "bad_label"))
+    sinks.write_table(quarantine, f"{root}/quarantine")
+    sinks.write_table(highlights.highlight_drop_counts(w.highlight_files), f"{root}/dropped")
+    return w.highlight_rows
 
 
 def highlight_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,21 +222,40 @@ def ordered_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
         "contract_id", "slot_idx", "member_idx", "hl_order", "top_line", "size")
 
 
-def period_title_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each ordered row is a stray leading-period title."""
-    return _w(spark, data_dir).period_flagged.select("contract_id", "slot_idx", "member_idx",
-                                                      "removed")
+def period_title_filter(spark: SparkSession, data_dir: str, audit_root: str | None = None,
+                        run_id: str | None = None) -> DataFrame:
+    """Whether each ordered row is a stray leading-period title; removed rows
+    are appended to the audit table under this run."""
+    w = _w(spark, data_dir)
+    titles = w.audit_rows.where(F.col("rule") == "period_title")
+    sinks.write_run(titles, _out(spark, audit_root, "audit"), _run_id(run_id))
+    return w.period_flagged.select("contract_id", "slot_idx", "member_idx", "removed")
+
+
+def adjacent_duplicate_removal(spark: SparkSession, data_dir: str,
+                               audit_root: str | None = None,
+                               run_id: str | None = None) -> DataFrame:
+    """Rows kept by the empty-text and duplicate-prefix rules, renumbered;
+    dropped rows are appended to the audit table, once per rule met."""
+    w = _w(spark, data_dir)
+    dropped = w.audit_rows.where(F.col("rule") != "period_title")
+    sinks.write_run(dropped, _out(spark, audit_root, "audit"), _run_id(run_id))
+    return w.kept_highlights.select("contract_id", "slot_idx", "member_idx", "hl_order", "size")
 
 
-def adjacent_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows kept by the empty-text and duplicate-prefix rules, renumbered."""
-    return _w(spark, data_dir).kept_highlights.select("contract_id", "slot_idx", "member_idx",
-                                                       "hl_order", "size")
+AUDIT_COLUMNS = ["contract_id", "slot_idx", "member_idx", "rule", "xpath", "text", "label",
+                 "hl_order"]
 
 
-def audit_removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows removed by the title and duplicate rules, once per rule met."""
-    return _w(spark, data_dir).audit_rows
+def audit_removed_rows(spark: SparkSession, data_dir: str, audit_root: str | None = None,
+                       run_id: str | None = None) -> DataFrame:
+    """Rows removed by the title and duplicate rules, once per rule met,
+    appended to the audit table at ``audit_root`` under ``run_id`` (earlier
+    runs are kept); returns this run's rows."""
+    root = _out(spark, audit_root, "audit")
+    run = _run_id(run_id)
+    sinks.write_run(_w(spark, data_dir).audit_rows, root, run)
+    return sinks.read_run(spark, root, run).select(*AUDIT_COLUMNS)
 
 
 def dropped_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,9 +284,21 @@ def greedy_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).alignment
 
 
-def bies_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BIES tag per node of every contract that tags cleanly."""
-    return _w(spark, data_dir).tagged
+TAGGED_COLUMNS = ["contract_id", "node_order", "xpath", "tagged_sequence"]
+
+
+def bies_tagging(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """BIES tag per node of every contract that tags cleanly.
+
+    Writes ``tagged`` (clustered by contract) and ``quarantine`` (contracts
+    whose counter overran a segment) to ``out_root``; returns the written
+    tags.
+    """
+    w = _w(spark, data_dir)
+    root = _out(spark, out_root, "bies_tagging")
+    sinks.write_keyed(w.tagged, f"{root}/tagged")
+    sinks.write_table(w.tag_failures, f"{root}/quarantine")
+    return sinks.read_table(spark, f"{root}/tagged", TAGGED_COLUMNS)
 
 
 def tag_sequence_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,15 +306,32 @@ def tag_sequence_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).violations
 
 
-def tag_label_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model label id of each node's tag."""
-    mapped, _ = _w(spark, data_dir).labelled_tags
+def tag_label_ids(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Model label id of each node's tag; contracts with a tag missing from
+    the label map are written to the ``quarantine`` table in ``out_root``."""
+    mapped, bad = _w(spark, data_dir).labelled_tags
+    sinks.write_table(bad, f"{_out(spark, out_root, 'tag_label_ids')}/quarantine")
     return mapped
 
 
-def contract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run-time rules of the tagging job as pass/fail columns per contract."""
-    return _w(spark, data_dir).quality_report
+QUALITY_COLUMNS = ["contract_id", "hl_increasing", "no_lost_highlight", "tag_count_ok",
+                   "tags_ok", "tagging_failed"]
+
+
+def contract_quality_report(spark: SparkSession, data_dir: str,
+                            out_root: str | None = None) -> DataFrame:
+    """Run-time rules of the tagging job as pass/fail columns per contract.
+
+    Writes the ``report`` and the ``tagged`` output without the contracts
+    that fail a rule to ``out_root``; returns the written report.
+    """
+    from seqmark.plans.tagging_job import tagging_outputs
+
+    w = _w(spark, data_dir)
+    root = _out(spark, out_root, "contract_quality_report")
+    sinks.write_keyed(w.quality_report, f"{root}/report")
+    sinks.write_keyed(tagging_outputs(w)["tagged"], f"{root}/tagged")
+    return sinks.read_table(spark, f"{root}/report", QUALITY_COLUMNS)
 
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,9 +414,16 @@ def contract_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- registry ----------------------------------------------------------------------
 
-def tagged_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current split per tagged contract."""
-    return _w(spark, data_dir).registry
+def tagged_registry_merge(spark: SparkSession, data_dir: str,
+                          registry_root: str | None = None) -> DataFrame:
+    """Merge the registry entries into the registry table at
+    ``registry_root`` (new by default) and return its current rows: one
+    split per contract, latest write wins."""
+    from seqmark.plans.registry_table import merge_registry_entries, read_registry
+
+    root = _out(spark, registry_root, "registry")
+    merge_registry_entries(spark, root, _w(spark, data_dir).tagged_contracts)
+    return read_registry(spark, root)
 
 
 def tagged_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,9 +438,13 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- model output ------------------------------------------------------------------
 
-def token_prediction_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted and gold tag per word piece."""
-    return _w(spark, data_dir).prediction_records
+def token_prediction_records(spark: SparkSession, data_dir: str,
+                             out_root: str | None = None) -> DataFrame:
+    """Predicted and gold tag per word piece, written as JSON records in one
+    folder per contract below ``out_root``; returns the written records."""
+    path = f"{_out(spark, out_root, 'token_prediction_records')}/records"
+    sinks.write_per_contract_json(_w(spark, data_dir).prediction_records, path)
+    return sinks.read_per_contract_json(spark, path, tokens.PREDICTION_RECORD_SCHEMA)
 
 
 def special_token_trim(spark: SparkSession, data_dir: str) -> DataFrame:
