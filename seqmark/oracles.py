@@ -1,11 +1,26 @@
 """Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 
-Each statement reads the input tables as views named after them and is kept
-as a constant next to the job it describes; tests compare the job with it.
+Each ``<job>.sql`` file beside ``seqmark/queries.py`` states the result of
+the job of that name, reading the input tables as views named after them.
+The tests run the job and the statement on the same tables and compare.
 """
 
 from __future__ import annotations
 
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def sql_statements(folder: str = _HERE) -> dict[str, str]:
+    """{job name: SQL text} of the ``.sql`` files in ``folder``."""
+    out = {}
+    for name in sorted(os.listdir(folder)):
+        if name.endswith(".sql"):
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return sql_statements()
