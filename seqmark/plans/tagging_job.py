@@ -12,7 +12,8 @@ three tables below its output folder:
   rule or a run-time rule, instead of stopping the run.
 
 ``run_tag_job_in_batches`` does the same work in batches of contracts and
-records each finished batch in a ledger, so a stopped run can be restarted:
+records each finished batch in a ledger (one marker row per batch, written
+after the batch's outputs), so a stopped run can be restarted:
 finished batches are skipped, and a batch whose outputs were written but
 not recorded is redone into the same folders, so no contract is written
 twice. The contracts to do are staged once, partitioned by batch, so each
@@ -150,8 +151,7 @@ def run_tag_job_in_batches(spark: SparkSession, node_exports: DataFrame,
         outputs = tagging_outputs(w)
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={b}")
-        finished = (staged["nodes"].select("contract_id").distinct()
-                    .withColumn("finished_at", F.current_timestamp()))
-        finished.write.mode("overwrite").parquet(f"{out_root}/ledger/batch={b}")
+        marker = spark.range(1).select(F.current_timestamp().alias("finished_at"))
+        marker.write.mode("overwrite").parquet(f"{out_root}/ledger/batch={b}")
         ran += 1
     return ran
