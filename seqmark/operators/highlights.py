@@ -248,21 +248,23 @@ def live_label_counts(segments: DataFrame) -> DataFrame:
 
 def remove_period_elements(segments: DataFrame) -> DataFrame:
     """On title slots (label contains st), drop members whose text starts
-    with a period, from both arrays at the same positions."""
+    with a period, from both arrays at the same positions. The arrays may
+    differ in length; each keeps only its own elements, so a position past
+    the end of one array removes nothing from it."""
     live = segments.where(~F.col("is_deleted"))
-    pairs = F.arrays_zip(F.col("xpaths").alias("x"), F.col("texts").alias("t"))
     is_title = F.coalesce(F.col("label").contains("st"), F.lit(False))
-    kept = F.filter(pairs, lambda p: ~F.coalesce(p["t"].startswith("."), F.lit(False)))
-    out = live.select("contract_id", "slot_idx", "xpaths", "texts", is_title.alias("is_title"),
-                      pairs.alias("pairs"), kept.alias("kept"))
-    title = F.col("is_title")
-    return out.select(
+
+    def starts_with_period(text):
+        return F.coalesce(text.startswith("."), F.lit(False))
+
+    texts = F.col("texts")
+    kept_x = F.filter("xpaths", lambda x, i: ~starts_with_period(F.get(texts, i)))
+    kept_t = F.filter(texts, lambda t: ~starts_with_period(t))
+    return live.select(
         "contract_id", "slot_idx",
-        F.when(title, F.transform("kept", lambda p: p["x"])).otherwise(F.col("xpaths"))
-        .alias("xpaths"),
-        F.when(title, F.transform("kept", lambda p: p["t"])).otherwise(F.col("texts"))
-        .alias("texts"),
-        F.when(title, F.coalesce(F.size("pairs") - F.size("kept"), F.lit(0)))
+        F.when(is_title, kept_x).otherwise(F.col("xpaths")).alias("xpaths"),
+        F.when(is_title, kept_t).otherwise(texts).alias("texts"),
+        F.when(is_title, F.coalesce(F.size(texts) - F.size(kept_t), F.lit(0)))
         .otherwise(F.lit(0)).cast("int").alias("n_removed"),
     )
 
