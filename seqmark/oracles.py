@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""SQL (DuckDB dialect) stating the result of jobs that plain SQL can state.
 
 Each ``<job>.sql`` file beside ``seqmark/queries.py`` states the result of
 the job of that name, reading the input tables as views named after them.

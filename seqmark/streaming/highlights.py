@@ -37,6 +37,13 @@ QUARANTINE_PART = "quarantine"
 _KEYS = ["contract_id"]
 
 STORED_FILE_SCHEMA = StructType(list(EXPORT_SCHEMA.fields) + [StructField("kind", StringType())])
+
+# Stored files are partitioned by a bucket of their contract id, so a batch
+# reads the payloads of the buckets its touched contracts fall in, not all.
+FILE_BUCKETS = 64
+BUCKET_COL = "bucket"
+_BUCKETED_FILE_SCHEMA = StructType(list(STORED_FILE_SCHEMA.fields)
+                                   + [StructField(BUCKET_COL, IntegerType())])
 TOUCHED_SCHEMA = StructType([StructField("contract_id", LongType())])
 
 ROW_SCHEMA = StructType([
@@ -76,23 +83,32 @@ def store_newer_files(spark: SparkSession, root: str, batch: DataFrame, version:
         F.max_by(F.struct(*[c for c in files.columns if c not in ("contract_id", "kind")]),
                  rank).alias("f"))
     best = best.select("contract_id", "kind", "f.*")
-    stored = versioned.read_versions(spark, root, FILES_PART, STORED_FILE_SCHEMA).where(
+    stored = versioned.read_versions(spark, root, FILES_PART, _BUCKETED_FILE_SCHEMA).where(
         F.col(versioned.VERSION_COL) < version)
     held = stored.groupBy("contract_id", "kind").agg(F.max(rank).alias("held"))
     joined = best.join(held, ["contract_id", "kind"], "left")
     newer = joined.where(F.col("held").isNull() | (rank > F.col("held"))).select(
         *STORED_FILE_SCHEMA.fieldNames())
     newer = materialize(newer)
-    versioned.write_version(newer, root, FILES_PART, version)
+    versioned.write_version(
+        newer.withColumn(BUCKET_COL, versioned.key_bucket("contract_id", FILE_BUCKETS)),
+        root, FILES_PART, version, partition_by=BUCKET_COL)
     return newer
 
 
 def stored_current_files(spark: SparkSession, root: str, touched: DataFrame,
                          version: int) -> DataFrame:
-    """Stored files (up to ``version``) of the touched contracts."""
-    stored = versioned.read_versions(spark, root, FILES_PART, STORED_FILE_SCHEMA).where(
-        F.col(versioned.VERSION_COL) <= version)
-    return stored.join(touched, "contract_id", "left_semi")
+    """Stored files (up to ``version``) of the touched contracts.
+
+    The touched buckets (at most ``FILE_BUCKETS`` numbers) become a partition
+    filter, so only those buckets' files are listed and read.
+    """
+    keys = touched.select("contract_id", versioned.key_bucket("contract_id", FILE_BUCKETS)
+                          .alias(BUCKET_COL))
+    buckets = [r[BUCKET_COL] for r in keys.select(BUCKET_COL).distinct().collect()]
+    stored = versioned.read_versions(spark, root, FILES_PART, _BUCKETED_FILE_SCHEMA).where(
+        (F.col(versioned.VERSION_COL) <= version) & F.col(BUCKET_COL).isin(buckets))
+    return stored.join(keys, ["contract_id", BUCKET_COL], "left_semi").drop(BUCKET_COL)
 
 
 def ingest_highlight_batch(batch: DataFrame, version: int, root: str) -> None:

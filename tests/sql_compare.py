@@ -1,4 +1,4 @@
-"""Run a reference SQL statement with DuckDB over a folder's tables and
+"""Run a SQL statement of a job's result with DuckDB over a folder's tables and
 compare its rows with a Spark job's, as multisets."""
 
 from __future__ import annotations
