@@ -295,3 +295,9 @@ def label_boundary_windows(pieces: DataFrame, length: int = WINDOW_LENGTH,
         return grouped
     big_pieces = pieces.join(large.select("contract_id"), "contract_id", "left_semi")
     return grouped.unionByName(_boundary_doubling(big_pieces, large, length))
+
+
+def mismatch_tally(flags: DataFrame) -> DataFrame:
+    """(gold_tag, n_pieces, n_mismatch) over the flagged pieces."""
+    return flags.groupBy("gold_tag").agg(F.count(F.lit(1)).alias("n_pieces"),
+                                         F.count_if("mismatch").alias("n_mismatch"))

@@ -582,3 +582,26 @@ def token_node_zip(spark: SparkSession, data_dir: str,
                                     ascii_only(F.col("text")).alias("text"))
     return token_zip.zip_report(token_zip.model_sequence(w.token_logits),
                                 token_zip.node_sequence(nodes_in, pieces_of))
+
+
+def tagged_contract_files(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                          split: str = "train") -> DataFrame:
+    """Write every contract that tags cleanly and passes the run-time rules
+    as a per-contract CSV file of node texts and tags under ``split`` (the
+    tagging job's default split), and return what the files hold when read
+    back."""
+    from seqmark.plans.tagging_job import tagging_outputs
+    from seqmark.sources.tagged_files import read_tagged_files, write_tagged_files
+
+    w = _w(spark, data_dir)
+    tagged = tagging_outputs(w)["tagged"]
+    texts = w.split_nodes.select("contract_id", "node_order", "text")
+    rows = tagged.join(texts, ["contract_id", "node_order"]).withColumn("split", F.lit(split))
+    root = f"{_out(spark, out_root, 'tagged_contract_files')}/tagged"
+    write_tagged_files(rows, root)
+    return read_tagged_files(spark, root)
+
+
+def prediction_mismatch_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gold tag: pieces carrying it and how many of them the model got wrong."""
+    return tokens.mismatch_tally(tokens.prediction_flags(_w(spark, data_dir).prediction_records))
