@@ -51,6 +51,41 @@ def overlapping_pairs(rows: DataFrame, threshold: float = LINE_IOU_THRESHOLD) ->
         F.col("a.idx").alias("i"), F.col("b.idx").alias("j"))
 
 
+# Contracts with at most this many highlight rows resolve their line roots
+# in one fold over the contract's parent array; larger ones by pointer
+# jumping, whose rounds are joins spread over all rows.
+ROOT_FOLD_LIMIT = 5_000
+
+
+def fold_roots(links: DataFrame) -> DataFrame:
+    """(contract_id, j, root) from (contract_id, j, parent) where j numbers a
+    contract's rows 0..n-1 and parent < j: one pass in j order, each row's
+    root is its parent's root, or itself when it has no parent."""
+    grouped = links.groupBy("contract_id").agg(
+        F.array_sort(F.collect_list(F.struct("j", "parent"))).alias("links"))
+
+    def step(acc, link):
+        inherited = F.element_at(acc, link["parent"] + 1)
+        return F.concat(acc, F.array(F.coalesce(inherited, link["j"])))
+
+    roots = F.aggregate("links", F.array().cast("array<int>"), step)
+    out = grouped.select("contract_id", F.posexplode(roots).alias("j", "root"))
+    return out.select("contract_id", F.col("j").cast("int").alias("j"), "root")
+
+
+def line_roots(links: DataFrame, limit: int = ROOT_FOLD_LIMIT) -> DataFrame:
+    """Roots of the parent chains: folded per contract up to ``limit`` rows,
+    pointer jumping beyond, so no contract is gathered past the limit."""
+    sizes = links.groupBy("contract_id").agg(F.count(F.lit(1)).alias("_n"))
+    sized = links.join(sizes, "contract_id")
+    small = fold_roots(sized.where(F.col("_n") <= limit).drop("_n"))
+    if sizes.where(F.col("_n") > limit).limit(1).count() == 0:
+        return small
+    large = resolve_roots(sized.where(F.col("_n") > limit).drop("_n"), ["contract_id"], "j",
+                          "parent")
+    return small.unionByName(large.select("contract_id", "j", "root"))
+
+
 def line_tops(rows: DataFrame, threshold: float = LINE_IOU_THRESHOLD) -> DataFrame:
     """``rows`` with ``row_idx`` (0.. by slot_idx, member_idx) -> rows plus
     ``top_line``, the top of the visual line each box is grouped into.
@@ -65,7 +100,7 @@ def line_tops(rows: DataFrame, threshold: float = LINE_IOU_THRESHOLD) -> DataFra
     parents = pairs.groupBy("contract_id", "j").agg(F.max("i").alias("parent"))
     links = (rows.select("contract_id", F.col("row_idx").alias("j"))
              .join(parents, ["contract_id", "j"], "left"))
-    roots = resolve_roots(links, ["contract_id"], "j", "parent")
+    roots = line_roots(links)
     root_of_i = roots.select("contract_id", F.col("j").alias("i"), F.col("root").alias("root_i"))
     tops = rows.select("contract_id", F.col("row_idx").alias("j"), "top")
     pairs_r = pairs.join(root_of_i, ["contract_id", "i"])
