@@ -161,3 +161,25 @@ def test_line_grouping_worked_case(spark):
         "contract_id bigint, row_idx int, top double, height double")
     got = sorted((r.contract_id, r.row_idx, r.top_line) for r in line_tops(rows).collect())
     assert got == [(1, 0, 0.0), (1, 1, 12.0), (1, 2, 0.0), (1, 3, 12.0), (2, 0, 5.0)]
+
+
+def test_fold_and_pointer_jumping_find_the_same_roots(spark):
+    import random
+
+    from seqmark.operators.ordering import line_roots
+
+    rng = random.Random(7)
+    links = []
+    for cid in range(1, 6):
+        n = rng.randint(1, 60)
+        for j in range(n):
+            parent = rng.randrange(j) if j and rng.random() < 0.7 else None
+            links.append((cid, j, parent))
+    df = spark.createDataFrame(links, "contract_id bigint, j int, parent int")
+    folded = sorted(tuple(r) for r in line_roots(df, limit=10_000).collect())
+    jumped = sorted(tuple(r) for r in line_roots(df, limit=0).collect())
+    assert folded == jumped
+    roots = {}
+    for cid, j, parent in links:
+        roots[(cid, j)] = j if parent is None else roots[(cid, parent)]
+    assert folded == sorted((c, j, r) for (c, j), r in roots.items())
