@@ -5,9 +5,7 @@ built here."""
 from collections import Counter, defaultdict
 import math
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import naive
 from seqmark import queries as Q
@@ -78,7 +76,7 @@ def test_box_overlap(spark, case):
         for (pi, pc), (ci, cc) in zip(boxes, boxes[1:]):
             v = iou(cc[:4], pc[:4])
             want.append((cid, ci, pi, v, v is not None and v > 0.1))
-    got = Q.box_overlap_check(spark, data_dir).where(F.col("iou").isNotNull() | True)
+    got = Q.box_overlap_check(spark, data_dir)
     assert spark_bag(got, ["contract_id", "slot_idx", "prev_slot_idx", "iou", "overlaps"]) == \
         bag(want)
 
