@@ -20,7 +20,7 @@ from seqmark.constants import (IGNORED_LABEL_ID, PAD_TOKEN, SECTION_NUMBER_CODES
 from seqmark.functions.columns import char_length, is_special_token
 from seqmark.functions.dimensions import bounded_broadcast
 from seqmark.operators.chains import materialize
-from seqmark.operators.scans import previous_value, running_max, running_sum
+from seqmark.operators.scans import running_max, running_sum
 
 
 PREDICTION_RECORD_SCHEMA = StructType([
@@ -72,16 +72,34 @@ def prediction_flags(records: DataFrame) -> DataFrame:
     )
 
 
+def _counts_per_key(contributions: DataFrame, key: str) -> DataFrame:
+    """Sum the (g, p, c) contributions per key in one map-side-combined
+    aggregation; rows whose key is null count nowhere."""
+    x = contributions.select(F.explode("contrib").alias("x")).where(F.col("x.k").isNotNull())
+    return x.groupBy(F.col("x.k").alias(key)).agg(
+        F.sum("x.g").alias("n_gold"), F.sum("x.p").alias("n_pred"), F.sum("x.c").alias("n_correct"))
+
+
+def _contribution(k, g, p, c):
+    return F.struct(k.alias("k"), F.lit(g).alias("g"), F.lit(p).alias("p"), c.alias("c"))
+
+
 def eval_by_tag(records: DataFrame, tag_labels: DataFrame) -> DataFrame:
-    """Per-tag precision, recall and F1 over gold-labelled pieces."""
+    """Per-tag precision, recall and F1 over gold-labelled pieces.
+
+    Each piece contributes once to its gold tag (gold count, and correct
+    when the prediction equals it) and once to its predicted tag, so all
+    three counts come from one pass and one aggregation over the pieces.
+    """
     rows = records.where(F.col("gold_tag").isNotNull())
-    gold = rows.groupBy(F.col("gold_tag").alias("tag")).agg(
-        F.count(F.lit(1)).alias("n_gold"),
-        F.count_if(F.col("pred_tag") == F.col("gold_tag")).alias("n_correct"))
-    pred = (rows.where(F.col("pred_tag").isNotNull())
-            .groupBy(F.col("pred_tag").alias("tag")).agg(F.count(F.lit(1)).alias("n_pred")))
-    out = (tag_labels.select("tag").join(gold, "tag", "left").join(pred, "tag", "left")
-           .na.fill(0, ["n_gold", "n_pred", "n_correct"]))
+    correct = F.coalesce((F.col("pred_tag") == F.col("gold_tag")).cast("long"), F.lit(0))
+    contrib = rows.select(F.array(
+        _contribution(F.col("gold_tag"), 1, 0, correct),
+        _contribution(F.col("pred_tag"), 0, 1, F.lit(0).cast("long")),
+    ).alias("contrib"))
+    counts = _counts_per_key(contrib, "tag")
+    labels = bounded_broadcast(tag_labels.select("tag"))
+    out = labels.join(counts, "tag", "left").na.fill(0, ["n_gold", "n_pred", "n_correct"])
     precision = F.try_divide(F.col("n_correct").cast("double"), F.col("n_pred"))
     recall = F.try_divide(F.col("n_correct").cast("double"), F.col("n_gold"))
     out = out.select("tag", F.col("n_gold").cast("bigint").alias("n_gold"),
@@ -93,14 +111,18 @@ def eval_by_tag(records: DataFrame, tag_labels: DataFrame) -> DataFrame:
     return out.withColumn("f1", f1)
 
 
-def tag_frequency(token_logits: DataFrame, records: DataFrame, tag_labels: DataFrame) -> DataFrame:
-    """Gold and predicted counts per tag, zero counts included."""
-    gold = token_logits.groupBy(F.col("gold_label_id").alias("label_id")).agg(
-        F.count(F.lit(1)).alias("n_gold"))
-    pred = (records.where(F.col("pred_tag").isNotNull())
-            .groupBy(F.col("pred_tag").alias("tag")).agg(F.count(F.lit(1)).alias("n_pred")))
-    out = (tag_labels.select("label_id", "tag").join(gold, "label_id", "left")
-           .join(pred, "tag", "left"))
+def tag_frequency(token_logits: DataFrame, tag_labels: DataFrame) -> DataFrame:
+    """Gold and predicted counts per tag, zero counts included, from one pass
+    over the pieces: every piece counts for its gold label id, and a
+    non-special piece also for its predicted label id."""
+    pred = F.when(~is_special_token(F.col("token")), argmax_ignoring_nan(F.col("logits")))
+    contrib = token_logits.select(F.array(
+        _contribution(F.col("gold_label_id"), 1, 0, F.lit(0).cast("long")),
+        _contribution(pred, 0, 1, F.lit(0).cast("long")),
+    ).alias("contrib"))
+    counts = _counts_per_key(contrib, "label_id")
+    labels = bounded_broadcast(tag_labels.select("label_id", "tag"))
+    out = labels.join(counts, "label_id", "left")
     return out.select("tag", F.coalesce("n_gold", F.lit(0)).cast("bigint").alias("n_gold"),
                       F.coalesce("n_pred", F.lit(0)).cast("bigint").alias("n_pred"))
 
@@ -155,30 +177,86 @@ def padded_windows(pieces: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
     )
 
 
+def non_special_pieces(token_logits: DataFrame) -> DataFrame:
+    """The pieces that prediction records are made of, without their scores."""
+    return token_logits.where(~is_special_token(F.col("token"))).select(
+        "contract_id", "window_idx", "token_pos", "token", "xpath")
+
+
 def token_offsets(records: DataFrame) -> DataFrame:
     """Offset of each piece inside the run of consecutive pieces sharing its
     xpath (null equals null), and a colour index cycling over 5.
 
-    A run may span windows; run starts, positions and character totals are
-    running scans over the whole sequence, done in two levels.
+    A run may span windows. The work is one pass over the pieces in three
+    steps, so the input is read once:
+
+    1. inside each window (partitioned by contract and window, at most a few
+       hundred pieces): rank, running character total, previous xpath;
+    2. one summary row per window: piece and character totals, first and
+       last xpath, and the last run start strictly inside the window; a
+       window function over a contract's summary rows (hundreds of times
+       fewer than pieces) gives each window its offsets, whether its first
+       piece starts a run, and the last run start before it;
+    3. one join of the summary back to the pieces, already partitioned by
+       (contract, window), and a running max inside the window for the
+       latest run start at or before each piece.
     """
-    rows = records.select("contract_id", "window_idx", "token_pos", "xpath",
+    keys = ["contract_id", "window_idx"]
+    in_window = Window.partitionBy(*keys).orderBy("token_pos")
+    upto = in_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = records.select(*keys, "token_pos", "xpath",
                           char_length(F.col("token")).alias("len"))
-    order = ["token_pos"]
-    rows = running_sum(rows, "contract_id", "window_idx", order, F.lit(1), "_rank")
-    rows = running_sum(rows, "contract_id", "window_idx", order, F.col("len"), "_chars")
-    rows = previous_value(rows, "contract_id", "window_idx", order, "xpath", "_prev_xpath")
-    starts = ~F.col("_has_prev") | ~F.col("xpath").eqNullSafe(F.col("_prev_xpath"))
-    rows = rows.withColumn("_start", starts).withColumn(
-        "_seq", F.col("_rank") - 1).withColumn("_before", F.col("_chars") - F.col("len"))
-    rows = running_max(rows, "contract_id", "window_idx", order,
-                       F.when(F.col("_start"), F.col("_seq")), "_run_seq")
-    rows = running_max(rows, "contract_id", "window_idx", order,
-                       F.when(F.col("_start"), F.col("_before")), "_run_before")
-    return rows.select(
-        "contract_id", "window_idx", "token_pos",
-        (F.col("_before") - F.col("_run_before")).cast("int").alias("offset"),
-        F.pmod(F.col("_seq") - F.col("_run_seq"), F.lit(5)).cast("int").alias("colour_idx"),
+    rows = rows.select(
+        "*",
+        F.row_number().over(in_window).alias("_rank"),
+        F.sum("len").over(upto).alias("_chars"),
+        F.lag(F.struct("xpath")).over(in_window).alias("_prev"),
+    )
+    inner_start = F.col("_prev").isNotNull() & ~F.col("xpath").eqNullSafe(F.col("_prev.xpath"))
+    rows = rows.withColumn("_inner_start", inner_start)
+
+    inner_run = F.struct((F.col("_rank") - 1).alias("seq"),
+                         (F.col("_chars") - F.col("len")).alias("before"))
+    summary = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("len").alias("_c"),
+        F.min_by(F.struct("xpath"), "token_pos").alias("_first_x"),
+        F.max_by(F.struct("xpath"), "token_pos").alias("_last_x"),
+        F.max(F.when(F.col("_inner_start"), inner_run)).alias("_inner_last"),
+    )
+    by_window = Window.partitionBy("contract_id").orderBy("window_idx")
+    before = by_window.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        "*",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off_c"),
+        F.lag("_last_x").over(by_window).alias("_prev_last"),
+    )
+    first_starts = (F.col("_prev_last").isNull()
+                    | ~F.col("_first_x.xpath").eqNullSafe(F.col("_prev_last.xpath")))
+    last_start = F.when(F.col("_inner_last").isNotNull(), F.struct(
+        (F.col("_off_n") + F.col("_inner_last.seq")).alias("seq"),
+        (F.col("_off_c") + F.col("_inner_last.before")).alias("before"),
+    )).when(first_starts, F.struct(F.col("_off_n").alias("seq"), F.col("_off_c").alias("before")))
+    summary = summary.select(*keys, "_off_n", "_off_c", first_starts.alias("_first_starts"),
+                             last_start.alias("_last_start"))
+    summary = summary.select(*keys, "_off_n", "_off_c", "_first_starts",
+                             F.max("_last_start").over(before).alias("_carried"))
+
+    out = rows.join(summary, keys)
+    seq = F.col("_off_n") + F.col("_rank") - 1
+    chars_before = F.col("_off_c") + F.col("_chars") - F.col("len")
+    start = F.when(F.col("_prev").isNull(), F.col("_first_starts")).otherwise(
+        F.col("_inner_start"))
+    out = out.select(*keys, "token_pos", seq.alias("_seq"), chars_before.alias("_before"),
+                     F.when(start, F.struct(seq.alias("seq"), chars_before.alias("before")))
+                     .alias("_here"), "_carried")
+    run = F.coalesce(F.max("_here").over(upto), F.col("_carried"))
+    out = out.select(*keys, "token_pos", "_seq", "_before", run.alias("_run"))
+    return out.select(
+        *keys, "token_pos",
+        (F.col("_before") - F.col("_run.before")).cast("int").alias("offset"),
+        F.pmod(F.col("_seq") - F.col("_run.seq"), F.lit(5)).cast("int").alias("colour_idx"),
     )
 
 

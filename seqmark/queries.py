@@ -254,8 +254,9 @@ def audit_removed_rows(spark: SparkSession, data_dir: str, audit_root: str | Non
     runs are kept); returns this run's rows."""
     root = _out(spark, audit_root, "audit")
     run = _run_id(run_id)
-    sinks.write_run(_w(spark, data_dir).audit_rows, root, run)
-    return sinks.read_run(spark, root, run).select(*AUDIT_COLUMNS)
+    rows = _w(spark, data_dir).audit_rows.select(*AUDIT_COLUMNS)
+    sinks.write_run(rows, root, run)
+    return sinks.read_run(spark, root, run, rows.schema)
 
 
 def dropped_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +467,7 @@ def model_eval_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold and predicted counts per tag."""
     w = _w(spark, data_dir)
-    return tokens.tag_frequency(w.token_logits, w.prediction_records, w.tag_labels)
+    return tokens.tag_frequency(w.token_logits, w.tag_labels)
 
 
 def fixed_stride_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,7 +487,8 @@ def window_padding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset of each piece in its run of equal xpaths, and a colour index."""
-    return tokens.token_offsets(_w(spark, data_dir).prediction_records)
+    w = _w(spark, data_dir)
+    return tokens.token_offsets(tokens.non_special_pieces(w.token_logits))
 
 
 # -- pages --------------------------------------------------------------------------

@@ -13,7 +13,7 @@ def build_session(master: str | None = None, app_name: str = "seqmark",
     """Create (or reuse) a session with the settings the operators expect.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
-    at run time towards the advisory size; skew-join splitting handles
+    at run time; skew-join splitting handles
     contracts far larger than the rest. Streaming state (the de-duplication
     of re-delivered events) lives in RocksDB, off the JVM heap, so it can
     grow with the log. Timestamps are read and written in UTC.
@@ -25,7 +25,6 @@ def build_session(master: str | None = None, app_name: str = "seqmark",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.session.timeZone": "UTC",
