@@ -47,11 +47,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs, as configured on the session.
 
     Jobs that cut lineage or keep state write below this folder, so they
-    survive the loss of an executor. It must be set by the deployment.
+    survive the loss of an executor. On a cluster it must be set by the
+    deployment (``spark.checkpoint.dir``). A local session (one JVM, whose
+    folders every task sees) without it gets a new scratch folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get(CHECKPOINT_CONF, None)
+        if not path and spark.sparkContext.master.startswith("local"):
+            import tempfile
+
+            path = tempfile.mkdtemp(prefix="seqmark-checkpoints-")
         if path:
             spark.sparkContext.setCheckpointDir(path)
     if not path:
