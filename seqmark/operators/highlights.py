@@ -29,8 +29,9 @@ def _array_columns(payload: str, prefix: str) -> list[Column]:
     obj = F.col(payload)
     cols = [decode_string_array(obj[key]).alias(f"{prefix}_{name}") for key, name in (
         ("xpaths", "x"), ("segmentedTexts", "s"), ("labels", "l"), ("texts", "t"), ("c", "c"))]
-    cols.append(obj["sWidth"].try_cast("double").alias(f"{prefix}_w"))
-    cols.append(obj["sHeight"].try_cast("double").alias(f"{prefix}_h"))
+    for key, name in (("sWidth", "w"), ("sHeight", "h")):
+        size = obj[key].try_cast("double")
+        cols.append(F.when(~F.isnan(size), size).alias(f"{prefix}_{name}"))
     return cols
 
 
@@ -271,13 +272,15 @@ def remove_period_elements(segments: DataFrame) -> DataFrame:
 
 def denormalize_coordinates(slots: DataFrame) -> DataFrame:
     """Boxes in pixels: page fractions scaled by the file's page size; values
-    given with a px suffix are pixels already and are copied."""
+    given with a px suffix are pixels already and are copied. Every value is
+    null when the file's page size is missing or not a number."""
     live = slots.where(~F.col("is_deleted"))
+    sized = F.col("page_w").isNotNull() & F.col("page_h").isNotNull()
 
     def px(i: int, scale: str) -> Column:
         value = F.get(F.col("coords"), i)
         given_px = F.coalesce(F.get(F.col("coords_px"), i), F.lit(False))
-        return F.when(given_px, value).otherwise(value * F.col(scale))
+        return F.when(sized, F.when(given_px, value).otherwise(value * F.col(scale)))
 
     return live.select(
         "contract_id", "slot_idx",
