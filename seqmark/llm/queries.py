@@ -7,10 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqmark.llm.language import fit_languages, predict_languages
+from seqmark.llm.main_text import extract_main_text
 from seqmark.llm.mixing import mix_sources
 from seqmark.llm.packing import pack_documents
+from seqmark.llm.personal_data import find_personal_data, fit_spans
+from seqmark.llm.quality import fit_quality, judge_quality
 from seqmark.llm.text import word_count
 from seqmark.llm.url_rules import judge_urls
+from seqmark.llm.warc import read_archives, write_archives
+from seqmark.session import job_folder
 from seqmark.sources.tables import table_path
 
 # Hosts and path prefixes to keep or leave out when pages are crawled.
@@ -40,3 +46,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("doc_id", "source", word_count(F.col("text")).alias("words")))
     return (mix_sources(spark, sizes, F.col("words"))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document. A quarter of the documents, by a
+    hash of the id, is held out: nothing is learned from them."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    samples = fit_languages(docs.filter(~F.col("held_out")))
+    return predict_languages(docs, samples).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document's text, and whether it is kept."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    labels = _table(spark, data_dir, "labels", "doc_id", "quality")
+    return judge_quality(docs, fit_quality(docs, labels))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document's text."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return find_personal_data(docs, fit_spans(docs))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives below the session's checkpoint
+    folder, and the records read back from there."""
+    folder = job_folder(spark, "warc")
+    write_archives(_table(spark, data_dir, "pages", "page_id", "url", "html"), folder)
+    return read_archives(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, data_dir, "pages", "page_id", "url", "html"))
