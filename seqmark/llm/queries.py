@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from seqmark.llm.language import fit_languages, predict_languages
 from seqmark.llm.main_text import extract_main_text
 from seqmark.llm.mixing import mix_sources
+from seqmark.llm.near_texts import near_duplicates
+from seqmark.llm.near_vectors import near_vectors
 from seqmark.llm.packing import pack_documents
 from seqmark.llm.personal_data import find_personal_data, fit_spans
 from seqmark.llm.quality import fit_quality, judge_quality
@@ -82,3 +84,14 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_main_text(_table(spark, data_dir, "pages", "page_id", "url", "html"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their 3-word shingles."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return near_duplicates(spark, docs, width=3, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return near_vectors(spark, _table(spark, data_dir, "embeddings", "vec_id", "embedding"))
