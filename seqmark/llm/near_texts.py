@@ -92,7 +92,7 @@ def sketches(sets: list[np.ndarray], places: int = PLACES) -> np.ndarray:
     owner = np.repeat(np.arange(len(rows)), [len(sets[i]) for i in rows])
     work = np.full((len(rows), places), EMPTY)
     for turn in range(2 * places):
-        hashed = _mix(items + np.uint64(turn + 1) * np.uint64(0xD1B54A32D192ED03))
+        hashed = _mix(items + np.uint64((turn + 1) * 0xD1B54A32D192ED03 % 2**64))
         place = ((hashed >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.int64)
         if turn >= places:
             place[:] = turn - places

@@ -124,8 +124,8 @@ def fit_spans(docs: DataFrame, sample_rows: int = 20_000, wrong: float = 0.001)
                 for span in proposals(text):
                     if span in base or not any(a < span[2] and span[0] < b for a, _, b in base):
                         found.append((span in base, span_features(text, span)))
-            yield pd.DataFrame({"right": [r for r, _ in found],
-                                "features": [np.array(f, float) for _, f in found]})
+            yield pd.DataFrame({"right": np.array([r for r, _ in found], bool),
+                                "features": pd.Series([np.array(f, float) for _, f in found], dtype=object)})
 
     sample = rows.mapInPandas(examples, "right boolean, features array<double>").toPandas()
     right = sample["right"].to_numpy(bool)
