@@ -31,10 +31,6 @@ def is_valid_label(label: Column) -> Column:
     return label.isin(*LABEL_CODES)
 
 
-def label_has(label: Column, code: str) -> Column:
-    """Substring test on a label code: ``st`` is found in st, sst, ssst, sssst."""
-    return label.contains(code)
-
 
 def is_special_token(token: Column) -> Column:
     return token.isin(*SPECIAL_TOKENS)
@@ -63,9 +59,6 @@ def char_length(text: Column) -> Column:
     return F.length(text)
 
 
-def null_safe_ne(a: Column, b: Column) -> Column:
-    return ~a.eqNullSafe(b)
-
 
 def coordinate_value(raw: Column) -> Column:
     """A coordinate given as a number or as a string with a ``px`` suffix."""

@@ -1,22 +1,12 @@
-"""Pointer jumping: follow parent links to their root with a few joins.
-
-Each round replaces every node's pointer by its pointer's pointer, so a
-chain of length d resolves in about log2(d) rounds; every round is one
-equi-join on (key, node), which spreads evenly however large one key's
-chain is. Each round's result is checkpointed so lineage stays short and a
-lost executor only costs the current round.
-"""
+"""Stages that several later stages read, kept on shared storage."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seqmark.session import checkpoint_dir, has_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back.
@@ -31,35 +21,3 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
-
-
-def resolve_roots(links: DataFrame, keys: list[str], node: str, parent: str,
-                  root: str = "root") -> DataFrame:
-    """``links`` has one row per node; ``parent`` is null for roots. Returns
-    (keys..., node, root).
-
-    Every row carries its pointer and whether that pointer is already a
-    root; rows whose pointer is final pass through unchanged, and the loop
-    stops as soon as none is left, so chains of depth two or less need only
-    the first join.
-    """
-    a, b = links.alias("a"), links.alias("b")
-    cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [
-        F.col(f"a.{parent}") == F.col(f"b.{node}")]
-    cur = a.join(b, cond, "left").select(
-        *[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{node}").alias("_n"),
-        F.coalesce(F.col(f"a.{parent}"), F.col(f"a.{node}")).alias("_p"),
-        (F.col(f"a.{parent}").isNull() | F.col(f"b.{parent}").isNull()).alias("_done"))
-    cur = materialize(cur)
-    for _ in range(MAX_ROUNDS):
-        if cur.where(~F.col("_done")).limit(1).count() == 0:
-            return cur.select(*keys, F.col("_n").alias(node), F.col("_p").alias(root))
-        a, b = cur.alias("a"), cur.alias("b")
-        cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [
-            ~F.col("a._done"), F.col("a._p") == F.col("b._n")]
-        step = a.join(b, cond, "left").select(
-            *[F.col(f"a.{k}").alias(k) for k in keys], F.col("a._n").alias("_n"),
-            F.when(F.col("a._done"), F.col("a._p")).otherwise(F.col("b._p")).alias("_p"),
-            (F.col("a._done") | F.col("b._done")).alias("_done"))
-        cur = materialize(step)
-    raise RuntimeError("parent links did not resolve; they may contain a cycle")

@@ -296,7 +296,7 @@ def consecutive_box_overlap(decoded: DataFrame, threshold: float) -> DataFrame:
 
     Pairs are formed inside each contract's slot array, so no shuffle is
     needed. Box = [left, left+width] x [top, top+height]; the IoU is null
-    when the union area is 0.
+    when a coordinate of either box is missing or the union area is 0.
     """
     good = decoded.where("segments_ok")
     indexed = F.transform("slots", lambda s, i: F.struct(
@@ -313,8 +313,9 @@ def consecutive_box_overlap(decoded: DataFrame, threshold: float) -> DataFrame:
         ih = F.greatest(F.least(t1 + h1, t2 + h2) - F.greatest(t1, t2), F.lit(0.0))
         inter = iw * ih
         union = w1 * h1 + w2 * h2 - inter
+        complete = (t1 + l1 + w1 + h1 + t2 + l2 + w2 + h2).isNotNull()
         return F.struct(cur["slot_idx"].alias("slot_idx"), prev["slot_idx"].alias("prev_slot_idx"),
-                        F.try_divide(inter, union).alias("iou"))
+                        F.when(complete, F.try_divide(inter, union)).alias("iou"))
 
     pairs = F.transform(F.slice("boxes", 2, F.greatest(n - 1, F.lit(0))), pair)
     out = rows.select("contract_id", F.explode(pairs).alias("p"))

@@ -1,120 +1,67 @@
 """Reading order of highlight rows and the title/duplicate clean-up rules.
 
-Line grouping compares boxes whose vertical extents overlap. Instead of
-testing all pairs of a contract, each box is placed in the vertical bins
-its extent covers, and only boxes sharing a bin are compared (a range
-join); each overlapping pair is emitted once, in the bin where the
-overlap starts. The grouping rule then needs the root of each box's
-parent chain, resolved by pointer jumping, and two aggregations.
+Boxes are grouped into visual lines by one pass over each contract's slots
+in drawing order. A contract's slots come from its annotation files, so they
+fit in one task; only their coordinates are sent there.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqmark.constants import LINE_IOU_THRESHOLD
 from seqmark.functions.columns import is_period_title_text
-from seqmark.operators.chains import resolve_roots
 
 
-def overlapping_pairs(rows: DataFrame, threshold: float = LINE_IOU_THRESHOLD) -> DataFrame:
-    """(contract_id, i, j) with i < j and the 1-D overlap ratio of their
-    extents [top, top + height] above ``threshold``.
+def line_tops_of(top: np.ndarray, height: np.ndarray,
+                 threshold: float = LINE_IOU_THRESHOLD) -> np.ndarray:
+    """Top of the visual line of each box, boxes given in drawing order.
 
-    Bin height per contract is the 90th percentile box height, so a typical
-    box covers one or two bins and a very tall box covers proportionally
-    more, never all pairs of the contract.
+    The parent of a box is the last earlier box that overlaps it vertically;
+    a box without one is a root. S(j) is the set of roots of all earlier boxes
+    overlapping j ({j} for a root), mintop(r) the smallest top over boxes whose
+    S holds r, and the line's top is mintop(max S(j)). S keeps boxes that later
+    moved to another line, which is why this is not a union-find.
+
+    Boxes without a top or a positive height overlap nothing.
     """
-    boxes = rows.where(F.col("top").isNotNull() & (F.col("height") > 0)).select(
-        "contract_id", F.col("row_idx").alias("idx"), "top",
-        (F.col("top") + F.col("height")).alias("bottom"), "height")
-    bin_size = boxes.groupBy("contract_id").agg(
-        F.percentile_approx("height", 0.9, 1000).alias("bin"))
-    boxes = boxes.join(bin_size, "contract_id")
-    first = F.floor(F.col("top") / F.col("bin"))
-    last = F.floor(F.col("bottom") / F.col("bin"))
-    binned = boxes.select("contract_id", "idx", "top", "bottom", "bin",
-                          F.explode(F.sequence(first, last)).alias("k"))
-    a = binned.alias("a")
-    b = binned.alias("b")
-    pairs = a.join(b, (F.col("a.contract_id") == F.col("b.contract_id"))
-                   & (F.col("a.k") == F.col("b.k")) & (F.col("a.idx") < F.col("b.idx")))
-    start = F.greatest(F.col("a.top"), F.col("b.top"))
-    inter = F.least(F.col("a.bottom"), F.col("b.bottom")) - start
-    union = F.greatest(F.col("a.bottom"), F.col("b.bottom")) - F.least(F.col("a.top"), F.col("b.top"))
-    ratio = F.try_divide(inter, union)
-    overlap = (inter >= 0) & F.coalesce(ratio > threshold, F.lit(False))
-    first_shared_bin = F.col("a.k") == F.floor(start / F.col("a.bin"))
-    return pairs.where(overlap & first_shared_bin).select(
-        F.col("a.contract_id").alias("contract_id"),
-        F.col("a.idx").alias("i"), F.col("b.idx").alias("j"))
-
-
-# Contracts with at most this many highlight rows resolve their line roots
-# in one fold over the contract's parent array; larger ones by pointer
-# jumping, whose rounds are joins spread over all rows.
-ROOT_FOLD_LIMIT = 5_000
-
-
-def fold_roots(links: DataFrame) -> DataFrame:
-    """(contract_id, j, root) from (contract_id, j, parent) where j numbers a
-    contract's rows 0..n-1 and parent < j: one pass in j order, each row's
-    root is its parent's root, or itself when it has no parent."""
-    grouped = links.groupBy("contract_id").agg(
-        F.array_sort(F.collect_list(F.struct("j", "parent"))).alias("links"))
-
-    def step(acc, link):
-        inherited = F.element_at(acc, link["parent"] + 1)
-        return F.concat(acc, F.array(F.coalesce(inherited, link["j"])))
-
-    roots = F.aggregate("links", F.array().cast("array<int>"), step)
-    out = grouped.select("contract_id", F.posexplode(roots).alias("j", "root"))
-    return out.select("contract_id", F.col("j").cast("int").alias("j"), "root")
-
-
-def line_roots(links: DataFrame, limit: int = ROOT_FOLD_LIMIT) -> DataFrame:
-    """Roots of the parent chains: folded per contract up to ``limit`` rows,
-    pointer jumping beyond, so no contract is gathered past the limit."""
-    sizes = links.groupBy("contract_id").agg(F.count(F.lit(1)).alias("_n"))
-    sized = links.join(sizes, "contract_id")
-    small = fold_roots(sized.where(F.col("_n") <= limit).drop("_n"))
-    if sizes.where(F.col("_n") > limit).limit(1).count() == 0:
-        return small
-    large = resolve_roots(sized.where(F.col("_n") > limit).drop("_n"), ["contract_id"], "j",
-                          "parent")
-    return small.unionByName(large.select("contract_id", "j", "root"))
+    top = np.where(height > 0, top, np.nan)
+    bottom = top + height
+    root = np.arange(len(top))
+    line = root.copy()
+    least = np.full(len(top), np.inf)
+    for j in range(len(top)):
+        shared = np.minimum(bottom[:j], bottom[j]) - np.maximum(top[:j], top[j])
+        spanned = np.maximum(bottom[:j], bottom[j]) - np.minimum(top[:j], top[j])
+        earlier = np.flatnonzero((shared >= 0) & (shared / spanned > threshold))
+        if len(earlier):
+            root[j] = root[earlier[-1]]
+            reached = root[earlier]
+            line[j] = reached.max()
+            np.minimum.at(least, reached, top[j])
+        else:
+            least[j] = top[j]
+    return least[line]
 
 
 def line_tops(rows: DataFrame, threshold: float = LINE_IOU_THRESHOLD) -> DataFrame:
-    """``rows`` with ``row_idx`` (0.. by slot_idx, member_idx) -> rows plus
-    ``top_line``, the top of the visual line each box is grouped into.
+    """``rows`` plus ``top_line``, the top of each row's visual line. The rows
+    of a slot share its box, so they stand on one line."""
 
-    parent(j) is the last earlier box overlapping j; a box without one is a
-    root. S(j) is the set of roots of all earlier boxes overlapping j ({j}
-    for a root), mintop(r) the smallest top over boxes whose S holds r, and
-    top_line(j) = mintop(max S(j)). Membership sets keep boxes that later
-    moved to another line, which is why this is not a union-find.
-    """
-    pairs = overlapping_pairs(rows, threshold)
-    parents = pairs.groupBy("contract_id", "j").agg(F.max("i").alias("parent"))
-    links = (rows.select("contract_id", F.col("row_idx").alias("j"))
-             .join(parents, ["contract_id", "j"], "left"))
-    roots = line_roots(links)
-    root_of_i = roots.select("contract_id", F.col("j").alias("i"), F.col("root").alias("root_i"))
-    tops = rows.select("contract_id", F.col("row_idx").alias("j"), "top")
-    pairs_r = pairs.join(root_of_i, ["contract_id", "i"])
-    max_s = pairs_r.groupBy("contract_id", "j").agg(F.max("root_i").alias("max_s"))
-    member_tops = (pairs_r.join(tops, ["contract_id", "j"])
-                   .select("contract_id", F.col("root_i").alias("r"), "top"))
-    root_tops = (tops.join(parents, ["contract_id", "j"], "left_anti")
-                 .select("contract_id", F.col("j").alias("r"), "top"))
-    mintop = (member_tops.unionByName(root_tops)
-              .groupBy("contract_id", "r").agg(F.min("top").alias("mintop")))
-    out = (rows.join(max_s.withColumnRenamed("j", "row_idx"), ["contract_id", "row_idx"], "left")
-           .withColumn("r", F.coalesce(F.col("max_s"), F.col("row_idx"))))
-    out = out.join(mintop, ["contract_id", "r"], "left")
-    return out.drop("r", "max_s").withColumnRenamed("mintop", "top_line")
+    def group(part: pd.DataFrame) -> pd.DataFrame:
+        slots = part.drop_duplicates("slot_idx").sort_values("slot_idx")
+        top, height = (slots[c].to_numpy(np.float64) for c in ("top", "height"))
+        return slots[["contract_id", "slot_idx"]].assign(top_line=line_tops_of(top, height, threshold))
+
+    boxes = rows.where(F.col("top").isNotNull() & (F.col("height") > 0)).select(
+        "contract_id", "slot_idx", "top", "height")
+    lines = boxes.groupBy("contract_id").applyInPandas(
+        group, "contract_id long, slot_idx int, top_line double")
+    return (rows.join(lines, ["contract_id", "slot_idx"], "left")
+            .withColumn("top_line", F.coalesce("top_line", "top")))
 
 
 def reading_order(lined: DataFrame) -> DataFrame:

@@ -43,23 +43,3 @@ def running_max(df: DataFrame, part: str, block: str, order: list[str], value: C
     out = df.join(offsets, [part, block])
     return out.withColumn(name, F.greatest(F.col("_prev"), F.col("_in"))).drop("_v", "_in",
                                                                                "_prev")
-
-
-def previous_value(df: DataFrame, part: str, block: str, order: list[str], value: str,
-                   name: str) -> DataFrame:
-    """Adds ``name``: ``value`` of the preceding row in the whole sequence
-    (the last row of the nearest earlier block for a block's first row) and
-    ``_has_prev`` telling whether a preceding row exists."""
-    w = _in_block(part, block, order)
-    df = df.withColumn("_lag", F.lag(value).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1)
-    last = df.groupBy(part, block).agg(
-        F.max_by(F.col(value), F.struct(*order)).alias("_last"))
-    wb = Window.partitionBy(part).orderBy(block)
-    carried = last.select(part, block, F.lag("_last").over(wb).alias("_carry"),
-                          (F.row_number().over(wb) > 1).alias("_block_has_prev"))
-    out = df.join(carried, [part, block])
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))
-    has_prev = ~F.col("_first") | F.col("_block_has_prev")
-    return (out.withColumn(name, prev).withColumn("_has_prev", has_prev)
-            .drop("_lag", "_first", "_carry", "_block_has_prev"))

@@ -19,8 +19,7 @@ from seqmark.constants import (IGNORED_LABEL_ID, PAD_TOKEN, SECTION_NUMBER_CODES
                                WINDOW_LENGTH)
 from seqmark.functions.columns import char_length, is_special_token
 from seqmark.functions.dimensions import bounded_broadcast
-from seqmark.operators.chains import materialize
-from seqmark.operators.scans import running_max, running_sum
+from seqmark.operators.scans import running_sum
 
 
 PREDICTION_RECORD_SCHEMA = StructType([
@@ -260,119 +259,48 @@ def token_offsets(records: DataFrame) -> DataFrame:
     )
 
 
-# Contracts with at most this many pieces are cut in one grouped pass; longer
-# ones by pointer doubling over the whole sequence.
-GROUPED_WINDOW_LIMIT = 2_000_000
-
-
-def boundary_windows_of(labelled: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Windows of at most ``length`` that end just before a labelled piece.
+def boundary_windows_of(labelled: np.ndarray, n: int, length: int) -> list[tuple[int, int]]:
+    """Windows of at most ``length`` pieces that end just before a labelled
+    piece, given the sorted positions of the labelled ones among ``n``.
 
     From start s: the last window when n - s <= length; else the end is the
     last labelled position in (s, s + length], or s + length if there is none.
     """
-    n = len(labelled)
-    idx = np.arange(n)
-    last_labelled = np.maximum.accumulate(np.where(labelled, idx, -1)) if n else idx
-    out = []
-    start = 0
-    while start < n:
-        if n - start <= length:
-            out.append((start, n))
-            break
-        q = int(last_labelled[start + length])
-        end = q if q > start else start + length
+    out, start = [], 0
+    while n - start > length:
+        at = int(np.searchsorted(labelled, start + length, side="right")) - 1
+        end = int(labelled[at]) if at >= 0 and labelled[at] > start else start + length
         out.append((start, end))
         start = end
+    if start < n:
+        out.append((start, n))
     return out
 
 
-def _boundary_group(pdf: pd.DataFrame, length: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq_pos")
-    wins = boundary_windows_of(pdf["labelled"].to_numpy(dtype=bool), length)
-    cid = int(pdf["contract_id"].iloc[0])
-    return pd.DataFrame({
-        "contract_id": np.full(len(wins), cid, dtype=np.int64),
-        "window": np.arange(len(wins), dtype=np.int32),
-        "start": np.array([w[0] for w in wins], dtype=np.int32),
-        "end": np.array([w[1] for w in wins], dtype=np.int32),
-    })
-
-
 BOUNDARY_SCHEMA = "contract_id long, window int, start int, end int"
+PACKED_PIECES = 4096
 
 
-def _boundary_grouped(pieces: DataFrame, length: int) -> DataFrame:
-    rows = pieces.select("contract_id", "seq_pos",
-                         (F.col("gold_label_id") != IGNORED_LABEL_ID).alias("labelled"))
-    return rows.groupBy("contract_id").applyInPandas(
-        lambda pdf: _boundary_group(pdf, length), BOUNDARY_SCHEMA)
-
-
-def _boundary_doubling(pieces: DataFrame, sizes: DataFrame, length: int) -> DataFrame:
-    """Exact distributed form: every position is a state, next(s) is found by
-    one lookup of the last labelled position at or before s + length, and
-    the chain from 0 is recovered by pointer doubling (log rounds of
-    equi-joins), then descending the doubling levels."""
-    block = (F.col("seq_pos") / length).cast("int").alias("block")
-    rows = pieces.select("contract_id", "seq_pos", block,
-                         F.when(F.col("gold_label_id") != IGNORED_LABEL_ID, F.col("seq_pos"))
-                         .alias("lab_pos"))
-    rows = running_max(rows, "contract_id", "block", ["seq_pos"], F.col("lab_pos"), "last_lab")
-    rows = rows.join(sizes, "contract_id")
-    target = rows.select("contract_id", F.col("seq_pos").alias("t"), "last_lab")
-    states = rows.select("contract_id", "n", F.col("seq_pos").alias("s"),
-                         (F.col("seq_pos") + length).alias("t"))
-    stepped = states.join(target, ["contract_id", "t"], "left")
-    nxt = (F.when(F.col("n") - F.col("s") <= length, F.col("n"))
-           .when(F.col("last_lab") > F.col("s"), F.col("last_lab"))
-           .otherwise(F.col("t")))
-    level = materialize(stepped.select("contract_id", "s", nxt.alias("j")))
-    levels = [level]
-    while True:
-        done = (level.where("s = 0").join(sizes, "contract_id")
-                .where(F.col("j") < F.col("n")).limit(1).count() == 0)
-        if done:
-            break
-        a, b = level.alias("a"), level.alias("b")
-        joined = a.join(b, (F.col("a.contract_id") == F.col("b.contract_id"))
-                        & (F.col("a.j") == F.col("b.s")), "left")
-        level = materialize(joined.select(
-            F.col("a.contract_id").alias("contract_id"), F.col("a.s").alias("s"),
-            F.coalesce(F.col("b.j"), F.col("a.j")).alias("j")))
-        levels.append(level)
-    path = sizes.select("contract_id", F.lit(0).cast("long").alias("s"))
-    for level in reversed(levels[:-1] if len(levels) > 1 else levels):
-        hop = path.join(level, ["contract_id", "s"]).select("contract_id",
-                                                               F.col("j").alias("s"))
-        path = materialize(path.unionByName(hop).distinct())
-    first = levels[0]
-    chain = path.join(sizes, "contract_id").where(F.col("s") < F.col("n"))
-    wins = chain.join(first, ["contract_id", "s"]).select("contract_id", F.col("s").alias("start"),
-                                                           F.col("j").alias("end"))
-    w = Window.partitionBy("contract_id").orderBy("start")
-    return wins.select("contract_id", (F.row_number().over(w) - 1).cast("int").alias("window"),
-                       F.col("start").cast("int").alias("start"),
-                       F.col("end").cast("int").alias("end"))
-
-
-def label_boundary_windows(pieces: DataFrame, length: int = WINDOW_LENGTH,
-                           grouped_limit: int = GROUPED_WINDOW_LIMIT) -> DataFrame:
+def label_boundary_windows(pieces: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
     """Training windows of at most ``length`` pieces that end just before a
     labelled piece. ``pieces`` carries ``seq_pos`` and ``gold_label_id``.
 
-    Contracts up to ``grouped_limit`` pieces are cut in one grouped pass
-    over two narrow columns; larger ones by the distributed doubling form.
-    Both give the same windows.
+    Stretches of 4,096 pieces are first reduced to one row each with the
+    positions of their labelled pieces, so a contract reaches the task that
+    cuts it as a few packed rows, however long it is.
     """
-    sizes = pieces.groupBy("contract_id").agg(F.count(F.lit(1)).alias("n"))
-    small = sizes.where(F.col("n") <= grouped_limit).select("contract_id")
-    large = sizes.where(F.col("n") > grouped_limit)
-    grouped = _boundary_grouped(pieces.join(small, "contract_id", "left_semi"), length)
-    if large.limit(1).count() == 0:
-        return grouped
-    big_pieces = pieces.join(large.select("contract_id"), "contract_id", "left_semi")
-    return grouped.unionByName(_boundary_doubling(big_pieces, large, length))
+    position = F.when(F.col("gold_label_id") != IGNORED_LABEL_ID, F.col("seq_pos"))
+    packed = (pieces.groupBy("contract_id", F.floor(F.col("seq_pos") / PACKED_PIECES).alias("stretch"))
+              .agg(F.collect_list(position.cast("long")).alias("labelled"), F.count(F.lit(1)).alias("n")))
+
+    def cut(part: pd.DataFrame) -> pd.DataFrame:
+        labelled = np.sort(np.concatenate(part["labelled"].to_list()))
+        out = pd.DataFrame(boundary_windows_of(labelled, int(part["n"].sum()), length),
+                           columns=["start", "end"])
+        return out.assign(contract_id=part["contract_id"].iloc[0], window=range(len(out)))[
+            ["contract_id", "window", "start", "end"]]
+
+    return packed.groupBy("contract_id").applyInPandas(cut, BOUNDARY_SCHEMA)
 
 
 def mismatch_tally(flags: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from seqmark.operators.nodes import NODES_PAYLOAD_SCHEMA
 def xpath_validity_counts(node_files: DataFrame, current: DataFrame,
                           page_nodes: DataFrame) -> DataFrame:
     """Classify every xpath of each decodable current nodes file:
-    ``filtered`` (under script/noscript, or blank), ``resolvable`` (the
-    contract's saved page has a text node at that xpath) or ``problem``;
+    ``resolvable`` (the contract's saved page has a text node at that xpath),
+    else ``filtered`` (under script/noscript, or blank) or ``problem``;
     counted per contract. ``has_page`` tells whether a page was fetched.
     """
     good = node_files.where("decoded").select("contract_id")
@@ -21,12 +21,12 @@ def xpath_validity_counts(node_files: DataFrame, current: DataFrame,
     obj = F.from_json(F.col("nodes_payload"), NODES_PAYLOAD_SCHEMA)
     xpaths = files.select("contract_id",
                           F.explode(decode_string_array(obj["xpaths"])).alias("xpath"))
-    page_xpaths = page_nodes.select("contract_id", "xpath").distinct().withColumn(
+    page_xpaths = page_nodes.where("xpath != ''").select("contract_id", "xpath").distinct().withColumn(
         "on_page", F.lit(True))
     pages = page_nodes.select("contract_id").distinct().withColumn("has_page", F.lit(True))
     joined = xpaths.join(page_xpaths, ["contract_id", "xpath"], "left")
-    cls = (F.when(is_hidden_or_blank_xpath(F.col("xpath")), F.lit("filtered"))
-           .when(F.col("on_page"), F.lit("resolvable")).otherwise(F.lit("problem")))
+    cls = (F.when(F.col("on_page"), F.lit("resolvable"))
+           .when(is_hidden_or_blank_xpath(F.col("xpath")), F.lit("filtered")).otherwise(F.lit("problem")))
     classed = joined.select("contract_id", cls.alias("cls"))
     counts = classed.groupBy("contract_id").agg(
         F.count_if(F.col("cls") == "resolvable").alias("n_resolvable"),

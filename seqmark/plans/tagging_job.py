@@ -66,7 +66,14 @@ def tagging_outputs(w: Workload) -> dict[str, DataFrame]:
         F.when(F.col("tagging_failed"), F.lit("tagging_failed")),
     ))).alias("reason"))
     export_reasons = w.quarantine.select("contract_id", F.explode("reasons").alias("reason"))
-    quarantine = (export_reasons.unionByName(rule_reasons).groupBy("contract_id")
+    # Every contract ends up tagged or with a reason: what no rule speaks of
+    # has no nodes or no highlight rows left after the filters.
+    given = (w.node_exports.select("contract_id").unionByName(w.highlight_exports.select("contract_id"))
+             .distinct())
+    no_nodes = (given.join(w.contract_nodes.select("contract_id"), "contract_id", "left_anti")
+                .join(export_reasons, "contract_id", "left_anti").withColumn("reason", F.lit("no_nodes")))
+    quarantine = (export_reasons.unionByName(rule_reasons).unionByName(w.without_highlights)
+                  .unionByName(no_nodes).groupBy("contract_id")
                   .agg(F.array_sort(F.collect_set("reason")).alias("reasons")))
     tagged = w.tagged.join(quarantine.select("contract_id"), "contract_id", "left_anti")
     return {"tagged": tagged, "audit": w.audit_rows, "quarantine": quarantine}

@@ -194,6 +194,13 @@ class Workload:
         return self._stage(alignment.greedy_alignment(self.split_nodes, self.kept_highlights,
                                                           self.aligned))
 
+    @cached_property
+    def without_highlights(self) -> DataFrame:
+        """(contract_id, reason) of contracts with nodes but no highlight rows."""
+        return (self.contract_nodes.select("contract_id").distinct()
+                .join(self.highlight_rows.select("contract_id"), "contract_id", "left_anti")
+                .withColumn("reason", F.lit("no_highlight_rows")))
+
     @cached_property
     def tagged(self) -> DataFrame:
         return alignment.bies_tags(self.alignment, self.aligned)

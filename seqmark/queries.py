@@ -13,7 +13,7 @@ from seqmark.constants import BOX_OVERLAP_THRESHOLD
 from seqmark.functions.columns import newline_to_space
 from seqmark.operators import alignment, highlights, matching, nodes, registry, tokens
 from seqmark.plans.workload import Workload
-from seqmark.session import job_folder
+from seqmark.session import checkpoint_dir, job_folder
 from seqmark.sources import sinks
 
 DEFAULT_SEARCH_LITERAL = "agreement"
@@ -29,6 +29,11 @@ def _out(spark: SparkSession, out_root: str | None, name: str) -> str:
     return out_root or job_folder(spark, name)
 
 
+def _audit(spark: SparkSession, audit_root: str | None) -> str:
+    """The audit table: the one given, or the session's lasting one."""
+    return audit_root or f"{checkpoint_dir(spark).rstrip('/')}/audit"
+
+
 def _run_id(run_id: str | None) -> str:
     import uuid
 
@@ -176,10 +181,12 @@ def box_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                               BOX_OVERLAP_THRESHOLD)
 
 
-def apply_box_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main slots with logged deletions applied."""
+def apply_box_deletions(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Main slots with logged deletions applied; entries that were not applied
+    are written with their reason to ``ignored`` in ``out_root``."""
     w = _w(spark, data_dir)
-    slots, _ = highlights.apply_deletions(w.segments, w.current_files, w.box_deletions)
+    slots, ignored = highlights.apply_deletions(w.segments, w.current_files, w.box_deletions)
+    sinks.write_table(ignored, f"{_out(spark, out_root, 'apply_box_deletions')}/ignored")
     return slots
 
 
@@ -228,7 +235,7 @@ def period_title_filter(spark: SparkSession, data_dir: str, audit_root: str | No
     are appended to the audit table under this run."""
     w = _w(spark, data_dir)
     titles = w.audit_rows.where(F.col("rule") == "period_title")
-    sinks.write_run(titles, _out(spark, audit_root, "audit"), _run_id(run_id))
+    sinks.write_run(titles, _audit(spark, audit_root), _run_id(run_id))
     return w.period_flagged.select("contract_id", "slot_idx", "member_idx", "removed")
 
 
@@ -239,7 +246,7 @@ def adjacent_duplicate_removal(spark: SparkSession, data_dir: str,
     dropped rows are appended to the audit table, once per rule met."""
     w = _w(spark, data_dir)
     dropped = w.audit_rows.where(F.col("rule") != "period_title")
-    sinks.write_run(dropped, _out(spark, audit_root, "audit"), _run_id(run_id))
+    sinks.write_run(dropped, _audit(spark, audit_root), _run_id(run_id))
     return w.kept_highlights.select("contract_id", "slot_idx", "member_idx", "hl_order", "size")
 
 
@@ -252,7 +259,7 @@ def audit_removed_rows(spark: SparkSession, data_dir: str, audit_root: str | Non
     """Rows removed by the title and duplicate rules, once per rule met,
     appended to the audit table at ``audit_root`` under ``run_id`` (earlier
     runs are kept); returns this run's rows."""
-    root = _out(spark, audit_root, "audit")
+    root = _audit(spark, audit_root)
     run = _run_id(run_id)
     rows = _w(spark, data_dir).audit_rows.select(*AUDIT_COLUMNS)
     sinks.write_run(rows, root, run)
@@ -268,10 +275,12 @@ def dropped_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     period = w.period_flagged.groupBy("contract_id").agg(
         F.count(F.lit(1)).alias("n_before"), F.count_if("removed").alias("n_dropped")
     ).withColumn("step", F.lit("period_title"))
-    dup = w.duplicate_marked.groupBy("contract_id").agg(
-        F.count(F.lit(1)).alias("n_before"),
-        F.count_if(F.col("empty_text") | F.col("duplicate_prefix")).alias("n_dropped"),
-    ).withColumn("step", F.lit("duplicate"))
+    # Counted from all ordered rows: a contract that lost every row to the
+    # title rule still reaches this step, with zero rows.
+    repeats = w.duplicate_marked.groupBy("contract_id").agg(
+        F.count_if(F.col("empty_text") | F.col("duplicate_prefix")).alias("n_dropped"))
+    dup = (w.period_flagged.groupBy("contract_id").agg(F.count_if(~F.col("removed")).alias("n_before"))
+           .join(repeats, "contract_id", "left").fillna(0, "n_dropped").withColumn("step", F.lit("duplicate")))
     cols = ["contract_id", "step", F.col("n_before").cast("bigint").alias("n_before"),
             F.col("n_dropped").cast("bigint").alias("n_dropped")]
     return (node_step.select(*cols).unionByName(hl_step.select(*cols))
@@ -280,9 +289,13 @@ def dropped_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- alignment and tagging -------------------------------------------------------
 
-def greedy_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highlights attached to nodes in order by xpath, one pointer."""
-    return _w(spark, data_dir).alignment
+def greedy_alignment(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Highlights attached to nodes in order by xpath, one pointer. Contracts
+    with nodes but no highlight rows are written to ``quarantine`` in
+    ``out_root``."""
+    w = _w(spark, data_dir)
+    sinks.write_table(w.without_highlights, f"{_out(spark, out_root, 'greedy_alignment')}/quarantine")
+    return w.alignment
 
 
 TAGGED_COLUMNS = ["contract_id", "node_order", "xpath", "tagged_sequence"]
@@ -526,7 +539,7 @@ def nodes_table_upsert(spark: SparkSession, data_dir: str,
     one is made below the session's checkpoint folder.
     """
     from seqmark.plans.nodes_table import merge_node_exports, read_nodes_table
-    from seqmark.session import job_folder
+    from seqmark.session import checkpoint_dir, job_folder
 
     root = table_root or job_folder(spark, "nodes_table")
     merge_node_exports(spark, root, _w(spark, data_dir).node_exports)
@@ -539,7 +552,7 @@ def tag_contracts(spark: SparkSession, data_dir: str, out_root: str | None = Non
     The audit and quarantine tables are written next to them in ``out_root``.
     """
     from seqmark.plans.tagging_job import read_tagged, run_tag_job
-    from seqmark.session import job_folder
+    from seqmark.session import checkpoint_dir, job_folder
 
     w = _w(spark, data_dir)
     root = out_root or job_folder(spark, "tag_contracts")
@@ -555,7 +568,7 @@ def tag_contracts_resume(spark: SparkSession, data_dir: str, out_root: str | Non
     The restart skips every recorded batch, so no contract is tagged twice.
     """
     from seqmark.plans.tagging_job import read_tagged, run_tag_job_in_batches
-    from seqmark.session import job_folder
+    from seqmark.session import checkpoint_dir, job_folder
 
     w = _w(spark, data_dir)
     root = out_root or job_folder(spark, "tag_contracts_resume")

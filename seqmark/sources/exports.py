@@ -108,13 +108,10 @@ def contract_inventory(node_exports: DataFrame, highlight_exports: DataFrame) ->
 
     The id comes from the file name only, so directories in the path never
     matter; file names that fit neither pattern are ignored. ``n_files``
-    counts distinct files: export ids are numbered per table, so a file is
-    identified by its table and its ``export_id``.
+    counts distinct export ids over both tables.
     """
     cols = ["export_id", "file_path"]
-    nodes = node_exports.select(*cols, F.lit("n").alias("tbl"))
-    highlights = highlight_exports.select(*cols, F.lit("h").alias("tbl"))
-    files = nodes.unionByName(highlights)
+    files = node_exports.select(*cols).unionByName(highlight_exports.select(*cols))
     path = F.col("file_path")
     node_id = id_from_file_name(path, NODES_FILE_RE)
     hl_id = id_from_file_name(path, HIGHLIGHTS_FILE_RE)
@@ -124,11 +121,11 @@ def contract_inventory(node_exports: DataFrame, highlight_exports: DataFrame) ->
         node_id.isNotNull().alias("is_nodes"),
         (hl_id.isNotNull() & ~F.coalesce(is_edits, F.lit(False))).alias("is_highlights"),
         (hl_id.isNotNull() & F.coalesce(is_edits, F.lit(False))).alias("is_edits"),
-        F.struct("tbl", "export_id").alias("file_key"),
+        "export_id",
     ).where(F.col("contract_id").isNotNull())
     return files.groupBy("contract_id").agg(
         F.bool_or("is_nodes").alias("has_nodes"),
         F.bool_or("is_highlights").alias("has_highlights"),
         F.bool_or("is_edits").alias("has_edits"),
-        F.countDistinct("file_key").alias("n_files"),
+        F.countDistinct("export_id").alias("n_files"),
     )

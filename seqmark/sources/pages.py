@@ -25,18 +25,24 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CLOSES_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset",
             "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
             "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
-TABLE_SECTIONS = {"tbody", "thead", "tfoot"}
+# Elements beyond which a start tag does not close an open one of its kind.
+SCOPE_ENDS = {"p": {"table", "td", "th", "caption", "button", "object"}, "li": {"ul", "ol", "menu", "table"},
+              "td": {"table"}, "th": {"table"}, "tr": {"table"}}
 
 PAGE_NODES_SCHEMA = "page_id long, contract_id long, node_order int, xpath string, text string"
 
 
 class _Element:
-    __slots__ = ("name", "parent", "children")
+    __slots__ = ("name", "parent", "children", "counts", "nth")
 
     def __init__(self, name, parent):
         self.name = name
         self.parent = parent
         self.children = []
+        self.counts = {}
+        self.nth = 1
+        if parent is not None:
+            self.nth = parent.counts[name] = parent.counts.get(name, 0) + 1
 
 
 class _TreeBuilder(HTMLParser):
@@ -55,8 +61,13 @@ class _TreeBuilder(HTMLParser):
             self.stack.append(el)
         return el
 
-    def _in_scope(self, name):
-        return any(el.name == name for el in self.stack)
+    def _close_in_scope(self, name):
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].name == name:
+                del self.stack[i:]
+                return
+            if self.stack[i].name in SCOPE_ENDS[name]:
+                return
 
     def _close(self, name):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -89,17 +100,15 @@ class _TreeBuilder(HTMLParser):
             return
         if self.body is None and tag not in ("title", "meta", "link", "script", "style", "base"):
             self._ensure_body()
-        if tag in CLOSES_P and self._in_scope("p"):
-            self._close("p")
-        if tag == "li" and self._in_scope("li"):
-            self._close("li")
+        if tag in CLOSES_P:
+            self._close_in_scope("p")
+        if tag == "li":
+            self._close_in_scope("li")
         if tag in ("td", "th"):
-            for name in ("td", "th"):
-                if self._in_scope(name):
-                    self._close(name)
+            self._close_in_scope("td")
+            self._close_in_scope("th")
         if tag == "tr":
-            if self._in_scope("tr"):
-                self._close("tr")
+            self._close_in_scope("tr")
             if self.stack[-1].name == "table":
                 self._open("tbody")
         self._open(tag)
@@ -129,21 +138,18 @@ class _TreeBuilder(HTMLParser):
 
 
 def _step(el: _Element) -> str:
-    parent = el.parent
-    same = [c for c in parent.children if isinstance(c, _Element) and c.name == el.name]
-    if len(same) > 1:
-        return f"/{el.name}[{same.index(el) + 1}]"
-    return f"/{el.name}"
+    return f"/{el.name}[{el.nth}]" if el.parent.counts[el.name] > 1 else f"/{el.name}"
 
 
 def _xpath(el: _Element, cache: dict) -> str:
-    key = id(el)
-    if key not in cache:
-        if el.parent is None or el.name == "#document":
-            cache[key] = ""
-        else:
-            cache[key] = _xpath(el.parent, cache) + _step(el)
-    return cache[key]
+    path = []
+    while el.parent is not None and id(el) not in cache:
+        path.append(el)
+        el = el.parent
+    found = cache.get(id(el), "")
+    for el in reversed(path):
+        found = cache[id(el)] = found + _step(el)
+    return found
 
 
 def walk_page(html: str) -> list[tuple[str, str]]:

@@ -54,7 +54,7 @@ def test_xpath_validity_classes(spark):
                                   "page_id bigint, contract_id bigint, url string, html string")
     got = {r.contract_id: (r.n_resolvable, r.n_filtered, r.n_problem, r.has_page) for r in
            xpath_validity_counts(w.node_files, w.current_files, page_nodes(pages)).collect()}
-    assert got == {10: (1, 2, 1, True), 20: (0, 2, 2, False)}
+    assert got == {10: (2, 1, 1, True), 20: (0, 2, 2, False)}
 
 
 def test_token_node_zip_agreement(spark):
@@ -148,3 +148,18 @@ def test_training_dataset(spark, case):
     got = [(r.contract_id, tuple(r.texts), tuple(r.xpaths), tuple(r.label_ids), r.n_nodes)
            for r in Q.training_dataset(spark, data_dir).collect()]
     assert bag(got) == bag(want)
+
+
+def test_nested_lists_tables_and_large_pages():
+    import time
+
+    from seqmark.sources.pages import walk_page
+
+    found = walk_page("<body><ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<table><tr><td>e</table><td>f</table>")
+    assert found == [("/html/body/ul/li[1]", "a"), ("/html/body/ul/li[1]/ul/li", "b"), ("/html/body/ul/li[2]", "c"),
+                     ("/html/body/table/tbody/tr/td[1]", "d"),
+                     ("/html/body/table/tbody/tr/td[1]/table/tbody/tr/td", "e"), ("/html/body/table/tbody/tr/td[2]", "f")]
+    assert len(walk_page("<div>" * 5000 + "deep")) == 1
+    start = time.time()
+    assert walk_page("<p>x" * 20_000)[-1] == ("/html/body/p[20000]", "x")
+    assert time.time() - start < 5

@@ -130,9 +130,8 @@ def test_label_boundary_windows(spark, case):
 def test_boundary_rule_examples():
     import numpy as np
 
-    labs = np.array([-100, 5, -100, -100, -100, 7, -100, 8, -100, -100]) != -100
-    assert boundary_windows_of(labs, 4) == [(0, 1), (1, 5), (5, 7), (7, 10)]
-    assert boundary_windows_of(np.zeros(10, dtype=bool), 4) == [(0, 4), (4, 8), (8, 10)]
+    assert boundary_windows_of(np.array([1, 5, 7]), 10, 4) == [(0, 1), (1, 5), (5, 7), (7, 10)]
+    assert boundary_windows_of(np.zeros(0, int), 10, 4) == [(0, 4), (4, 8), (8, 10)]
 
 
 def test_node_length_quantiles(spark, case):
@@ -156,28 +155,35 @@ def test_line_grouping_worked_case(spark):
     rows = spark.createDataFrame(
         [(1, 0, 0.0, 10.0), (1, 1, 20.0, 10.0), (1, 2, 6.0, 10.0), (1, 3, 12.0, 12.0),
          (2, 0, 5.0, 1.0)],
-        "contract_id bigint, row_idx int, top double, height double")
-    got = sorted((r.contract_id, r.row_idx, r.top_line) for r in line_tops(rows).collect())
+        "contract_id bigint, slot_idx int, top double, height double")
+    got = sorted((r.contract_id, r.slot_idx, r.top_line) for r in line_tops(rows).collect())
     assert got == [(1, 0, 0.0), (1, 1, 12.0), (1, 2, 0.0), (1, 3, 12.0), (2, 0, 5.0)]
 
 
-def test_fold_and_pointer_jumping_find_the_same_roots(spark):
+def test_line_tops_equal_the_rule_for_any_boxes():
     import random
 
-    from seqmark.operators.ordering import line_roots
+    import numpy as np
+
+    from seqmark.operators.ordering import line_tops_of
 
     rng = random.Random(7)
-    links = []
-    for cid in range(1, 6):
-        n = rng.randint(1, 60)
-        for j in range(n):
-            parent = rng.randrange(j) if j and rng.random() < 0.7 else None
-            links.append((cid, j, parent))
-    df = spark.createDataFrame(links, "contract_id bigint, j int, parent int")
-    folded = sorted(tuple(r) for r in line_roots(df, limit=10_000).collect())
-    jumped = sorted(tuple(r) for r in line_roots(df, limit=0).collect())
-    assert folded == jumped
-    roots = {}
-    for cid, j, parent in links:
-        roots[(cid, j)] = j if parent is None else roots[(cid, parent)]
-    assert folded == sorted((c, j, r) for (c, j), r in roots.items())
+    for n in (0, 1, 2, 9, 40):
+        for tall in (0.0, 500_000.0):
+            top = [rng.choice([rng.uniform(0, 50), float(rng.randrange(9))]) for _ in range(n)]
+            height = [rng.choice([0.0, 0.001, rng.uniform(0, 9)]) for _ in range(n)]
+            height[n // 2:n // 2 + 1] = [tall] if n else []
+
+            def overlaps(i, j):
+                low, high = max(top[i], top[j]), min(top[i] + height[i], top[j] + height[j])
+                span = max(top[i] + height[i], top[j] + height[j]) - min(top[i], top[j])
+                return high - low >= 0 and span > 0 and (high - low) / span > 0.15
+
+            root, sets = [], []
+            for j in range(n):
+                earlier = [i for i in range(j) if overlaps(i, j)]
+                root.append(root[earlier[-1]] if earlier else j)
+                sets.append({root[i] for i in earlier} or {j})
+            want = [min(top[i] for i in range(n) if max(s) in sets[i]) for s in sets]
+            got = line_tops_of(np.array(top), np.array(height))
+            assert [g if h > 0 else t for g, h, t in zip(got, height, top)] == want
