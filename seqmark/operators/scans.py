@@ -30,16 +30,3 @@ def running_sum(df: DataFrame, part: str, block: str, order: list[str], value: C
                             .alias("_off"))
     out = df.join(offsets, [part, block])
     return out.withColumn(name, F.col("_off") + F.col("_in")).drop("_v", "_in", "_off")
-
-
-def running_max(df: DataFrame, part: str, block: str, order: list[str], value: Column,
-                name: str) -> DataFrame:
-    """Adds ``name``: inclusive running max of ``value`` (nulls ignored)."""
-    w = _in_block(part, block, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_v", value).withColumn("_in", F.max("_v").over(w))
-    totals = df.groupBy(part, block).agg(F.max("_v").alias("_bm"))
-    before = Window.partitionBy(part).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(part, block, F.max("_bm").over(before).alias("_prev"))
-    out = df.join(offsets, [part, block])
-    return out.withColumn(name, F.greatest(F.col("_prev"), F.col("_in"))).drop("_v", "_in",
-                                                                               "_prev")

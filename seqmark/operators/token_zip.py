@@ -1,84 +1,49 @@
-"""Zip model word pieces with node texts re-tokenised by the same tokenizer.
-
-The model saw each contract as one sequence of word pieces cut into windows
-and framed by special pieces. To attach predictions to nodes, the node
-texts are tokenised again, each piece repeating its node's xpath, and the
-two sequences are zipped by position; the zip holds only when both agree
-piece by piece on the token and the xpath. This module reports that
-agreement per contract.
-
-Tokenizer: a WordPiece tokenizer (continuation pieces marked ``##``) is
-built with the ``tokenizers`` library, either from a tokenizer file the
-caller gives or from the vocabulary of pieces the model emitted. The
-vocabulary is derived with Spark (a distinct over all pieces), its size is
-checked before it is broadcast, and each Python worker builds the
-tokenizer once per batch of rows (Arrow-batched pandas UDF).
-
-Positions: model pieces are numbered over the whole contract with the
-two-level scan of ``seqmark.operators.scans`` (a contract may hold a large
-share of all pieces); node pieces are numbered per node, then offset by
-the piece count of earlier nodes of the same contract, which come from one
-export file. The zip itself is an equi-join on (contract_id, position).
+"""Compare the model's word pieces with the node texts cut by the same rules.
+
+The scoring model's tokenizer cuts a text into words at white space; a word
+of some length is one piece, a longer one gives its first characters and the
+rest behind a continuation mark. The lengths and the mark are settings, so the
+cut is a built-in expression over the whole node table.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from seqmark.functions.columns import is_special_token
 from seqmark.operators.scans import running_sum
 
-# The pieces a WordPiece vocabulary holds are bounded by the model's
-# vocabulary size (tens of thousands); a larger set means the input is not
-# word pieces, and the job stops instead of broadcasting it.
-MAX_VOCABULARY = 1_000_000
-
-UNKNOWN_PIECE = "[UNK]"
-CONTINUATION_PREFIX = "##"
-
-
-def piece_vocabulary(token_logits: DataFrame, limit: int = MAX_VOCABULARY) -> list[str]:
-    """Distinct non-special pieces the model emitted, size-checked."""
-    pieces = (token_logits.where(~is_special_token(F.col("token")))
-              .select("token").distinct().limit(limit + 1))
-    vocab = [r["token"] for r in pieces.collect()]
-    if len(vocab) > limit:
-        raise ValueError(f"more than {limit} distinct word pieces: not a tokenizer vocabulary")
-    return vocab
+WHITE_SPACE = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]+"
 
 
-def _build_tokenizer(vocab: list[str] | None, tokenizer_file: str | None):
-    from tokenizers import Tokenizer
-    from tokenizers.models import WordPiece
-    from tokenizers.pre_tokenizers import WhitespaceSplit
+@dataclass(frozen=True)
+class PieceRules:
+    """Settings of the tokenizer."""
 
-    if tokenizer_file:
-        return Tokenizer.from_file(tokenizer_file)
-    table = {UNKNOWN_PIECE: 0}
-    for piece in vocab:
-        table.setdefault(piece, len(table))
-    tok = Tokenizer(WordPiece(table, unk_token=UNKNOWN_PIECE,
-                              continuing_subword_prefix=CONTINUATION_PREFIX,
-                              max_input_chars_per_word=1_000_000))
-    tok.pre_tokenizer = WhitespaceSplit()
-    return tok
+    whole_word_max_chars: int
+    first_piece_chars: int
+    continuation_prefix: str
+    skip_xpath_containing: str
 
 
-def tokenize_column(spark, vocab: list[str] | None, tokenizer_file: str | None = None):
-    """A pandas UDF mapping a text column to its array of word pieces."""
-    shared = spark.sparkContext.broadcast(vocab) if vocab is not None else None
+def piece_rules(settings: DataFrame) -> PieceRules:
+    """The rules from a table with one row per setting."""
+    value = {r["setting"]: r["value"] for r in settings.select("setting", "value").collect()}
+    return PieceRules(int(value["whole_word_max_chars"]), int(value["first_piece_chars"]),
+                      value["continuation_prefix"], value["skip_xpath_containing"])
 
-    @F.pandas_udf(ArrayType(StringType()))
-    def pieces_of(texts: pd.Series) -> pd.Series:
-        tok = _build_tokenizer(shared.value if shared is not None else None, tokenizer_file)
-        filled = texts.fillna("").tolist()
-        encoded = tok.encode_batch(filled, add_special_tokens=False)
-        return pd.Series([e.tokens for e in encoded])
 
-    return pieces_of
+def pieces_of(text: Column, rules: PieceRules) -> Column:
+    """Word pieces of a text; none for a blank or null one."""
+    words = F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")
+    return F.flatten(F.transform(words, lambda w: F.when(
+        F.length(w) <= rules.whole_word_max_chars, F.array(w)).otherwise(F.array(
+            F.substring(w, 1, rules.first_piece_chars),
+            F.concat(F.lit(rules.continuation_prefix),
+                     F.substr(w, F.lit(rules.first_piece_chars + 1)))))))
 
 
 def model_sequence(token_logits: DataFrame) -> DataFrame:
@@ -95,10 +60,11 @@ def model_sequence(token_logits: DataFrame) -> DataFrame:
                            "token", "xpath")
 
 
-def node_sequence(nodes: DataFrame, pieces_of) -> DataFrame:
+def node_sequence(nodes: DataFrame, rules: PieceRules) -> DataFrame:
     """(contract_id, pos, token, xpath) of the node texts' pieces, in node order."""
-    tokenized = nodes.select("contract_id", "node_order", "xpath",
-                             pieces_of(F.col("text")).alias("pieces"))
+    read = nodes.where(~F.col("xpath").contains(rules.skip_xpath_containing))
+    tokenized = read.select("contract_id", "node_order", "xpath",
+                             pieces_of(F.col("text"), rules).alias("pieces"))
     before = Window.partitionBy("contract_id").orderBy("node_order").rowsBetween(
         Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum(F.size("pieces")).over(before), F.lit(0))

@@ -71,9 +71,9 @@ def tagging_outputs(w: Workload) -> dict[str, DataFrame]:
     given = (w.node_exports.select("contract_id").unionByName(w.highlight_exports.select("contract_id"))
              .distinct())
     no_nodes = (given.join(w.contract_nodes.select("contract_id"), "contract_id", "left_anti")
-                .join(export_reasons, "contract_id", "left_anti").withColumn("reason", F.lit("no_nodes")))
-    quarantine = (export_reasons.unionByName(rule_reasons).unionByName(w.without_highlights)
-                  .unionByName(no_nodes).groupBy("contract_id")
+                .withColumn("reason", F.lit("no_nodes")))
+    silent = w.without_highlights.unionByName(no_nodes).join(export_reasons, "contract_id", "left_anti")
+    quarantine = (export_reasons.unionByName(rule_reasons).unionByName(silent).groupBy("contract_id")
                   .agg(F.array_sort(F.collect_set("reason")).alias("reasons")))
     tagged = w.tagged.join(quarantine.select("contract_id"), "contract_id", "left_anti")
     return {"tagged": tagged, "audit": w.audit_rows, "quarantine": quarantine}

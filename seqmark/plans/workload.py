@@ -26,6 +26,10 @@ from seqmark.session import ship_package
 from seqmark.sources import exports, pages, tables
 
 
+def _without_payload(table: DataFrame) -> DataFrame:
+    return table.withColumn("payload", F.lit(None).cast("string"))
+
+
 class Workload:
     """Derived tables of one input folder.
 
@@ -98,14 +102,25 @@ class Workload:
     def current_exports(self) -> DataFrame:
         return exports.current_exports(self.node_exports, self.highlight_exports)
 
+    # Payloads are by far the largest column, so each of these reads only those it returns.
+    @cached_property
+    def current_node_files(self) -> DataFrame:
+        return exports.current_files(self.node_exports, self.highlight_exports.where(F.lit(False)))
+
+    @cached_property
+    def current_highlight_files(self) -> DataFrame:
+        return exports.current_files(_without_payload(self.node_exports), self.highlight_exports)
+
     @cached_property
-    def current_files(self) -> DataFrame:
-        return exports.current_files(self.node_exports, self.highlight_exports)
+    def current_times(self) -> DataFrame:
+        """Ids and export times of the current files, without payloads."""
+        return exports.current_files(_without_payload(self.node_exports),
+                                     _without_payload(self.highlight_exports))
 
     # -- nodes --------------------------------------------------------------
     @cached_property
     def node_files(self) -> DataFrame:
-        return self._stage(nodes.decode_node_files(self.current_files))
+        return self._stage(nodes.decode_node_files(self.current_node_files))
 
     @cached_property
     def contract_nodes(self) -> DataFrame:
@@ -118,7 +133,7 @@ class Workload:
     # -- annotation slots and rows -----------------------------------------
     @cached_property
     def highlight_files(self) -> DataFrame:
-        return self._stage(highlights.decode_highlight_files(self.current_files))
+        return self._stage(highlights.decode_highlight_files(self.current_highlight_files))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -141,8 +156,8 @@ class Workload:
         """(contract_id, reasons) for every contract failing an export rule."""
         seen = (self.node_exports.select("contract_id")
                 .unionByName(self.highlight_exports.select("contract_id")).distinct())
-        has_nodes = self.current_files.select(
-            "contract_id", F.col("nodes_payload").isNotNull().alias("has_nodes"))
+        has_nodes = self.current_times.select(
+            "contract_id", F.col("nodes_export_id").isNotNull().alias("has_nodes"))
         missing = (seen.join(has_nodes, "contract_id", "left")
                    .where(~F.coalesce(F.col("has_nodes"), F.lit(False)))
                    .select("contract_id", F.lit("nodes_missing").alias("reason")))

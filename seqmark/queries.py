@@ -185,7 +185,7 @@ def apply_box_deletions(spark: SparkSession, data_dir: str, out_root: str | None
     """Main slots with logged deletions applied; entries that were not applied
     are written with their reason to ``ignored`` in ``out_root``."""
     w = _w(spark, data_dir)
-    slots, ignored = highlights.apply_deletions(w.segments, w.current_files, w.box_deletions)
+    slots, ignored = highlights.apply_deletions(w.segments, w.current_times, w.box_deletions)
     sinks.write_table(ignored, f"{_out(spark, out_root, 'apply_box_deletions')}/ignored")
     return slots
 
@@ -193,14 +193,14 @@ def apply_box_deletions(spark: SparkSession, data_dir: str, out_root: str | None
 def ignored_box_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletion entries that were not applied, with the reason."""
     w = _w(spark, data_dir)
-    _, ignored = highlights.apply_deletions(w.segments, w.current_files, w.box_deletions)
+    _, ignored = highlights.apply_deletions(w.segments, w.current_times, w.box_deletions)
     return ignored
 
 
 def late_edits_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits files older than their main file, and deletions logged before the export."""
     w = _w(spark, data_dir)
-    cur = w.current_files
+    cur = w.current_times
     edits = cur.where(F.col("ed_exported_at") < F.col("hl_exported_at")).select(
         "contract_id", F.lit("edits_before_main").alias("kind"), F.lit(1).cast("bigint").alias("n"))
     early = (w.box_deletions.join(cur.select("contract_id", "hl_exported_at"), "contract_id")
@@ -525,7 +525,7 @@ def xpath_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported node xpaths classified against the saved page, counted per contract."""
     from seqmark.plans.reports import xpath_validity_counts
     w = _w(spark, data_dir)
-    return xpath_validity_counts(w.node_files, w.current_files, w.page_nodes)
+    return xpath_validity_counts(w.node_files, w.current_node_files, w.page_nodes)
 
 
 
@@ -578,25 +578,38 @@ def tag_contracts_resume(spark: SparkSession, data_dir: str, out_root: str | Non
     return read_tagged(spark, root)
 
 
-def token_node_zip(spark: SparkSession, data_dir: str,
-                   tokenizer_file: str | None = None) -> DataFrame:
-    """Per contract: does the model's piece sequence equal the node texts
-    re-tokenised (ASCII only, as the dataset builder feeds them), token by
-    token and xpath by xpath?
+def register_tagged_contracts(spark: SparkSession, data_dir: str,
+                              out_root: str | None = None) -> DataFrame:
+    """Tag all open contracts and record those that passed every rule.
 
-    ``tokenizer_file`` is the model's tokenizer file; without it a WordPiece
-    tokenizer over the pieces the model emitted is used.
+    Writes the tagging job's tables and the merged ``registry`` to
+    ``out_root``; returns each registered contract's split and whether this
+    run added it. A run with that registry as input tags nothing again.
     """
-    from seqmark.functions.columns import ascii_only
+    from seqmark.plans.registry_table import merge_registry_entries, read_registry
+    from seqmark.plans.tagging_job import read_tagged, run_tag_job
+
+    w = _w(spark, data_dir)
+    root = _out(spark, out_root, "register_tagged_contracts")
+    run_tag_job(spark, w.node_exports, w.highlight_exports, w.tagged_contracts, root)
+    new = read_tagged(spark, root).select("contract_id").distinct()
+    entries = w.tagged_contracts.select("contract_id", "split", "tagged_at").unionByName(
+        new.select("contract_id", F.lit("train").alias("split"), F.current_timestamp().alias("tagged_at")))
+    merge_registry_entries(spark, f"{root}/registry", entries)
+    return (read_registry(spark, f"{root}/registry")
+            .join(new.withColumn("is_new", F.lit(True)), "contract_id", "left")
+            .select("contract_id", "split", F.coalesce("is_new", F.lit(False)).alias("is_new")))
+
+
+def token_node_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract: do the model's pieces equal those that its tokenizer's
+    rules give for the node texts, token by token and xpath by xpath?"""
     from seqmark.operators import token_zip
 
     w = _w(spark, data_dir)
-    vocab = None if tokenizer_file else token_zip.piece_vocabulary(w.token_logits)
-    pieces_of = token_zip.tokenize_column(spark, vocab, tokenizer_file)
-    nodes_in = w.split_nodes.select("contract_id", "node_order", "xpath",
-                                    ascii_only(F.col("text")).alias("text"))
+    rules = token_zip.piece_rules(w.table("tokenizer_settings"))
     return token_zip.zip_report(token_zip.model_sequence(w.token_logits),
-                                token_zip.node_sequence(nodes_in, pieces_of))
+                                token_zip.node_sequence(w.contract_nodes, rules))
 
 
 def tagged_contract_files(spark: SparkSession, data_dir: str, out_root: str | None = None,

@@ -17,6 +17,7 @@ TABLE_COLUMNS = {
     "token_logits": ("token_row_id", "contract_id", "window_idx", "token_pos", "token",
                      "xpath", "gold_label_id", "logits"),
     "tag_labels": ("label_id", "tag", "label_code"),
+    "tokenizer_settings": ("setting", "value"),
 }
 
 

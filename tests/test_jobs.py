@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from builders import (at, empty_registry, exports_frame, highlight_file, node_file)
 from seqmark.plans.manual_edits import highlight_draft, node_draft, rerun_with_drafts
+from seqmark import queries as Q
+from seqmark.plans.registry_table import read_registry
 from seqmark.plans.tagging_job import read_tagged, run_tag_job, run_tag_job_in_batches
 from seqmark.plans.workload import Workload
 
@@ -35,6 +37,9 @@ def inputs(spark):
     bad = highlight_file(99, 7, 2, [([f"{P}[1]"], ["1. Title"], "S", [0.1, 0.1, 0.5, 0.02])])
     nodes.append(node_file(98, 7, 1, [(f"{P}[1]", "1. Title")]))
     hls.append(bad)
+    # contract 9: an annotation file whose only box is empty -> no rows, quarantined
+    nodes.append(node_file(96, 9, 1, [(f"{P}[1]", "x")]))
+    hls.append(highlight_file(95, 9, 2, [([], [], "n", [0.1, 0.1, 0.5, 0.02])]))
     # contract 8: no annotation at all -> not ready, not tagged
     nodes.append(node_file(97, 8, 1, [(f"{P}[1]", "x")]))
     registry = spark.createDataFrame([(6, " Train", at(3))],
@@ -55,7 +60,7 @@ def test_tag_job_tags_untagged_contracts_only(spark, inputs):
     run_tag_job(spark, *inputs, out)
     assert tags(read_tagged(spark, out)) == sorted(EXPECTED)
     q = {r.contract_id: r.reasons for r in spark.read.parquet(f"{out}/quarantine").collect()}
-    assert q == {7: ["bad_label"]}
+    assert q == {7: ["bad_label"], 9: ["no_highlight_rows"]}
 
 
 def test_resumed_job_equals_one_run(spark, inputs):
@@ -95,3 +100,28 @@ def test_manual_drafts_replace_computed_rows(spark, inputs):
     assert got[(4, 1)] == ("b_n", "computed")
     v = {r.contract_id: (r.n_b_bad, r.n_i_bad, r.n_e_bad) for r in out["violations"].collect()}
     assert v[1] == (0, 0, 0) and v[3] == (0, 0, 0)
+
+
+def test_registered_contracts_are_not_tagged_again(spark, inputs, tmp_path):
+    names = ("node_exports", "highlight_exports", "tagged_contracts")
+    for name, frame in zip(names, inputs):
+        frame.write.parquet(f"{tmp_path}/one/{name}.parquet")
+        if name != "tagged_contracts":
+            frame.write.parquet(f"{tmp_path}/two/{name}.parquet")
+    first = Q.register_tagged_contracts(spark, f"{tmp_path}/one", f"{tmp_path}/out")
+    got = sorted(tuple(r) for r in first.collect())
+    assert got == [(c, "train", True) for c in range(1, 6)] + [(6, "train", False)]
+    (read_registry(spark, f"{tmp_path}/out/registry").select("contract_id", "split", "tagged_at")
+     .write.parquet(f"{tmp_path}/two/tagged_contracts.parquet"))
+    again = Q.register_tagged_contracts(spark, f"{tmp_path}/two", f"{tmp_path}/out2")
+    assert sorted(tuple(r) for r in again.collect()) == [(c, s, False) for c, s, _ in got]
+    assert read_tagged(spark, f"{tmp_path}/out2").count() == 0
+
+
+def test_audit_table_keeps_earlier_runs(spark, tmp_path):
+    from seqmark.sources import sinks
+
+    rows = spark.createDataFrame([(1, "empty_text")], "contract_id bigint, rule string")
+    for run in ("one", "two"):
+        sinks.write_run(rows, f"{tmp_path}/audit", run)
+    assert [sinks.read_run(spark, f"{tmp_path}/audit", run, rows.schema).count() for run in ("one", "two")] == [1, 1]

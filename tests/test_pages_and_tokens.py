@@ -53,28 +53,27 @@ def test_xpath_validity_classes(spark):
     pages = spark.createDataFrame([(1, 10, "u1", PAGE)],
                                   "page_id bigint, contract_id bigint, url string, html string")
     got = {r.contract_id: (r.n_resolvable, r.n_filtered, r.n_problem, r.has_page) for r in
-           xpath_validity_counts(w.node_files, w.current_files, page_nodes(pages)).collect()}
+           xpath_validity_counts(w.node_files, w.current_node_files, page_nodes(pages)).collect()}
     assert got == {10: (2, 1, 1, True), 20: (0, 2, 2, False)}
 
 
 def test_token_node_zip_agreement(spark):
     schema = ("contract_id bigint, window_idx int, token_pos int, token string, xpath string")
     # contract 1: pieces equal the node texts; contract 2: one piece differs, one is missing
-    pieces = [(1, 0, 0, "<s>", None), (1, 0, 1, "Alpha", "/a"), (1, 0, 2, "be", "/a"),
-              (1, 0, 3, "##ta", "/a"), (1, 0, 4, "</s>", None),
-              (1, 1, 0, "<s>", None), (1, 1, 1, "gamma", "/b"), (1, 1, 2, "</s>", None),
-              (2, 0, 0, "<s>", None), (2, 0, 1, "Alpha", "/a"), (2, 0, 2, "gamma", "/a"),
+    pieces = [(1, 0, 0, "<s>", None), (1, 0, 1, "Al", "/a"), (1, 0, 2, "##pha", "/a"),
+              (1, 0, 3, "be", "/a"), (1, 0, 4, "</s>", None),
+              (1, 1, 0, "<s>", None), (1, 1, 1, "abc", "/b"), (1, 1, 2, "</s>", None),
+              (2, 0, 0, "<s>", None), (2, 0, 1, "Al", "/a"), (2, 0, 2, "abc", "/a"),
               (2, 0, 3, "</s>", None)]
     logits = spark.createDataFrame(pieces, schema)
     nodes = spark.createDataFrame(
-        [(1, 0, "/a", "Alpha beta"), (1, 1, "/b", "gamma"),
-         (2, 0, "/a", "Alpha beta"), (2, 1, "/b", "gamma")],
+        [(1, 0, "/a", "Alpha  be"), (1, 1, "/b", "abc\u00a0"),
+         (1, 2, "/script", "skipped"), (1, 3, "/c", " "),
+         (2, 0, "/a", "Alpha  be"), (2, 1, "/b", "abc")],
         "contract_id bigint, node_order int, xpath string, text string")
-    vocab = token_zip.piece_vocabulary(logits)
-    assert sorted(vocab) == ["##ta", "Alpha", "be", "gamma"]
-    pieces_of = token_zip.tokenize_column(spark, vocab)
+    rules = token_zip.PieceRules(3, 2, "##", "script")
     report = {r.contract_id: r for r in token_zip.zip_report(
-        token_zip.model_sequence(logits), token_zip.node_sequence(nodes, pieces_of)).collect()}
+        token_zip.model_sequence(logits), token_zip.node_sequence(nodes, rules)).collect()}
     one, two = report[1], report[2]
     assert (one.n_model_pieces, one.n_node_pieces, one.tokens_agree, one.xpaths_agree) == \
         (4, 4, True, True)

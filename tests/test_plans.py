@@ -44,3 +44,16 @@ def test_built_in_jobs_run_no_python(spark, small, name):
 def test_piece_table_scans(spark, small, name):
     plan = plan_of(getattr(Q, name)(spark, small))
     assert plan.count("token_logits.parquet") <= PIECE_SCANS[name]
+
+
+@pytest.mark.parametrize("name, table", [("late_edits_report", "node_exports"), ("late_edits_report", "highlight_exports")])
+def test_times_are_read_without_payloads(spark, small, name, table):
+    plan = getattr(Q, name)(spark, small)._jdf.queryExecution().simpleString()
+    scans = [line for line in plan.splitlines() if f"{table}.parquet" in line]
+    assert scans and not [line for line in scans if "payload" in line.split("ReadSchema")[1]]
+
+
+def test_nodes_are_read_without_annotation_files(spark, small):
+    from seqmark.plans.workload import Workload
+
+    assert "highlight_exports" not in plan_of(Workload(spark, small, checkpoint=False).contract_nodes)
