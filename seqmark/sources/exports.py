@@ -30,11 +30,6 @@ def file_name(path: Column) -> Column:
     return F.element_at(path_parts(path), -1)
 
 
-def parent_dir(path: Column) -> Column:
-    """Directory directly holding the file; null when the path has none."""
-    return F.try_element_at(path_parts(path), F.lit(-2))
-
-
 def has_edits_dir(path: Column) -> Column:
     """True when any directory of the path is named ``edits``."""
     parts = path_parts(path)
@@ -108,24 +103,26 @@ def contract_inventory(node_exports: DataFrame, highlight_exports: DataFrame) ->
 
     The id comes from the file name only, so directories in the path never
     matter; file names that fit neither pattern are ignored. ``n_files``
-    counts distinct export ids over both tables.
+    counts distinct files: export ids are numbered per table, so a file is
+    identified by its table and its ``export_id``.
     """
     cols = ["export_id", "file_path"]
-    files = node_exports.select(*cols).unionByName(highlight_exports.select(*cols))
+    files = (node_exports.select(*cols, F.lit("nodes").alias("source"))
+             .unionByName(highlight_exports.select(*cols, F.lit("highlights").alias("source"))))
     path = F.col("file_path")
     node_id = id_from_file_name(path, NODES_FILE_RE)
     hl_id = id_from_file_name(path, HIGHLIGHTS_FILE_RE)
-    is_edits = parent_dir(path) == EDITS_DIR
+    is_edits = has_edits_dir(path)
     files = files.select(
         F.coalesce(node_id, hl_id).alias("contract_id"),
         node_id.isNotNull().alias("is_nodes"),
         (hl_id.isNotNull() & ~F.coalesce(is_edits, F.lit(False))).alias("is_highlights"),
         (hl_id.isNotNull() & F.coalesce(is_edits, F.lit(False))).alias("is_edits"),
-        "export_id",
+        F.struct("source", "export_id").alias("file_key"),
     ).where(F.col("contract_id").isNotNull())
     return files.groupBy("contract_id").agg(
         F.bool_or("is_nodes").alias("has_nodes"),
         F.bool_or("is_highlights").alias("has_highlights"),
         F.bool_or("is_edits").alias("has_edits"),
-        F.countDistinct("export_id").alias("n_files"),
+        F.countDistinct("file_key").alias("n_files"),
     )
