@@ -10,6 +10,10 @@ SECTION_NUMBER_CODES = ("sn", "ssn", "sssn", "ssssn", "tn")
 # (current tool, then the older tool).
 TOMBSTONES = ("DEL", "DELETED")
 
+# Headings by level, from the contract's title down, and the codes of their numbers.
+HEADING_CODES = ("t", "st", "sst", "ssst", "sssst")
+HEADING_NUMBER_CODES = ("tn", "sn", "ssn", "sssn", "ssssn")
+
 # Word pieces that open and close each model window.
 SPECIAL_TOKENS = ("<s>", "</s>")
 

@@ -50,6 +50,21 @@ def newline_to_space(text: Column) -> Column:
     return F.translate(text, "\n", " ")
 
 
+def without_white_space(text: Column) -> Column:
+    """The text without any Unicode white space."""
+    return F.regexp_replace(text, "\\p{IsWhite_Space}+", "")
+
+
+def is_inside_tag(tag: Column) -> Column:
+    """Whether a BIES tag belongs to a segment."""
+    return tag != "o"
+
+
+def tag_code(tag: Column) -> Column:
+    """The label code of a BIES tag: what follows its first underscore."""
+    return F.get(F.split(tag, "_", 2), F.lit(1))
+
+
 def ascii_only(text: Column) -> Column:
     return F.regexp_replace(text, "[^\\x00-\\x7F]", "")
 

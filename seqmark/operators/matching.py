@@ -110,7 +110,48 @@ def top_highlight_xpaths(highlights: DataFrame, k: int = 3) -> DataFrame:
 
 def first_record_per_segment(highlights: DataFrame) -> DataFrame:
     """The row with the smallest member_idx of each slot."""
-    first = F.min(F.struct("member_idx", "xpath", "label", "top", "left", "width", "height"))
+    first = F.min(F.struct("member_idx", "xpath", "label", "top", "left", "width", "height", "text"))
     out = highlights.groupBy("contract_id", "slot_idx").agg(first.alias("r"))
     return out.select("contract_id", "slot_idx", *[F.col(f"r.{c}").alias(c) for c in (
-        "member_idx", "xpath", "label", "top", "left", "width", "height")])
+        "member_idx", "xpath", "label", "top", "left", "width", "height", "text")])
+
+
+def compare_matches(nodes: DataFrame, ordered: DataFrame, kept: DataFrame,
+                    matches: dict[str, DataFrame]) -> DataFrame:
+    """Per contract and way of attaching highlights: nodes matched, highlights
+    lost, and whether highlight order never decreases along the nodes.
+
+    ``matches`` maps a way's name to its rows, one per node with a nullable
+    hl_order; ``greedy_alignment`` attaches the ``kept`` highlights, the others
+    the ``ordered`` ones. ``outside_flag_join`` is added here: it pairs a node
+    with every highlight of its xpath, so the lowest and the highest of them
+    say all that is asked, and no pair is built.
+    """
+    def spans(name: str, rows: DataFrame, low: str, high: str) -> DataFrame:
+        return rows.select("contract_id", F.lit(name).alias("method"), "node_order",
+                           F.col(low).alias("low"), F.col(high).alias("high"))
+
+    per_xpath = ordered.groupBy("contract_id", "xpath").agg(
+        F.min("hl_order").alias("low"), F.max("hl_order").alias("high"))
+    rows = spans("outside_flag_join", nodes.join(per_xpath, ["contract_id", "xpath"], "left"), "low", "high")
+    for name, found in matches.items():
+        rows = rows.unionByName(spans(name, found, "hl_order", "hl_order"))
+    on_nodes = (ordered.join(nodes, ["contract_id", "xpath"], "left_semi").groupBy("contract_id")
+                .agg(F.count(F.lit(1)).alias("n_on_nodes")))
+    totals = (ordered.groupBy("contract_id").agg(F.count(F.lit(1)).alias("n_ordered"))
+              .join(kept.groupBy("contract_id").agg(F.count(F.lit(1)).alias("n_kept")), "contract_id", "left")
+              .join(on_nodes, "contract_id", "left"))
+
+    before = Window.partitionBy("contract_id", "method").orderBy("node_order").rowsBetween(
+        Window.unboundedPreceding, -1)
+    last = F.last("high", ignorenulls=True).over(before)
+    out = (rows.withColumn("in_order", F.coalesce(F.col("low") >= last, F.lit(True)))
+           .groupBy("contract_id", "method")
+           .agg(F.count("low").alias("n_matched"), F.countDistinct("low").alias("n_used"),
+                F.bool_and("in_order").alias("order_ok"))
+           .join(totals, "contract_id"))
+    lost = (F.when(F.col("method") == "outside_flag_join",
+                   F.col("n_ordered") - F.coalesce("n_on_nodes", F.lit(0)))
+            .when(F.col("method") == "greedy_alignment", F.col("n_kept") - F.col("n_used"))
+            .otherwise(F.col("n_ordered") - F.col("n_used")))
+    return out.select("contract_id", "method", "n_matched", lost.alias("n_lost"), "order_ok")

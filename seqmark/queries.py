@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from seqmark.constants import BOX_OVERLAP_THRESHOLD
 from seqmark.functions.columns import newline_to_space
-from seqmark.operators import alignment, highlights, matching, nodes, registry, tokens
+from seqmark.operators import (alignment, highlights, matching, nodes, registry, sections, segments,
+                               tokens)
 from seqmark.plans.workload import Workload
 from seqmark.session import checkpoint_dir, job_folder
 from seqmark.sources import sinks
@@ -212,7 +213,7 @@ def late_edits_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_record_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first highlighted row of each slot."""
-    return matching.first_record_per_segment(_w(spark, data_dir).highlight_rows)
+    return matching.first_record_per_segment(_w(spark, data_dir).highlight_rows).drop("text")
 
 
 # -- reading order and clean-up ----------------------------------------------------
@@ -356,6 +357,27 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_records(w.split_nodes, mapped)
 
 
+def model_datasets(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The tagger's records of every split, from the contracts that pass all
+    run-time rules. Writes one dataset per split, ``datasets/dataset=<split>``,
+    to ``out_root`` and returns the written records."""
+    from seqmark.plans.datasets import split_records
+    w = _w(spark, data_dir)
+    mapped, _ = w.labelled_tags
+    sound = w.quality_report.where("hl_increasing and no_lost_highlight and tag_count_ok and tags_ok")
+    records = split_records(w.split_nodes, mapped.join(sound, "contract_id", "left_semi"), w.alignment,
+                            w.kept_highlights, w.registry)
+    path = f"{_out(spark, out_root, 'model_datasets')}/datasets"
+    records.withColumn("dataset", F.col("split")).write.partitionBy("dataset").parquet(path)
+    return spark.read.schema(records.schema).parquet(path).select(*records.columns)
+
+
+def contract_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The section tree of each annotated contract, with full texts."""
+    w = _w(spark, data_dir)
+    return sections.contract_sections(w.contract_nodes, w.kept_highlights)
+
+
 # -- older joins -----------------------------------------------------------------
 
 def outside_flag_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,6 +403,17 @@ def one_use_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.one_use_match(w.contract_nodes, w.ordered_rows)
 
 
+def merge_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ways of attaching highlights to nodes do on each contract."""
+    w = _w(spark, data_dir)
+    return matching.compare_matches(w.contract_nodes, w.ordered_rows, w.kept_highlights, {
+        "first_match_join": w.first_match,
+        "containment_match_join": matching.containment_match_join(w.contract_nodes, w.ordered_rows),
+        "one_use_match": matching.one_use_match(w.contract_nodes, w.ordered_rows),
+        "greedy_alignment": w.alignment,
+    })
+
+
 def unhighlighted_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes whose xpath carries no highlight."""
     w = _w(spark, data_dir)
@@ -477,6 +510,19 @@ def model_eval_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.eval_by_tag(w.prediction_records, w.tag_labels)
 
 
+def segment_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per label code, over whole segments."""
+    w = _w(spark, data_dir)
+    return segments.segment_scores(w.prediction_records, w.tag_labels)
+
+
+def segment_prediction_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box, gold tag and predicted tag of each annotation slot the model scored."""
+    w = _w(spark, data_dir)
+    return segments.segment_prediction_records(matching.first_record_per_segment(w.highlight_rows),
+                                               w.prediction_records, w.token_logits)
+
+
 def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold and predicted counts per tag."""
     w = _w(spark, data_dir)
