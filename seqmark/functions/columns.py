@@ -50,6 +50,12 @@ def newline_to_space(text: Column) -> Column:
     return F.translate(text, "\n", " ")
 
 
+def corrected(row: Column, corrections: Column, place: Column) -> Column:
+    """The values that the ``corrections`` map holds for ``place``, else ``row``."""
+    found = F.try_element_at(corrections, place)
+    return F.when(found.isNotNull(), found).otherwise(row)
+
+
 def without_white_space(text: Column) -> Column:
     """The text without any Unicode white space."""
     return F.regexp_replace(text, "\\p{IsWhite_Space}+", "")

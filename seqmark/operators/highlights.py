@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqmark.functions.columns import (coordinate_value, decode_string_array,
+from seqmark.functions.columns import (coordinate_value, corrected, decode_string_array,
                                        is_hidden_or_blank_xpath, is_px_value, is_tombstone,
                                        is_valid_label)
 
@@ -159,16 +159,24 @@ def slot_details(decoded: DataFrame) -> DataFrame:
 
 
 def _member_rows(decoded: DataFrame) -> Column:
-    """Flattened array of kept member rows, in (slot_idx, member_idx) order."""
+    """Flattened array of kept member rows, in (slot_idx, member_idx) order.
+    Where ``decoded`` has a ``corrections`` map, by (slot_idx, member_idx), its
+    values replace those of the main file's rows before the filter."""
 
     def slot_members(s, slot_idx):
         members = F.arrays_zip(s["xpaths"].alias("xpath"), s["texts"].alias("text"))
+        members = F.transform(members, lambda m: F.struct(
+            m["xpath"].alias("xpath"), m["text"].alias("text"), s["label"].alias("label")))
+        if "corrections" in decoded.columns:
+            members = F.when(s["source"] == "main", F.transform(members, lambda m, k: corrected(
+                m, F.col("corrections"), F.struct(slot_idx.alias("slot_idx"), k.alias("member_idx"))))
+            ).otherwise(members)
         rows = F.transform(members, lambda m, k: F.struct(
             slot_idx.cast("int").alias("slot_idx"),
             k.cast("int").alias("member_idx"),
             m["xpath"].alias("xpath"),
             m["text"].alias("text"),
-            s["label"].alias("label"),
+            m["label"].alias("label"),
             F.get(s["coords"], 0).alias("top"),
             F.get(s["coords"], 1).alias("left"),
             F.get(s["coords"], 2).alias("width"),

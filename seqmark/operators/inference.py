@@ -19,7 +19,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqmark.functions.dimensions import bounded_broadcast
 from seqmark.operators.tokens import argmax_ignoring_nan
 
 Scorer = Callable[[Sequence[Sequence[str]], Sequence[Sequence[int]]], Sequence[np.ndarray]]
@@ -57,8 +56,7 @@ def score_windows(windows: DataFrame, scorer_factory: Callable[[], Scorer]) -> D
 
 def predicted_tags(scored: DataFrame, tag_labels: DataFrame) -> DataFrame:
     """Scored pieces with ``pred_label_id`` and ``pred_tag``."""
-    labels = bounded_broadcast(tag_labels.select(F.col("label_id").alias("pred_label_id"),
-                                                 F.col("tag").alias("pred_tag")))
+    labels = tag_labels.select(F.col("label_id").alias("pred_label_id"), F.col("tag").alias("pred_tag"))
     with_id = scored.withColumn("pred_label_id", argmax_ignoring_nan(F.col("logits")))
     return with_id.join(labels, "pred_label_id", "left").select(
         "contract_id", "window", "piece_pos", "token", "logits", "pred_label_id", "pred_tag")

@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqmark.functions.columns import (ascii_only, char_length, decode_string_array,
+from seqmark.functions.columns import (ascii_only, char_length, corrected, decode_string_array,
                                        is_hidden_or_blank_xpath, newline_to_space)
 
 NODES_PAYLOAD_SCHEMA = "struct<xpaths:string, segmentedTexts:string>"
 
 
-def decode_node_files(current: DataFrame) -> DataFrame:
+def decode_node_files(current: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     """Per contract with a current nodes file: ``decoded`` (true when the
     payload holds equal-length string arrays without nulls), ``n_pairs``,
-    and ``kept``, the array of kept (xpath, text) pairs in order."""
+    and ``kept``, the array of kept (xpath, text) pairs in order.
+    ``corrections`` replaces pairs before the filter: per contract a map from
+    a pair's position to its new values, null when it was removed."""
     files = current.where(F.col("nodes_payload").isNotNull()).select(
         "contract_id",
         F.col("nodes_export_id").alias("export_id"),
@@ -36,7 +38,10 @@ def decode_node_files(current: DataFrame) -> DataFrame:
     decoded = (xs.isNotNull() & ts.isNotNull() & (F.size(xs) == F.size(ts))
                & ~F.exists(xs, lambda x: x.isNull()) & ~F.exists(ts, lambda t: t.isNull()))
     pairs = F.arrays_zip(xs.alias("xpath"), ts.alias("text"))
-    kept = F.filter(pairs, lambda p: ~is_hidden_or_blank_xpath(p["xpath"]))
+    if corrections is not None:
+        files = files.join(corrections, "contract_id", "left")
+        pairs = F.transform(pairs, lambda p, i: corrected(p, F.col("corrections"), i))
+    kept = F.filter(pairs, lambda p: p["text"].isNotNull() & ~is_hidden_or_blank_xpath(p["xpath"]))
     return files.select(
         "contract_id", "export_id", "exported_at",
         decoded.alias("decoded"),

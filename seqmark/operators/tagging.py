@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqmark.functions.dimensions import bounded_broadcast
-
 
 def tag_prefix(tag: Column) -> Column:
     """b, i, e, s or o: the part of a tag before its first underscore."""
@@ -42,7 +40,7 @@ def map_label_ids(tagged: DataFrame, tag_labels: DataFrame) -> tuple[DataFrame,
     """(mapped rows, quarantine). A contract with any tag missing from the
     label map is quarantined as a whole."""
     labels = tag_labels.select("tag", "label_id")
-    joined = tagged.join(bounded_broadcast(labels), tagged["tagged_sequence"] == labels["tag"], "left")
+    joined = tagged.join(labels, tagged["tagged_sequence"] == labels["tag"], "left")
     bad = (joined.where(F.col("label_id").isNull()).select("contract_id").distinct()
            .withColumn("reason", F.lit("unmapped_tag")))
     good = joined.join(bad.select("contract_id"), "contract_id", "left_anti")

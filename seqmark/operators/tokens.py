@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from seqmark.constants import (IGNORED_LABEL_ID, PAD_TOKEN, SECTION_NUMBER_CODES,
                                WINDOW_LENGTH)
 from seqmark.functions.columns import char_length, is_special_token
-from seqmark.functions.dimensions import bounded_broadcast
 from seqmark.operators.scans import running_sum
 
 
@@ -44,7 +43,7 @@ def argmax_ignoring_nan(logits) -> F.Column:
 
 def prediction_records(token_logits: DataFrame, tag_labels: DataFrame) -> DataFrame:
     """One row per non-special piece with its predicted and gold tags."""
-    labels = bounded_broadcast(tag_labels.select("label_id", "tag"))
+    labels = tag_labels.select("label_id", "tag")
     pieces = token_logits.where(~is_special_token(F.col("token"))).select(
         "contract_id", "window_idx", "token_pos", "token", "xpath", "gold_label_id",
         argmax_ignoring_nan(F.col("logits")).alias("pred_label_id"))
@@ -97,7 +96,7 @@ def eval_by_tag(records: DataFrame, tag_labels: DataFrame) -> DataFrame:
         _contribution(F.col("pred_tag"), 0, 1, F.lit(0).cast("long")),
     ).alias("contrib"))
     counts = _counts_per_key(contrib, "tag")
-    labels = bounded_broadcast(tag_labels.select("tag"))
+    labels = tag_labels.select("tag")
     out = labels.join(counts, "tag", "left").na.fill(0, ["n_gold", "n_pred", "n_correct"])
     precision = F.try_divide(F.col("n_correct").cast("double"), F.col("n_pred"))
     recall = F.try_divide(F.col("n_correct").cast("double"), F.col("n_gold"))
@@ -120,7 +119,7 @@ def tag_frequency(token_logits: DataFrame, tag_labels: DataFrame) -> DataFrame:
         _contribution(pred, 0, 1, F.lit(0).cast("long")),
     ).alias("contrib"))
     counts = _counts_per_key(contrib, "label_id")
-    labels = bounded_broadcast(tag_labels.select("label_id", "tag"))
+    labels = tag_labels.select("label_id", "tag")
     out = labels.join(counts, "label_id", "left")
     return out.select("tag", F.coalesce("n_gold", F.lit(0)).cast("bigint").alias("n_gold"),
                       F.coalesce("n_pred", F.lit(0)).cast("bigint").alias("n_pred"))

@@ -15,6 +15,10 @@ after tagging.
 Replacing is per contract (``left_anti`` on the staged contract ids, then
 ``unionByName``), so contracts without drafts keep their computed rows and
 no contract is read twice.
+
+Drafts may also hold single corrected rows of the exports instead of whole
+tables (``with_corrections``): those replace the exported rows before any
+filter, and every later step runs again.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqmark.operators.nodes import decode_node_files
 from seqmark.operators.tagging import sequence_violations
 from seqmark.plans.workload import Workload
 
@@ -81,3 +86,35 @@ def rerun_with_drafts(w: Workload, staged_highlights: DataFrame | None,
     return {"tagged": tagged,
             "violations": sequence_violations(tagged.select(*TAGGED_COLUMNS)),
             "audit": edited.audit_rows}
+
+
+def _by_place(drafts: DataFrame, place: list[str], values: list[str], exported: DataFrame) -> DataFrame:
+    """Per contract a map from a row's place to its corrected values. The
+    latest correction of a row counts; those saved before the current file was
+    exported (``exported``: contract_id, exported_at) are out of date."""
+    latest = (drafts.join(exported, "contract_id").where(F.col("saved_at") > F.col("exported_at"))
+              .groupBy("contract_id", *place)
+              .agg(F.max_by(F.struct(*values), F.struct("saved_at", "draft_id")).alias("value")))
+    key = F.struct(*place) if len(place) > 1 else F.col(place[0])
+    return latest.groupBy("contract_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(key.alias("key"), "value"))).alias("corrections"))
+
+
+def with_corrections(w: Workload, highlight_drafts: DataFrame, node_drafts: DataFrame) -> tuple[Workload, DataFrame]:
+    """The workload with rows corrected by hand in place of the exported ones,
+    and the contracts that have corrections.
+
+    A row whose corrected values are null was removed. Corrections of rows that
+    the current main files do not have are ignored.
+    """
+    def exported(time: str) -> DataFrame:
+        return w.current_times.select("contract_id", F.col(time).alias("exported_at"))
+
+    nodes = _by_place(node_drafts, ["node_idx"], ["xpath", "text"], exported("nodes_exported_at"))
+    rows = _by_place(highlight_drafts, ["slot_idx", "member_idx"], ["xpath", "text", "label"],
+                     exported("hl_exported_at"))
+    edited = Workload(w.spark, w.data_dir, checkpoint=w.checkpoint, frames={
+        "node_files": w._stage(decode_node_files(w.current_node_files, nodes)),
+        "highlight_files": w._stage(w.highlight_files.join(rows, "contract_id", "left")),
+    })
+    return edited, nodes.select("contract_id").union(rows.select("contract_id")).distinct()

@@ -488,10 +488,10 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_prediction_records(spark: SparkSession, data_dir: str,
                              out_root: str | None = None) -> DataFrame:
     """Predicted and gold tag per word piece, written as JSON records in one
-    folder per contract below ``out_root``; returns the written records."""
-    path = f"{_out(spark, out_root, 'token_prediction_records')}/records"
-    sinks.write_per_contract_json(_w(spark, data_dir).prediction_records, path)
-    return sinks.read_per_contract_json(spark, path, tokens.PREDICTION_RECORD_SCHEMA)
+    folder per contract below ``out_root``."""
+    records = _w(spark, data_dir).prediction_records
+    sinks.write_per_contract_json(records, f"{_out(spark, out_root, 'token_prediction_records')}/records")
+    return records
 
 
 def special_token_trim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -606,6 +606,18 @@ def tag_contracts(spark: SparkSession, data_dir: str, out_root: str | None = Non
     return read_tagged(spark, root)
 
 
+def manual_edit_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BIES tags after rows corrected by hand have replaced the exported ones
+    and filters, alignment and tagging ran again. ``source`` is staged for
+    contracts with corrections, else computed."""
+    from seqmark.plans.manual_edits import with_corrections
+
+    w = _w(spark, data_dir)
+    edited, contracts = with_corrections(w, w.table("highlight_drafts"), w.table("node_drafts"))
+    return edited.tagged.join(contracts.withColumn("source", F.lit("staged")), "contract_id", "left").select(
+        *TAGGED_COLUMNS, F.coalesce("source", F.lit("computed")).alias("source"))
+
+
 def tag_contracts_resume(spark: SparkSession, data_dir: str, out_root: str | None = None,
                          n_batches: int = 8) -> DataFrame:
     """Run the tagging job in batches, stopping after the first one, then

@@ -10,9 +10,8 @@ a read gives back every value exactly. CSV cannot tell an empty field
 from a missing one; node texts and xpaths are never null (decoding rejects
 null elements), so the reader maps an empty field back to the empty string.
 
-Spark writes each contract's folder from the tasks that hold its rows and
-sorts within the partition, so ``idx`` order is restored on read by
-sorting, never by file order.
+A contract's rows, bounded by its export file, are brought together first, so
+its folder holds one file with all its nodes in order.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ def write_tagged_files(tagged: DataFrame, root: str) -> None:
     """``tagged``: (split, contract_id, node_order, xpath, text, tagged_sequence)."""
     rows = tagged.select("split", "contract_id", F.col("node_order").alias("idx"),
                          F.col("xpath").alias("xpaths"), "text", "tagged_sequence")
-    writer = (rows.sortWithinPartitions("split", "contract_id", "idx").write.mode("overwrite")
+    writer = (rows.repartition("split", "contract_id").sortWithinPartitions("split", "contract_id", "idx").write.mode("overwrite")
               .partitionBy("split", "contract_id"))
     for key, value in _CSV_OPTIONS.items():
         if value is not None:

@@ -102,6 +102,35 @@ def test_manual_drafts_replace_computed_rows(spark, inputs):
     assert v[1] == (0, 0, 0) and v[3] == (0, 0, 0)
 
 
+def test_corrected_rows_replace_exported_ones(spark, tmp_path):
+    # made-up corrections by hand; contract 4's are older than its export
+    files = [contract(cid, 10 * cid) for cid in (1, 2, 3, 4)]
+    exports_frame(spark, [n for n, _ in files]).write.parquet(f"{tmp_path}/node_exports.parquet")
+    exports_frame(spark, [h for _, h in files]).write.parquet(f"{tmp_path}/highlight_exports.parquet")
+    old, new, newest = at(1), at(5), at(6)
+    spark.createDataFrame([
+        (1, 1, 0, 0, f"{P}[1]", "1. Title", "t", new), (2, 1, 0, 0, f"{P}[1]", "1. Title", "sst", newest),
+        (3, 1, 9, 0, f"{P}[3]", "no such row", "t", new), (4, 2, 1, 1, None, None, None, new),
+        (5, 4, 0, 0, None, None, None, old)],
+        "draft_id long, contract_id long, slot_idx int, member_idx int, xpath string, text string, label string, "
+        "saved_at timestamp").write.parquet(f"{tmp_path}/highlight_drafts.parquet")
+    spark.createDataFrame([
+        (1, 3, 0, None, None, new), (2, 2, 3, f"{P}[4]", "was a script", new), (3, 2, 2, "/html/script", "x", new),
+        (4, 4, 0, None, None, old)],
+        "draft_id long, contract_id long, node_idx int, xpath string, text string, saved_at timestamp"
+    ).write.parquet(f"{tmp_path}/node_drafts.parquet")
+    got = {}
+    for r in Q.manual_edit_overrides(spark, str(tmp_path)).orderBy("contract_id", "node_order").collect():
+        got.setdefault((r.contract_id, r.source), []).append((r.xpath[-4:], r.tagged_sequence))
+    assert got == {
+        (1, "staged"): [("p[1]", "s_sst"), ("p[2]", "b_n"), ("p[3]", "e_n")],
+        (2, "staged"): [("p[1]", "s_st"), ("p[2]", "s_n"), ("p[4]", "o")],
+        # its title's node is gone, so the first highlight blocks the rest
+        (3, "staged"): [("p[2]", "o"), ("p[3]", "o")],
+        (4, "computed"): [("p[1]", "s_st"), ("p[2]", "b_n"), ("p[3]", "e_n")],
+    }
+
+
 def test_registered_contracts_are_not_tagged_again(spark, inputs, tmp_path):
     names = ("node_exports", "highlight_exports", "tagged_contracts")
     for name, frame in zip(names, inputs):

@@ -1,5 +1,6 @@
 """Tagged CSV files: a write followed by a read gives back every value."""
 
+from pathlib import Path
 import tempfile
 
 from seqmark.sources.tagged_files import read_tagged_files, write_tagged_files
@@ -21,7 +22,8 @@ def test_round_trip_keeps_every_value(spark):
               "tagged_sequence string")
     df = spark.createDataFrame(rows, schema)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tagged"
-    write_tagged_files(df, root)
+    write_tagged_files(df.repartition(8), root)
+    assert all(len(list(folder.glob("*.csv"))) == 1 for folder in Path(root).glob("*/*"))
     back = read_tagged_files(spark, root)
     got = sorted(tuple(r) for r in back.collect())
     assert got == sorted(rows)
