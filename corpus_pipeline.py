@@ -29,9 +29,12 @@ def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares 80 percent of its 5-word
-    shingles: the one with the smallest id. Of equal rows one stays."""
+    shingles: the one with the smallest id. Of rows with equal id and text one
+    stays. Different texts under one id stay or go together; rows without an id
+    are in no group."""
     kept = near_duplicates(spark, docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return (docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+            .union(docs.filter("doc_id is null")).dropDuplicates(["doc_id", "text"]))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

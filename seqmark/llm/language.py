@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqmark.llm.text import other_columns
+from seqmark.llm.text import free_name, other_columns
 
 UNDETERMINED = "und"
 BLOCK = 1024  # characters parsed in one go; a phrase does not cross two blocks
@@ -35,8 +35,10 @@ class LanguageSamples:
 
 
 def letters_only(text: Column) -> Column:
-    """Lower-case letters, with one space for everything between them."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case letters, with one space for everything between them; empty
+    for a text without a letter, even if it holds accents."""
+    letters = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    return F.when(text.rlike(r"\p{L}"), letters).otherwise("")
 
 
 def fit_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -165,13 +167,14 @@ def predict_languages(docs: DataFrame, samples: LanguageSamples, text: str = "te
     texts when no language was learned get ``und`` with score 0. Input columns
     named like a result column are replaced.
     """
-    rows = docs.select(*other_columns(docs, "lang_pred", "score"), letters_only(F.col(f"`{text}`")).alias("_letters"))
+    kept, letters, guessed = other_columns(docs, "lang_pred", "score"), free_name(docs, "letters"), free_name(docs, "guessed")
+    rows = docs.select(*kept, letters_only(F.col(f"`{text}`")).alias(letters))
 
     @F.pandas_udf("lang_pred string, score double")
     def guess(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for letters in parts:
-            names, scores = np.full(len(letters), UNDETERMINED, object), np.zeros(len(letters))
-            texts = letters.tolist()
+        for part in parts:
+            names, scores = np.full(len(part), UNDETERMINED, object), np.zeros(len(part))
+            texts = part.tolist()
             if samples.languages:
                 counter = _counter(samples)
                 bits = counter.count(texts) * counter.bits
@@ -182,5 +185,5 @@ def predict_languages(docs: DataFrame, samples: LanguageSamples, text: str = "te
                 scores[known] = share[known]
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return (rows.withColumn("_guess", guess("_letters"))
-            .select(*other_columns(docs, "lang_pred", "score"), "_guess.lang_pred", "_guess.score"))
+    return (rows.withColumn(guessed, guess(letters))
+            .select(*kept, f"{guessed}.lang_pred", f"{guessed}.score"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqmark.llm.text import other_columns
+from seqmark.llm.text import free_name, other_columns
 
 # Elements that never hold article text.
 SKIPPED = frozenset("head title script style noscript template nav header footer aside form button select "
@@ -32,6 +32,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 CLOSED_BY_BLOCK = frozenset(["p"])
 SAME_KIND = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
              "th": ("td", "th"), "option": ("option",)}
+IN_HEAD = frozenset("base link meta noscript script style template title".split())  # any other tag ends the head
 LISTS = frozenset(["ul", "ol", "dl", "table"])
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 LEAST_SHARE = 0.1
@@ -63,6 +64,8 @@ class BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
+        if tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.open.pop()
         if tag not in INLINE and tag not in EMPTY:
             self.end_block()
             self.close_open(CLOSED_BY_BLOCK, LISTS | {"article", "section", "div"})
@@ -125,6 +128,6 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
         texts = [main_text(p) for p in pages]
         return pd.DataFrame({"text": texts, "n_chars": [len(t) for t in texts]})
 
-    kept = other_columns(pages, html, "text", "n_chars")
-    return (pages.select(*kept, extract(F.col(f"`{html}`")).alias("_found"))
-            .select(*other_columns(pages, html, "text", "n_chars"), "_found.text", "_found.n_chars"))
+    kept, found = other_columns(pages, html, "text", "n_chars"), free_name(pages, "found")
+    return (pages.select(*kept, extract(F.col(f"`{html}`")).alias(found))
+            .select(*kept, f"{found}.text", f"{found}.n_chars"))

@@ -121,7 +121,7 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
 
 def _chunks(texts: pd.Series) -> Iterator[slice]:
     """Stretches of rows with a few megabytes of text each."""
-    size = texts.str.len().fillna(0).to_numpy().cumsum()
+    size = np.cumsum([len(t or "") for t in texts])
     begin = 0
     while begin < len(texts):
         end = max(begin + 1, int(np.searchsorted(size, (size[begin - 1] if begin else 0) + CHARS_AT_ONCE)))
@@ -186,8 +186,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     Documents link when their shingle sets have a similarity of at least
     ``percent`` percent; a component is all that can be reached by links, named
     after its smallest id, which is the document that is kept. Documents
-    without words link with nothing. Rows that repeat an id are one document
-    each and copies of one another if their texts agree.
+    without words link with nothing. A row follows the smallest id with
+    an equal set; different texts under that id link as one document. Rows
+    without an id are compared with nothing: they are kept, their component is
+    null.
 
     Equal sets are one text from the start, so copies cost nothing further. A
     pair at 85 percent is missed by all bands with a chance of 4 in 100,000; a
@@ -215,7 +217,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     sets = spark.read.parquet(f"{folder}/sets")
 
     # One text per distinct set, named after its smallest id.
-    (sets.filter("set_key is not null").groupBy("set_key")
+    (sets.filter("set_key is not null and doc_id is not null").groupBy("set_key")
      .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("r"))
      .select("set_key", "r.*").write.parquet(f"{folder}/distinct"))
     distinct = spark.read.parquet(f"{folder}/distinct")
@@ -233,7 +235,6 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     # Small groups share a task, large ones have one for each block.
     tasks = max(1, members.agg(F.sum("n_shingles")).first()[0] or 0) // block_shingles + 1
     task = F.when(F.col("blocks") > 1, F.xxhash64("group", "block")).otherwise(F.pmod(F.xxhash64("group"), F.lit(tasks)))
-    # An id on several rows is read once: its smallest text that has words.
     grouped = placed.join(texts, "doc_id").withColumn("task", task)
 
     def check(part: pd.DataFrame) -> pd.DataFrame:
@@ -252,11 +253,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     if not split.isEmpty():
         found = _join_blocks(spark, split, texts, found, width, percent)
 
-    component = F.coalesce("root", "rep", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "rep", "doc_id"))
     return (sets.join(distinct.select("set_key", F.col("doc_id").alias("rep")), "set_key", "left")
             .join(found.groupBy(F.col("node").alias("rep")).agg(F.min("root").alias("root")), "rep", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    (F.col("doc_id") == component).alias("kept")))
+                    F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
 def _join_blocks(spark: SparkSession, split: DataFrame, texts: DataFrame, found: DataFrame, width: int,

@@ -115,8 +115,9 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.9, bl
 
     Null and zero vectors, and those that hold a null or a number that is not
     finite, link with nothing. All vectors must have one length; those of
-    another length than most link with nothing either. Equal vectors are
-    searched for once.
+    another length than most link with nothing either, nor do rows without an
+    id, whose component is null and which are kept. Equal vectors are searched
+    for once; rows that repeat an id are vectors of their own.
 
     Centroids come from a sample of at most ``sample_rows``. The graph is kept
     in blocks of about ``block_rows`` vectors, and every vector is looked up in
@@ -127,7 +128,7 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.9, bl
     ids = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
     usable = F.coalesce((F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
                         & F.exists("v", lambda x: x != 0), F.lit(False))
-    keyed = ids.withColumn("key", F.when(usable, F.concat_ws(":", F.xxhash64("v"), F.hash("v"), F.size("v"))))
+    keyed = ids.withColumn("key", F.when(usable & F.col("vec_id").isNotNull(), F.concat_ws(":", F.xxhash64("v"), F.hash("v"), F.size("v"))))
     common = keyed.filter("key is not null").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     width = common.n if common else 0
     keyed = keyed.withColumn("key", F.when(F.size("v") == width, F.col("key")))
@@ -179,10 +180,10 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.9, bl
     roots = connected_components(spark, found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     named = (distinct.select("key", "copies", F.col("vec_id").alias("rep")).join(links.withColumnRenamed("vec_id", "rep"), "rep", "left")
              .join(roots.withColumnRenamed("node", "rep"), "rep", "left"))
-    component = F.coalesce("root", "rep", "vec_id")
+    component = F.when(F.col("vec_id").isNotNull(), F.coalesce("root", "rep", "vec_id"))
     return (keyed.select("vec_id", "key").join(named, "key", "left")
             .select("vec_id", F.coalesce(F.col("copies") - 1 + F.coalesce("n_links", F.lit(0)), F.lit(0)).alias("n_links"),
-                    component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))
+                    component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept")))
 
 
 def _apart(rows: np.ndarray, most: int) -> np.ndarray:

@@ -83,6 +83,16 @@ def proposals(text: str) -> list[Span]:
     return sorted((m.start(), kind, m.end()) for kind, wide in enumerate(WIDE) for m in wide.finditer(text))
 
 
+def uncovered(text: str, spans: list[Span], taken: list[Span]) -> list[Span]:
+    """The spans that share no character with any of those taken."""
+    if not taken:
+        return spans
+    covered = bytearray(len(text))
+    for start, _, end in taken:
+        covered[start:end] = b"\x01" * (end - start)
+    return [s for s in spans if not any(covered[s[0]:s[2]])]
+
+
 def span_features(text: str, span: Span) -> list[float]:
     """Format of a span and what stands around it."""
     start, kind, end = span
@@ -120,10 +130,9 @@ def fit_spans(docs: DataFrame, sample_rows: int = 20_000, wrong: float = 0.001)
         for part in parts:
             found = []
             for text in part["text"]:
-                base = base_spans(text)
-                for span in proposals(text):
-                    if span in base or not any(a < span[2] and span[0] < b for a, _, b in base):
-                        found.append((span in base, span_features(text, span)))
+                base, offered = base_spans(text), proposals(text)
+                found += [(True, span_features(text, s)) for s in set(base).intersection(offered)]
+                found += [(False, span_features(text, s)) for s in uncovered(text, offered, base)]
             yield pd.DataFrame({"right": np.array([r for r, _ in found], bool),
                                 "features": pd.Series([np.array(f, float) for _, f in found], dtype=object)})
 
@@ -146,13 +155,14 @@ def all_spans(texts: list[str], model: SpanModel | None) -> list[tuple[list[Span
     if model is None:
         return [(b, b) for b in base]
     added: list[list[Span]] = [[] for _ in texts]
-    offered = [(i, s) for i, t in enumerate(texts) for s in proposals(t)
-               if not any(a < s[2] and s[0] < b for a, _, b in base[i])]
+    offered = [(i, s) for i, t in enumerate(texts) for s in uncovered(t, proposals(t), base[i])]
     if offered:
         scores = model.trees.score(np.array([span_features(texts[i], s) for i, s in offered], float))
-        for (i, span), score in sorted(zip(offered, scores), key=lambda x: -x[1]):
-            if score >= model.least and not any(a < span[2] and span[0] < b for a, _, b in added[i]):
-                added[i].append(span)
+        covered = {i: bytearray(len(texts[i])) for i, _ in offered}
+        for (i, (start, kind, end)), score in sorted(zip(offered, scores), key=lambda x: -x[1]):
+            if score >= model.least and not any(covered[i][start:end]):
+                covered[i][start:end] = b"\x01" * (end - start)
+                added[i].append((start, kind, end))
     return [(b, sorted(b + more)) for b, more in zip(base, added)]
 
 

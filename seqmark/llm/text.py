@@ -19,3 +19,11 @@ def other_columns(frame: DataFrame, *taken: str) -> list[Column]:
     own results (names compare without case, as Spark resolves them)."""
     names = {name.lower() for name in taken}
     return [F.col(f"`{name}`") for name in frame.columns if name.lower() not in names]
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, made longer until the frame has no such column."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

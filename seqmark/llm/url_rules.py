@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqmark.llm.text import other_columns
+from seqmark.llm.text import free_name, other_columns
 from seqmark.session import checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -124,15 +124,16 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, url: str
                            n -> struct(-length(substring_index(host, '.', -k)) - n as rank, n as path_length,
                                        concat(substring_index(host, '.', -k), substring(path, 1, n)) as key)))))
         """) if shape.labels else F.expr("array(struct(0 as rank, 0 as path_length, '' as key))")
+    own = free_name(pages, "keys")
     judged = (pages.select(*other_columns(pages, "host", "path", "rule", "verdict"),
                            url_host(F.col(f"`{url}`")).alias("host"), url_path(F.col(f"`{url}`")).alias("path"))
-              .withColumn("_keys", keys))
-    corpus_keys = judged.select(F.explode("_keys.key").alias("key")).distinct()
+              .withColumn(own, keys))
+    corpus_keys = judged.select(F.explode(f"{own}.key").alias("key")).distinct()
     members = build_cascade(listed.select("key"),
                             corpus_keys.join(listed.select("key"), "key", "left_anti").checkpoint())
     blocked = build_cascade(listed.filter("blocks").select("key"), listed.filter("not blocks").select("key"))
-    return (judged.withColumn("rule", F.get(F.filter("_keys.key", members.holds), F.lit(0))
+    return (judged.withColumn("rule", F.get(F.filter(f"{own}.key", members.holds), F.lit(0))
                               if members.levels else F.lit(None).cast("string"))
             .withColumn("verdict", F.when(F.col("rule").isNull(), default)
                         .when(blocked.holds(F.col("rule")), "block").otherwise("allow"))
-            .drop("_keys"))
+            .drop(own))

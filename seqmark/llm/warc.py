@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAGE = "urn:page:"
 EMPTY_MEMBER = zlib.compressobj(wbits=31).flush()
 READ_SIZE = 1 << 16
 RECORD = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
@@ -28,18 +29,20 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, date: str, first: int | None = None) -> bytes:
+def record(page_id: object, url: str | None, payload: bytes, date: str, first: object = None) -> bytes:
     """A gzip member with the response record of a page or, when ``first``
-    names the page that holds the same payload, with a revisit record."""
+    names the page that holds the same payload, with a revisit record. Without
+    a page id the record is named after its payload."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if first is not None else http + payload
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "about:blank")
+    name = f"urn:sha1:{_digest(payload)}" if page_id is None else f"{PAGE}{page_id}"
     fields = ["WARC/1.1", f"WARC-Type: {'response' if first is None else 'revisit'}",
-              f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
+              f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
               f"WARC-Payload-Digest: sha1:{_digest(payload)}", f"WARC-Block-Digest: sha1:{_digest(block)}"]
     if first is not None:
-        fields += [f"WARC-Refers-To: <urn:page:{first}>", f"WARC-Profile: {PROFILE}"]
+        fields += [f"WARC-Refers-To: <{PAGE}{first}>", f"WARC-Profile: {PROFILE}"]
     fields += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     packer = zlib.compressobj(wbits=31)
     head = "\r\n".join(fields).encode("utf-8", "replace") + b"\r\n\r\n"
@@ -51,12 +54,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """Write one record per page (page_id, url, html) to archives in ``folder``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
-    the smallest id is stored and the others refer to it. A null html is an
-    empty payload. Payloads are compressed before they are shuffled.
+    the smallest id is stored and the others refer to it; rows that repeat this
+    id are all stored. A null html is an empty payload. Payloads are compressed
+    before they are shuffled.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     repeated = (rows.filter(F.octet_length("html") >= least_bytes)
-                .groupBy(F.sha1("html").alias("sha1")).agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+                .groupBy(F.sha1("html").alias("sha1")).agg(F.min("page_id").cast("string").alias("first"), F.count("*").alias("n"))
                 .filter("n > 1").drop("n"))
 
     @F.pandas_udf("binary")
@@ -67,12 +71,14 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     def final(ids: pd.Series, urls: pd.Series, firsts: pd.Series, members: pd.Series) -> pd.Series:
         def as_revisit(page_id, url, first, member):
             _, payload = parse_record(b"".join(next(split_members(member))))
-            return record(page_id, url, payload, date, int(first))
-        return pd.Series([m if pd.isna(f) or f == i else as_revisit(i, u, f, m)
+            return record(page_id, url, payload, date, first)
+        return pd.Series([m if f is None or f == i else as_revisit(i, u, f, m)
                           for i, u, f, m in zip(ids, urls, firsts, members)])
 
-    written = (rows.select("page_id", "url", F.sha1("html").alias("sha1"),
-                           responses("page_id", "url", "html").alias("member"))
+    # Ids go through pandas as text, which keeps them exact beside nulls.
+    written = (rows.withColumn("page_id", F.col("page_id").cast("string"))
+               .select("page_id", "url", F.sha1("html").alias("sha1"),
+                       responses("page_id", "url", "html").alias("member"))
                .join(repeated, "sha1", "left")
                .select(final("page_id", "url", "first", "member").alias("member")))
     # Spark's text writer puts the bytes of a string and a separator. The last
@@ -132,7 +138,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     ``payloads`` is false). A broken record fails the read."""
 
     def page_of(field: str | None) -> int | None:
-        return int(field[len("<urn:page:"):-1]) if field else None
+        return int(field[len(PAGE) + 1:-1]) if field and field.startswith(f"<{PAGE}") else None
 
     def rows(data: bytes) -> Iterator[tuple]:
         for member in split_members(data):
@@ -144,14 +150,15 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload"]
+        whole = {"page_id": "Int64", "refers_to": "Int64"}
         for part in parts:
             for data in part["content"]:
                 batch: list[tuple] = []
                 for row in rows(data):
                     batch.append(row)
                     if len(batch) == 1000:
-                        yield pd.DataFrame(batch, columns=names).astype({"refers_to": "Int64"})
+                        yield pd.DataFrame(batch, columns=names, dtype=object).astype(whole)
                         batch = []
-                yield pd.DataFrame(batch, columns=names).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(batch, columns=names, dtype=object).astype(whole)
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInPandas(read, RECORD)

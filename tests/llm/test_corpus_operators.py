@@ -65,6 +65,16 @@ def test_near_texts_of_an_empty_table_and_repeated_rows(spark):
     assert sorted(r.component_id for r in near_duplicates(spark, docs).collect()) == [1, 1, 1]
 
 
+def test_rows_without_an_id_link_with_nothing(spark):
+    rows = [(None, "a b c d e f"), (3, "a b c d e f"), (4, "a b c d e f"), (None, None), (4, "other text")]
+    found = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found if r.doc_id) == [(3, 3, True), (4, 3, False), (4, 4, True)]
+    assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)] * 2
+    vectors = spark.createDataFrame([(None, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 0.1]), (None, None)], "vec_id long, embedding array<double>")
+    found = near_vectors(spark, vectors).collect()
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in found} == {(None, 0, None, True), (3, 1, 3, True), (4, 1, 3, False)}
+
+
 def test_sketches_agree_as_often_as_sets_are_similar():
     numbers = np.random.default_rng(0).integers(0, 2**63, 1500, dtype=np.uint64)
     a, b = np.sort(numbers[:1000]), np.sort(numbers[500:])
@@ -173,9 +183,11 @@ def test_url_verdicts_equal_a_scan_of_the_rules(spark):
     urls = [None, "", "no scheme/", "http://", "http://ORG/", "http://org", "http://a.b.Example.org/es/x?y#z", "http://example.org/en/19",
             "https://xexample.org/es/", "http://a.com/de/", "http://a.com/de", "http://a.com?x=/de/", "ftp://É.com/de/\nx", "http://x.net/a://b.org/"]
     urls += [f"http://h{i}.example.{t}/{p}/{i}" for i in range(300) for t, p in (("org", "en"), ("com", "de"), ("net", "fr"))]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("Host", F.lit(1))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("Host", F.lit(1)).withColumn("keys", F.lit(2))
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
-    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(spark, pages, rules).collect()}
+    judged = judge_urls(spark, pages, rules)
+    assert judged.columns == ["page_id", "url", "keys", "host", "path", "rule", "verdict"]
+    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()}
     assert [found[i] for i in range(len(urls))] == [naive_verdict(u) for u in urls]
     assert judge_urls(spark, pages, rules.limit(0)).filter("rule is not null or verdict != 'allow'").count() == 0
     assert judge_urls(spark, pages.limit(0), rules).count() == 0
@@ -194,6 +206,8 @@ def test_pipeline_stages_keep_clean_documents(spark, sf001):
              for i in range(40)]
     odd = [(100, None, "en", "s", None), (101, "123 456", None, None, 7), (102, clean[0][1] + " more", "en", "t", 1), (0, clean[0][1], "en", "s", 10)]
     docs = spark.createDataFrame(clean + odd, DOCS)
+    nameless = spark.createDataFrame([(None, clean[5][1], "en", "s", 10)], DOCS)
+    assert corpus_pipeline.without_near_duplicates(spark, docs.limit(9).union(nameless), sf001).filter("doc_id is null").count() == 1
     kept = corpus_pipeline.in_a_language(spark, docs, sf001)
     assert {r.doc_id for r in kept.collect()} == {*range(40), 102}
     kept = corpus_pipeline.without_near_duplicates(spark, kept, sf001)

@@ -8,10 +8,10 @@ import re
 import numpy as np
 import pytest
 
-from seqmark.llm.boosting import fit_trees
+from seqmark.llm.boosting import BoostedTrees, fit_trees
 from seqmark.llm.language import LanguageSamples, PhraseCounter, fit_languages, predict_languages
 from seqmark.llm.main_text import extract_main_text, main_text
-from seqmark.llm.personal_data import base_spans, find_personal_data, redact
+from seqmark.llm.personal_data import SpanModel, all_spans, base_spans, find_personal_data, redact
 from seqmark.llm.quality import WINDOW, judge_quality, text_statistics
 from seqmark.llm.warc import read_archives, split_members, write_archives
 
@@ -45,10 +45,12 @@ def test_languages_of_known_and_odd_texts(spark):
     samples = fit_languages(learned)
     assert sorted(samples.languages) == ["de", "en"]
     rows = [(1, "they live on the hill", "de"), (2, "sie wohnen auf dem berg", None), (3, None, "en"),
-            (4, "12 -- 34!", "en"), (5, "the hill " * 5000, "de"), (6, "", "en")]
-    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "lang as Score")
+            (4, "12 -- 34!", "en"), (5, "the hill " * 5000, "de"), (6, "", "en"),
+            (7, "\u0301 \u0301", "en")]  # accents without a letter
+    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "lang as Score", "1 as letters", "2 as Guessed")
     found = {r.doc_id: r for r in predict_languages(docs, samples).collect()}
-    assert [found[i].lang_pred for i in range(1, 7)] == ["en", "de", "und", "und", "en", "und"]
+    assert [found[i].lang_pred for i in range(1, 8)] == ["en", "de", "und", "und", "en", "und", "und"]
+    assert {(r.letters, r.Guessed) for r in found.values()} == {(1, 2)}
     assert all(0 <= r.score <= 1 for r in found.values())
     assert predict_languages(docs.limit(0), samples).count() == 0
     assert predict_languages(docs, fit_languages(learned.limit(0))).filter("lang_pred != 'und'").count() == 0
@@ -121,6 +123,15 @@ def test_base_spans_equal_the_patterns(text):
     assert base_spans(text) == want
 
 
+def test_added_spans_touch_no_other_span():
+    # Invented numbers. The made-up model takes every proposal.
+    keen = SpanModel(BoostedTrees(np.zeros((0, 1), int), np.zeros((0, 1)), np.zeros((0, 2)), 9.0), 0.9)
+    text = "a(at)b.example, 10.0.0.1, 555-010-9999; " * 20_000
+    (base, every), = all_spans([text], keen)
+    assert len(base) == 20_000 and len(every) == 60_000 and set(base) < set(every)
+    assert all(a[2] <= b[0] for a, b in zip(every, every[1:]))
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "Mail é x@a.example or 10.0.0.1!", "en"), (2, None, None), (3, "clean", "en")]
     docs = spark.createDataFrame(rows, DOCS)
@@ -143,8 +154,10 @@ def test_main_text_of_pages(spark):
             "Second paragraph; it is also quite long, is it not?\nOne point, of two.\nAnother point.")
     assert main_text(PAGE) == want
     assert main_text(None) == main_text("") == main_text("<nav>only a menu</nav>") == ""
+    assert main_text("<head><title>T</title><meta a=b><body><p>The head was never closed.") == "The head was never closed."
     assert main_text("<div>" * 3000 + "Deep text, here.") == "Deep text, here."
-    pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "y")], "page_id long, url string, html string, TEXT string")
+    pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "y")], "page_id long, url string, html string, TEXT string"
+                                  ).selectExpr("*", "3 as found")
     found = extract_main_text(pages).orderBy("page_id").collect()
     assert [(r.text, r.n_chars) for r in found] == [(want, len(want)), ("", 0)]
 
@@ -168,6 +181,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_archives(spark, f"{tmp_path}/all").filter("record_type = 'response'").count() == 5
 
 
+def test_archives_hold_pages_without_an_id(spark, tmp_path):
+    exact = 2**60 + 1  # no floating-point number
+    pages = [(None, "u", "x"), (None, None, "y"), (exact, None, "x"), (exact, None, "x"), (exact + 1, None, "x")]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{tmp_path}/w")
+    found = [(r.page_id, r.record_type, r.refers_to) for r in read_archives(spark, f"{tmp_path}/w").collect()]
+    assert sorted(found, key=str) == sorted([(None, "revisit", exact), (None, "response", None), (exact, "response", None),
+                                             (exact, "response", None), (exact + 1, "revisit", exact)], key=str)
+
+
 def test_a_cut_archive_is_noticed():
     from seqmark.llm.warc import record
     member = record(1, "http://a", b"text", "2020-01-01T00:00:00Z")
