@@ -50,7 +50,7 @@ def record(page_id: object, url: str | None, payload: bytes, date: str, first: o
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z",
-                   least_bytes: int = 0, records_per_file: int = 20_000) -> None:
+                   least_bytes: int = 0, records_per_file: int = 5_000) -> None:
     """Write one record per page (page_id, url, html) to archives in ``folder``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
