@@ -33,8 +33,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     stays. Different texts under one id stay or go together; rows without an id
     are in no group."""
     kept = near_duplicates(spark, docs).filter("kept").select("doc_id")
-    return (docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
-            .union(docs.filter("doc_id is null")).dropDuplicates(["doc_id", "text"]))
+    named = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)  # already dealt by id
+    return (named.dropDuplicates(["doc_id", "text"])
+            .union(docs.filter("doc_id is null").dropDuplicates(["doc_id", "text"])))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
