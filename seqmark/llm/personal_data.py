@@ -2,9 +2,10 @@
 
 Strict patterns give the base spans, which are always taken. Wider generators
 propose further spans (numbers grouped in other ways, spelled-out addresses);
-they may overlap each other. Boosted trees learn from the corpus itself how
-checked spans look and what stands around them, and score the proposals; those
-above a calibrated threshold are taken as well.
+they may overlap each other. Boosted trees learn from base spans, rewritten into
+the wider formats where they stand, and from spans that fail the check of their
+kind. They score the proposals; those above a calibrated threshold are taken
+as well.
 """
 
 from __future__ import annotations
@@ -32,14 +33,21 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
 
+SPELLED_DOT = r" ?(?:\(dot\)|\[dot\]) ?"
 WIDE = (
-    re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63}+){1,8}"),
-    re.compile(r"(?<![\d.])\d{1,3}+(?: ?\. ?\d{1,3}+){3}(?![\d.])"),
+    re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}+(?:{SPELLED_DOT}[\w.+-]{{1,64}}+){{0,4}}(?:@| @ | ?(?:\(at\)|\[at\]) ?)"
+               rf"[\w-]{{1,63}}+(?:(?:\.| \. |{SPELLED_DOT})[\w-]{{1,63}}+){{1,8}}"),
+    re.compile(r"(?<![\d.])\d{1,3}+(?: ?\. ?\d{1,3}+){3}(?!\.?\d)"),
     re.compile(r"(?<!\d)\d(?:[ ./_-]{0,2}\d){12,18}+(?!\d)"),
-    re.compile(r"(?<![\w+])(?:\+|00)?\(?\d{1,4}+\)?(?:[ ()./-]{1,2}\d{2,5}+){2,5}(?!\w)"),
+    re.compile(r"(?<![\w+(])(?:(?:\+|00)?\(?\d{1,4}+\)?(?:[ ()./-]{1,2}\d{2,8}+){1,5}|\d{10,15}+)(?!\w)"),
 )
+DATE = re.compile(r"(?<!\d)(?:(?:19|20)\d\d([ ./-])[01]?\d\1[0-3]?\d|[0-3]?\d([ ./-])[0-3]?\d\2(?:19|20)\d\d)(?!\d)")
 CONTEXT = (("mail", "contact", "write"), ("ip", "host", "server"), ("card", "visa", "pay", "account"),
            ("phone", "tel", "call", "fax", "mobile"))
+WELL_FORMED = 0  # place of the check's outcome in a span's features
+# Made-up values of every kind, so that kinds without a base span in the corpus are learned too.
+KNOWN = ("Write to anna.berg@mail.example.org or to jo@example.com now.", "It runs on 192.0.2.17 and on 10.20.0.3 here.",
+         "Paid with 4111111111111111 and 5500005555555559 then.", "Ring +1 (212) 555-0143 or +44 20 7946 0958 today.")
 
 
 def luhn(digits: str) -> bool:
@@ -93,17 +101,85 @@ def uncovered(text: str, spans: list[Span], taken: list[Span]) -> list[Span]:
     return [s for s in spans if not any(covered[s[0]:s[2]])]
 
 
+def well_formed(kind: int, value: str, named: bool) -> bool:
+    """Whether a proposal passes the check of its kind. ``named`` tells that a
+    word for the kind stands before it. Numbers in a row, decimals and dates are
+    no phone numbers."""
+    groups, gaps = re.findall(r"\d+", value), set(re.findall(r"\D+", value))
+    digits = "".join(groups)
+    if kind == 0:
+        return re.search(r"(?<![^\W_])[^\W\d_]{2,24}$", value) is not None
+    if kind == 1:
+        return (all(int(g) < 256 for g in groups) and len(gaps) == 1
+                and (named or gaps != {". "} or max(map(len, groups)) == 3))
+    if kind == 2:
+        return 14 <= len(digits) <= 19 and len(gaps) <= 1 and luhn(digits)
+    if not 10 <= len(digits) <= 15 or DATE.search(value):
+        return False
+    if value[0] == "+" or "(" in value:
+        return True
+    if "." in value and len(gaps) > 1:
+        return False
+    return named or len(groups) > 1 and (value[0] == "0" or len(set(map(len, groups[1:]))) > 1)
+
+
+def rewritten(kind: int, value: str) -> list[str]:
+    """A base span's value in formats that only the wide patterns take."""
+    if kind == 0:
+        name, host = value.rsplit("@", 1)
+        return [name + at + host.replace(".", dot) for at, dot in (
+            (" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), (" (at) ", "."), (" @ ", " . "))]
+    if kind == 1:
+        return [value.replace(".", dot) for dot in (" . ", " .", ". ")]
+    groups = re.findall(r"\d+", value)
+    if kind == 2:
+        digits = "".join(groups)
+        return [gap.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for gap in (".", "/", "_", ". ")]
+    return [value[1:], "00" + value[1:], *(gap.join(groups) for gap in " .-/"), *(gap.join(groups[1:]) for gap in " .-/")]
+
+
+def spoilt(kind: int, value: str) -> str:
+    """A base span's value, changed so that it fails the check of its kind."""
+    if kind == 0:
+        return value.rsplit(".", 1)[0] + ".7"
+    if kind == 1:
+        return "999" + value[value.index("."):]
+    if kind == 2:
+        return value[:-1] + str((int(value[-1]) + 1) % 10)
+    return value[:[m.end() for m in re.finditer(r"\d", value)][7]]
+
+
+def span_examples(text: str) -> list[tuple[bool, list[float]]]:
+    """Features of spans that are right or wrong for sure: base spans that also
+    pass the check, as they stand and rewritten, are right; proposals outside base
+    spans that fail it, and spoilt base spans, are wrong. Others are left open."""
+    base, offered = base_spans(text), proposals(text)
+    known = [span_features(text, s) for s in set(base).intersection(offered)]
+    rest = [span_features(text, s) for s in uncovered(text, offered, base)]
+    found = [(True, f) for f in known if f[WELL_FORMED]] + [(False, f) for f in rest if not f[WELL_FORMED]]
+    for start, kind, end in base:
+        before, after = text[max(0, start - 40):start], text[end:end + 40]
+        for source in (text[start:end], spoilt(kind, text[start:end])):
+            for value in rewritten(kind, source):
+                changed, span = before + value + after, (len(before), kind, len(before) + len(value))
+                if span in proposals(changed):
+                    features = span_features(changed, span)
+                    if features[WELL_FORMED] == (source == text[start:end]):
+                        found.append((bool(features[WELL_FORMED]), features))
+    return found
+
+
 def span_features(text: str, span: Span) -> list[float]:
     """Format of a span and what stands around it."""
     start, kind, end = span
     value, around = text[start:end], text[max(0, start - 32):start].lower()
     groups = re.findall(r"\d+", value)
     digits = "".join(groups)
-    return [kind == 0, kind == 1, kind == 2, kind == 3, len(value), len(digits), len(groups),
+    named = any(w in around for w in CONTEXT[kind])
+    return [well_formed(kind, value, named), kind == 0, kind == 1, kind == 2, kind == 3, len(value), len(digits), len(groups),
             max(map(len, groups), default=0), min(map(len, groups), default=0),
             value.startswith("+"), "@" in value, value.count(" "), value.count("."), value.count("-"),
-            kind == 2 and luhn(digits), kind == 1 and all(int(g) < 256 for g in groups),
-            any(w in around for w in CONTEXT[kind]), text[start - 1:start].isalnum(), text[end:end + 1].isalnum(),
+            named, text[start - 1:start].isalnum(), text[end:end + 1].isalnum(),
             any(w in around for w in ("version", "token", "id", "no.", "#"))]
 
 
@@ -113,35 +189,28 @@ class SpanModel:
     least: float
 
 
-def fit_spans(docs: DataFrame, sample_rows: int = 20_000, wrong: float = 0.001) -> SpanModel | None:
+def fit_spans(docs: DataFrame, sample_rows: int = 20_000, wrong: float = 0.001) -> SpanModel:
     """Learn which proposals look like checked spans.
 
-    From about ``sample_rows`` documents, chosen by a hash of the id, every
-    proposal is an example: right when it equals a base span of its kind, wrong
-    when no base span touches it. A third is held back; the threshold lets
+    Examples come from about ``sample_rows`` documents, chosen by a hash of the
+    id, and from a few known values. A third is held back; the threshold lets
     through at most ``wrong`` of its wrong examples and is never below 0.9.
-    None when the sample lacks either kind of example.
     """
     share = min(1.0, sample_rows / max(1, docs.count()))
     rows = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select("text").filter(
-        F.col("text").rlike("[0-9@]"))
+        F.col("text").rlike(r"[0-9@]|\(at\)|\[at\]"))
 
     def examples(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = []
-            for text in part["text"]:
-                base, offered = base_spans(text), proposals(text)
-                found += [(True, span_features(text, s)) for s in set(base).intersection(offered)]
-                found += [(False, span_features(text, s)) for s in uncovered(text, offered, base)]
+            found = [e for text in part["text"] for e in span_examples(text)]
             yield pd.DataFrame({"right": np.array([r for r, _ in found], bool),
                                 "features": pd.Series([np.array(f, float) for _, f in found], dtype=object)})
 
-    sample = rows.mapInPandas(examples, "right boolean, features array<double>").toPandas()
+    sample = pd.concat([rows.mapInPandas(examples, "right boolean, features array<double>").toPandas(),
+                        *examples(iter([pd.DataFrame({"text": KNOWN * 5})]))])
     right = sample["right"].to_numpy(bool)
-    if right.all() or not right.any():
-        return None
     features = np.stack(sample["features"].to_list())
-    order = np.lexsort(features.T)  # the same model however the rows arrive
+    order = np.lexsort((right, *features.T))  # the same model however the rows arrive
     features, right = features[order], right[order]
     held = np.arange(len(right)) % 3 == 2
     trees = fit_trees(features[~held], right[~held].astype(float), trees=40)

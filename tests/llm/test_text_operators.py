@@ -11,7 +11,7 @@ import pytest
 from seqmark.llm.boosting import BoostedTrees, fit_trees
 from seqmark.llm.language import LanguageSamples, PhraseCounter, fit_languages, predict_languages
 from seqmark.llm.main_text import extract_main_text, main_text
-from seqmark.llm.personal_data import SpanModel, all_spans, base_spans, find_personal_data, redact
+from seqmark.llm.personal_data import SpanModel, all_spans, base_spans, find_personal_data, fit_spans, redact
 from seqmark.llm.quality import WINDOW, judge_quality, text_statistics
 from seqmark.llm.warc import read_archives, split_members, write_archives
 
@@ -142,6 +142,22 @@ def test_redaction_keeps_everything_else(spark):
     assert found[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_personal_data_in_wider_formats_is_found_and_redacted(spark):
+    # Addresses and numbers are made up for this test.
+    wide = [("anna (at) example (dot) org", "EMAIL"), ("(487) 555-7209", "PHONE"), ("4111.1111.1111.1111", "CARD"),
+            ("192 . 168 . 0 . 1", "IP")]
+    other = ["4111.1111.1111.1112", "1 000 000 000", "2024-01-15 10:30", "met @ noon. Then"]
+    rows = [(i, f"so {value} it is") for i, value in enumerate([v for v, _ in wide] + other)]
+    plain = [(100 + i, f"mail bo{i}@example.com from 10.0.0.{i}") for i in range(30)]
+    for docs in (rows, rows + plain):  # with and without plain addresses to learn from
+        docs = spark.createDataFrame(docs, "doc_id long, text string")
+        model = fit_spans(docs)
+        found = {r.doc_id: r.text for r in redact(docs, model).collect()}
+        assert [found[i] for i in range(8)] == [f"so <{k}> it is" for _, k in wide] + [f"so {v} it is" for v in other]
+        spans = {r.doc_id: r.spans for r in find_personal_data(docs, model).collect()}
+        assert spans[0] == "email:3:30" and not any(spans[i] for i in range(4, 8))
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Home<li>News</ul></nav>
 <script>var a = "</p>";</script><div class="cookie-notice">We use cookies, really.</div><article><h1>A title, short</h1>
 <p>First   <b>bold</b>&amp;\nplain text, with some length to it.<p>Second paragraph; it is also quite long, is it not?
