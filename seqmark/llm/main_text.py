@@ -5,12 +5,15 @@ share one path of tags from the root. Per path, the text and the punctuation
 per block are summed up; a path takes part of its score from all that lies in
 the same container, so that headings stay with their article. Text and
 punctuation scores are multiplied, and paths far below the best are left out.
+Short blocks (list items, table cells, subheadings) inside the container of the
+best paths belong to the article whatever their own score.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -36,6 +39,19 @@ IN_HEAD = frozenset("base link meta noscript script style template title".split(
 LISTS = frozenset(["ul", "ol", "dl", "table"])
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 LEAST_SHARE = 0.1
+STRONG_SHARE = 0.5  # of the best score: such a path shows where the article is
+# Elements that are part of a text, not a place that holds one.
+PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption "
+                  "blockquote pre hgroup details summary address".split())
+CELLS = frozenset(["td", "th"])
+
+
+@dataclass(frozen=True)
+class Block:
+    path: tuple[str, ...]  # steps from the root
+    elements: tuple[tuple[int, str], ...]  # number and tag of the same elements
+    text: str
+    linked: bool  # most of the text is links
 
 
 class BlockParser(HTMLParser):
@@ -43,19 +59,23 @@ class BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, step of the path, skipped
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.open: list[tuple[str, str, bool, int]] = []  # tag, step of the path, skipped, number
+        self.blocks: list[Block] = []
         self.text: list[str] = []
+        self.count = self.links = self.link_chars = 0  # elements so far, open links, characters in links
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        self.text = []
         if text:
-            self.blocks.append((tuple(step for tag, step, _ in self.open if tag not in INLINE), text))
+            above = [e for e in self.open if e[0] not in INLINE]
+            self.blocks.append(Block(tuple(e[1] for e in above), tuple((e[3], e[0]) for e in above), text,
+                                     2 * self.link_chars > len(text)))
+        self.text, self.link_chars = [], 0
 
     def close_open(self, tags: tuple[str, ...] | frozenset[str], stop: frozenset[str] = frozenset()) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
+                self.links -= sum(e[0] == "a" for e in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in stop:
@@ -74,7 +94,10 @@ class BlockParser(HTMLParser):
         if tag not in EMPTY:
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             skipped = tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(MARKS.search(names))
-            self.open.append((tag, f"{tag}.{names}" if names else tag, skipped or bool(self.open and self.open[-1][2])))
+            self.count += 1
+            self.links += tag == "a"
+            self.open.append((tag, f"{tag}.{names}" if names else tag, skipped or bool(self.open and self.open[-1][2]),
+                              self.count))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -82,29 +105,62 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(t == tag for t, _, _ in self.open):
+        if any(e[0] == tag for e in self.open):
             self.close_open((tag,))
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
-
-
-def select_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
-    """Texts of the blocks whose paths score well."""
+            self.link_chars += len(data) if self.links else 0
+
+
+def place_of(block: Block) -> int:
+    """How many elements lead to the one that holds the block's article: the
+    nearest ``article``, else the nearest element that is no part of a text. A
+    table cell with paragraphs holds them."""
+    tags = [tag for _, tag in block.elements]
+    if "article" in tags:
+        return len(tags) - tags[::-1].index("article")
+    size = len(tags) - (bool(tags) and tags[-1] in PARTS)
+    while size and tags[size - 1] in PARTS and not (tags[size - 1] in CELLS and size < len(tags)):
+        size -= 1
+    return size
+
+
+def select_blocks(blocks: list[Block]) -> list[str]:
+    """Texts of the blocks whose paths score well, and of those that stand with
+    them. All blocks in the element that holds a strong path are kept. The body,
+    and what the strong blocks have in common, may hold other things too: there,
+    only parts of a text that are not mostly links are kept."""
     totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
-        found = (len(text), len(PUNCTUATION.findall(text)), 1)
-        for key in (path, ("in", *path[:-1])):
+    for block in blocks:
+        found = (len(block.text), len(PUNCTUATION.findall(block.text)), 1)
+        for key in (block.path, ("in", *block.path[:-1])):
             totals[key] = [a + b for a, b in zip(totals[key], found)]
 
     def score(path: tuple[str, ...]) -> float:
         (c1, p1, n1), (c2, p2, n2) = totals[path], totals[("in", *path[:-1])]
         return (c1 / n1 + c2 / n2) / 2 * (1 + (p1 / n1 + p2 / n2) / 2)
 
-    scores = {path: score(path) for path, _ in blocks}
-    least = LEAST_SHARE * max(scores.values(), default=0)
-    return [text for path, text in blocks if scores[path] >= least]
+    scores = {path: score(path) for path in {b.path for b in blocks}}
+    best = max(scores.values(), default=0)
+    whole, mixed, common = set(), set(), None
+    for block in blocks:
+        if scores[block.path] >= STRONG_SHARE * best:
+            above = block.elements[:place_of(block)]
+            (mixed if not above or above[-1][1] in ("html", "body") else whole).add(above[-1][0] if above else 0)
+            common = above if common is None else tuple(a for a, b in zip(common, above) if a == b)
+    mixed.add(common[-1][0] if common else 0)
+
+    def stands_with(block: Block) -> bool:
+        if any(number in whole for number, _ in block.elements):
+            return True
+        size = len(block.elements)
+        while size and block.elements[size - 1][1] in PARTS:
+            size -= 1
+        return not block.linked and size < len(block.elements) and (block.elements[size - 1][0] if size else 0) in mixed
+
+    return [b.text for b in blocks if scores[b.path] >= LEAST_SHARE * best or stands_with(b)]
 
 
 def main_text(html: str | None) -> str:

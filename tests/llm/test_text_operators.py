@@ -178,6 +178,19 @@ def test_main_text_of_pages(spark):
     assert [(r.text, r.n_chars) for r in found] == [(want, len(want)), ("", 0)]
 
 
+@pytest.mark.parametrize("around", ["article", "div", "main", "body"])
+def test_short_blocks_stay_with_their_article(around):
+    long = "Words, and more words, stand here; they go on, and on. " * 6
+    short = ["Title", "Part", "one", "two", "cell", "1", "A cat", "End"]
+    body = ("<h1>Title</h1><p>{0}</p><h2>Part</h2><ul><li>one<li>two</ul><p>{0}</p><table><tr><td>cell<td>1</table>"
+            "<figure><img><figcaption>A cat</figcaption></figure><p>{0}</p><h3>End</h3>").format(long)
+    page = f"<ul><li><a href=x>Home</a></ul><div>Log in</div><{around}>{body}</{around}><div><a href=y>More</a></div>"
+    found = main_text(page).split("\n")
+    assert [t for t in found if t != long.strip()] == short and len(found) == len(short) + 3
+    one = f"<{around}><h1>Title</h1><h2>Part</h2><p>{long * 6}</p></{around}>"
+    assert main_text(one).split("\n")[:2] == ["Title", "Part"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "".join(f"{i} " for i in range(3_000_000))  # over 16 MB: its member does not end in a zero byte
     pages = [(5, "http://a/\n x", "<p>é</p>"), (3, "http://b", "<p>é</p>"), (7, None, None), (8, "", ""), (9, "http://c", large)]
