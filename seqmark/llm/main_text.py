@@ -25,10 +25,17 @@ from seqmark.llm.text import free_name, other_columns
 # Elements that never hold article text.
 SKIPPED = frozenset("head title script style noscript template nav header footer aside form button select "
                     "textarea iframe object svg canvas menu dialog".split())
-# Words in a class, id or role that mark notices, adverts, comments and the like.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
-                   r"modal|nav\w*|newsletter|notices?|pager|popup|promo\w*|related|replies|share|sharing|sidebar|"
-                   r"social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+# Names in a class, id or role that mark notices, adverts, comments and the like: a listed word, alone or with others
+# that only say where or what kind of box it is. "has-sidebar" and "related-work" mark nothing.
+MARK = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|"
+        r"navigation|newsletter|notices?|pager|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
+        r"subscribe|widget)")
+BOX = (r"(?:area|articles?|bar|block|bottom|box|buttons?|container|form|global|icons?|inner|items?|left|links?|list|main|"
+       r"outer|page|posts?|primary|right|secondary|section|site|thread|top|wrap|wrapper|\d+)")
+MARKS = re.compile(rf"(?<!\S)(?:{BOX}[_-]+)*{MARK}(?:[_-]+(?:{MARK}|{BOX}))*(?!\S)", re.I)
+# Marks of places that hold articles of their own, which are not the page's.
+OTHERS = re.compile(r"comment|disqus|related|replies", re.I)
+BULK = 2 / 3  # of the page's text: no element with so much is skipped for its name
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -55,14 +62,22 @@ class Block:
 
 
 class BlockParser(HTMLParser):
-    """Blocks of text with the path of tags above them, in page order."""
+    """Blocks of text with the path of tags above them, in page order.
+    Elements whose number is in ``spared`` are not skipped for their names."""
 
-    def __init__(self) -> None:
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, int]] = []  # tag, step of the path, skipped, number
+        self.open: list[tuple[str, str, int, int]] = []  # tag, step, skipped (1 for a name, 2 for a tag), number
         self.blocks: list[Block] = []
         self.text: list[str] = []
         self.count = self.links = self.link_chars = 0  # elements so far, open links, characters in links
+        self.spared = spared
+        self.seen = self.articles = 0  # characters and articles so far, those skipped for a name included
+        self.marked: dict[int, list[int]] = {}  # by number: seen and articles in it; less those before it while open
+        self.holders: set[int] = set()  # marked elements whose articles are not the page's
+        self.inside = 0  # open articles
+        self.free = False  # an article with text stands outside all marked elements
+        self.beside: set[int] = set()  # marked elements that are in no article
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -72,11 +87,28 @@ class BlockParser(HTMLParser):
                                      2 * self.link_chars > len(text)))
         self.text, self.link_chars = [], 0
 
+    def leave(self, place: int) -> None:
+        """Close all open elements from a place on."""
+        for tag, _, _, number in self.open[place:]:
+            self.links -= tag == "a"
+            self.inside -= tag in ("article", "main")
+            if number in self.marked:
+                self.marked[number][0] += self.seen
+                self.marked[number][1] += self.articles
+        del self.open[place:]
+
+    def wrongly_marked(self) -> frozenset[int]:
+        """Marked elements that hold the page's article or, where no article
+        stands beside them, most of its text. Asked after the end of the page."""
+        self.leave(0)
+        return frozenset(n for n, (size, articles) in self.marked.items()
+                         if size and (articles and n not in self.holders or size >= BULK * self.seen
+                                  and not (self.free and n in self.beside)))
+
     def close_open(self, tags: tuple[str, ...] | frozenset[str], stop: frozenset[str] = frozenset()) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
-                self.links -= sum(e[0] == "a" for e in self.open[i:])
-                del self.open[i:]
+                self.leave(i)
                 return
             if self.open[i][0] in stop:
                 return
@@ -93,10 +125,19 @@ class BlockParser(HTMLParser):
                 self.close_open(SAME_KIND[tag], LISTS)
         if tag not in EMPTY:
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            skipped = tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(MARKS.search(names))
             self.count += 1
             self.links += tag == "a"
-            self.open.append((tag, f"{tag}.{names}" if names else tag, skipped or bool(self.open and self.open[-1][2]),
+            self.articles += tag in ("article", "main")
+            self.inside += tag in ("article", "main")
+            marked = tag not in ("html", "body", "article", "main") and self.count not in self.spared and MARKS.search(names)
+            if marked and tag not in SKIPPED:
+                self.marked[self.count] = [-self.seen, -self.articles]
+                if not self.inside:
+                    self.beside.add(self.count)
+                if OTHERS.search(marked.group()) or any(e[0] == "article" for e in self.open):
+                    self.holders.add(self.count)
+            above = self.open[-1][2] if self.open else 0
+            self.open.append((tag, f"{tag}.{names}" if names else tag, max(above, 2 if tag in SKIPPED else int(bool(marked))),
                               self.count))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,8 +150,12 @@ class BlockParser(HTMLParser):
             self.close_open((tag,))
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        skipped = self.open[-1][2] if self.open else 0
+        if skipped < 2:
+            self.seen += len(data.strip())
+        if not skipped:
             self.text.append(data)
+            self.free = self.free or self.inside > 0 and not data.isspace()
             self.link_chars += len(data) if self.links else 0
 
 
@@ -163,15 +208,22 @@ def select_blocks(blocks: list[Block]) -> list[str]:
     return [b.text for b in blocks if scores[b.path] >= LEAST_SHARE * best or stands_with(b)]
 
 
+def read_blocks(html: str, spared: frozenset[int] = frozenset()) -> BlockParser:
+    parser = BlockParser(spared)
+    parser.feed(html)
+    parser.close()
+    parser.end_block()
+    return parser
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line, white space within a block made one
     space. Null and pages without article text give an empty string."""
     if not html:
         return ""
-    parser = BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
+    parser = read_blocks(html)
+    if spared := parser.wrongly_marked():
+        parser = read_blocks(html, spared)
     return "\n".join(select_blocks(parser.blocks))
 
 

@@ -191,6 +191,16 @@ def test_short_blocks_stay_with_their_article(around):
     assert main_text(one).split("\n")[:2] == ["Title", "Part"]
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "with-header", "no-comments", "sidebar-left", "widget"])
+def test_names_of_wrappers_do_not_hide_the_article(name):
+    text = "Words, and more words, stand here; they go on, and on. " * 6
+    notice = '<div class="cookie-banner">We use cookies, as all do.</div><div id="comments"><article>Nice, thanks.</article></div>'
+    for inner in (f"<article><p>{text}</p></article>", f"<main><p>{text}</p></main>", f"<p>{text}</p>"):
+        assert main_text(f'<div class="{name}">{inner}</div>{notice}') == text.strip()
+        assert main_text(f'<div class="{name}">{inner}{notice}</div>') == text.strip()
+    assert main_text(f'<div class="ad">{text}</div><article><p>Short.</p></article>') == "Short."
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "".join(f"{i} " for i in range(3_000_000))  # over 16 MB: its member does not end in a zero byte
     pages = [(5, "http://a/\n x", "<p>é</p>"), (3, "http://b", "<p>é</p>"), (7, None, None), (8, "", ""), (9, "http://c", large)]
