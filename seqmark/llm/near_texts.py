@@ -197,7 +197,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     about ``block_shingles``. Of a group that fills several blocks, each is
     checked by itself first; then one text per block, and after that every
     text still outside the group's largest component, is compared with all
-    other blocks. So no link between components is lost at any size.
+    other blocks. So no link between components is lost at any size. These
+    visitors come in parts of about ``block_shingles`` too, so that a task holds
+    one block and one part, however few links a group has.
     """
     folder = job_folder(spark, "near-texts")
 
@@ -244,14 +246,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
         part["root"] = part["doc_id"]
         for _, rows in part.groupby("group"):
             part.loc[rows.index, "root"] = rows["doc_id"].to_numpy()[linked(rows["set"].tolist(), percent)]
-        return part[["doc_id", "group", "blocks", "block", "root"]]
+        part["size"] = part["set"].map(len)
+        return part[["doc_id", "group", "blocks", "block", "root", "size"]]
 
     local = grouped.groupBy("task").applyInPandas(
-        check, "doc_id long, group long, blocks long, block long, root long").checkpoint()
+        check, "doc_id long, group long, blocks long, block long, root long, size long").checkpoint()
     found = local.select(F.col("doc_id").alias("node"), "root")
     split = local.filter("blocks > 1")
     if not split.isEmpty():
-        found = _join_blocks(spark, split, texts, found, width, percent)
+        found = _join_blocks(spark, split, texts, found, width, percent, block_shingles)
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "rep", "doc_id"))
     return (sets.join(distinct.select("set_key", F.col("doc_id").alias("rep")), "set_key", "left")
@@ -260,8 +263,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
+def _meetings(members: DataFrame, guests: DataFrame, block_shingles: int) -> DataFrame:
+    """Who meets in which task, named by ``group``, ``block`` and ``part``: a
+    block's members, and a part of the group's guests from other blocks. Every
+    guest meets all members of the other blocks once."""
+    parts = guests.groupBy("group").agg(F.ceil(F.sum("size") / block_shingles).alias("parts"))
+    numbers = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    home = members.join(parts, "group").withColumn("part", F.explode(numbers)).withColumn("guest", F.lit(False))
+    visits = (guests.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), "parts"))
+              .withColumn("to", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .filter("to != block").withColumn("block", F.col("to")).withColumn("guest", F.lit(True)))
+    columns = ["doc_id", "group", "block", "part", "root", "size", "guest"]
+    return home.select(*columns).union(visits.select(*columns))
+
+
 def _join_blocks(spark: SparkSession, split: DataFrame, texts: DataFrame, found: DataFrame, width: int,
-                 percent: int) -> DataFrame:
+                 percent: int, block_shingles: int) -> DataFrame:
     """Links between the blocks of large groups, added to ``found``."""
 
     def meet(part: pd.DataFrame) -> pd.DataFrame:
@@ -285,11 +302,7 @@ def _join_blocks(spark: SparkSession, split: DataFrame, texts: DataFrame, found:
                    .agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
         marked = now.join(largest, scope)
         guests = marked.filter("doc_id = largest" if first_round else "root != largest")
-        visits = (guests.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                  .filter("to != block").select("doc_id", "group", F.col("to").cast("long").alias("block"), "root",
-                                                F.lit(True).alias("guest")))
-        home = now.select("doc_id", "group", "block", "root", F.lit(False).alias("guest"))
-        met = (home.union(visits).join(texts, "doc_id").groupBy("group", "block")
+        met = (_meetings(now, guests, block_shingles).join(texts, "doc_id").groupBy("group", "block", "part")
                .applyInPandas(meet, "a long, b long").checkpoint())
         links = links.union(met)
         found = connected_components(spark, links)

@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from seqmark.llm.components import connected_components
 from seqmark.llm.mixing import mix_sources, repeat_documents
-from seqmark.llm.near_texts import near_duplicates, shingle_sets, sketches
+from seqmark.llm.near_texts import _meetings, near_duplicates, shingle_sets, sketches
 from seqmark.llm.near_vectors import near_vectors
 from seqmark.llm.packing import best_fit, pack_documents
 from seqmark.llm.text import word_count
@@ -59,6 +59,16 @@ def test_near_texts_equal_a_full_comparison(spark, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_meetings_of_a_group_with_few_links_stay_small(spark):
+    rows = [(i, 1, 10, i % 10, i, 10) for i in range(1000)]  # 10 blocks of 1,000 shingles, no text linked
+    members = spark.createDataFrame(rows, "doc_id long, group long, blocks long, block long, root long, size long")
+    met = _meetings(members, members.filter("doc_id > 0"), 1000).toPandas()
+    tasks = met.groupby(["group", "block", "part"])
+    assert tasks["size"].sum().max() <= 3000
+    pairs = {(g, h) for _, t in tasks for g in t.doc_id[t.guest] for h in t.doc_id[~t.guest]}
+    assert pairs == {(g, h) for g in range(1, 1000) for h in range(1000) if g % 10 != h % 10}
+
+
 def test_near_texts_of_an_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "a b c d")], "doc_id long, text string")
     assert near_duplicates(spark, docs.limit(0)).count() == 0
