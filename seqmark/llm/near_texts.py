@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from seqmark.llm.components import connected_components
 from seqmark.session import job_folder
 
-BANDS, ROWS = 32, 8
-PLACES = BANDS * ROWS
+PLACES = 256
+MISSED = 5e-5  # at most this chance that a pair at the least similarity shares no band
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 CHARS_AT_ONCE = 4_000_000  # of texts that are sketched together
 EMPTY = np.uint64(2**64 - 1)
@@ -110,11 +110,19 @@ def sketches(sets: list[np.ndarray], places: int = PLACES) -> np.ndarray:
     return out
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and rows in each: as many rows as possible while a pair
+    with ``percent`` percent similarity shares a band almost surely."""
+    rows = max((r for r in range(1, PLACES + 1) if (1 - (percent / 100) ** r) ** (PLACES // r) <= MISSED), default=1)
+    return PLACES // rows, rows
+
+
+def band_keys(sketch: np.ndarray, percent: int) -> np.ndarray:
     """One 64-bit key per band, different between bands."""
-    parts = sketch.reshape(len(sketch), BANDS, ROWS)
-    key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2])
-    for i in range(ROWS):
+    bands, rows = band_shape(percent)
+    parts = sketch[:, :bands * rows].reshape(len(sketch), bands, rows)
+    key = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), parts.shape[:2])
+    for i in range(rows):
         key = _mix(key * np.uint64(3) + parts[:, :, i])
     return key.view(np.int64)
 
@@ -192,8 +200,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     null.
 
     Equal sets are one text from the start, so copies cost nothing further. A
-    pair at 85 percent is missed by all bands with a chance of 4 in 100,000; a
-    chain of other links usually still joins it. Groups are checked in blocks of
+    pair at exactly ``percent`` percent is missed by all bands with a chance of
+    at most 5 in 100,000; a chain of other links usually still joins it. Groups are checked in blocks of
     about ``block_shingles``. Of a group that fills several blocks, each is
     checked by itself first; then one text per block, and after that every
     text still outside the group's largest component, is compared with all
@@ -211,7 +219,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].iloc[rows].to_numpy(), "n_shingles": [len(s) for s in sets],
                     "set_key": [f"{a:016x}{b:016x}" if len(s) else None for s, (a, b) in zip(sets, sums)],
-                    "bands": list(band_keys(sketches(sets)))})
+                    "bands": list(band_keys(sketches(sets), percent))})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     texts.mapInPandas(measure, "doc_id long, n_shingles long, set_key string, bands array<long>").write.parquet(

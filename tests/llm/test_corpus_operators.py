@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from seqmark.llm.components import connected_components
 from seqmark.llm.mixing import mix_sources, repeat_documents
-from seqmark.llm.near_texts import _meetings, near_duplicates, shingle_sets, sketches
+from seqmark.llm.near_texts import _meetings, band_keys, band_shape, near_duplicates, shingle_sets, sketches
 from seqmark.llm.near_vectors import near_vectors
 from seqmark.llm.packing import best_fit, pack_documents
 from seqmark.llm.text import word_count
@@ -59,6 +59,13 @@ def test_near_texts_equal_a_full_comparison(spark, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_pairs_at_the_least_similarity_share_a_band():
+    assert band_shape(80) == (42, 6) and band_shape(85) == (32, 8)
+    numbers = np.random.default_rng(1).integers(0, 2**63, (3000, 100), dtype=np.uint64)
+    a, b = (band_keys(sketches(list(numbers[:, part])), 80) for part in (slice(0, 90), slice(10, 100)))
+    assert (a == b).any(1).all()
+
+
 def test_meetings_of_a_group_with_few_links_stay_small(spark):
     rows = [(i, 1, 10, i % 10, i, 10) for i in range(1000)]  # 10 blocks of 1,000 shingles, no text linked
     members = spark.createDataFrame(rows, "doc_id long, group long, blocks long, block long, root long, size long")
