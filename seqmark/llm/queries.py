@@ -4,9 +4,12 @@ returns the job's whole result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqmark.llm.infilling import fill_in_middle, restored_text
 from seqmark.llm.language import fit_languages, predict_languages
 from seqmark.llm.main_text import extract_main_text
 from seqmark.llm.mixing import mix_sources
@@ -16,6 +19,7 @@ from seqmark.llm.packing import pack_documents
 from seqmark.llm.personal_data import find_personal_data, fit_spans
 from seqmark.llm.quality import fit_quality, judge_quality
 from seqmark.llm.text import word_count
+from seqmark.llm.token_counts import count_tokens
 from seqmark.llm.url_rules import judge_urls
 from seqmark.llm.warc import read_archives, write_archives
 from seqmark.session import job_folder
@@ -95,3 +99,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return near_vectors(spark, _table(spark, data_dir, "embeddings", "vec_id", "embedding"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, by the byte-level BPE vocabulary in the folder
+    that the environment variable TOKENIZER_DIR names, and whether they exceed
+    1,024."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = count_tokens(_table(spark, data_dir, "documents", "doc_id", "text"), vocabulary)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at two line ends, its middle moved to the end: form,
+    sizes, and hashes of the result and of the text restored from it."""
+    cut = fill_in_middle(_table(spark, data_dir, "documents", "doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
