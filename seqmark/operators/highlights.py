@@ -35,7 +35,7 @@ def _array_columns(payload: str, prefix: str) -> list[Column]:
     return cols
 
 
-def _file_struct(prefix: str, source: str) -> Column:
+def _file_struct(prefix: str, source: str, with_selection: bool) -> Column:
     """Decoded arrays of one file -> struct(ok, slots)."""
     xs, st, lb, tx, cc = (F.col(f"{prefix}_{n}") for n in ("x", "s", "l", "t", "c"))
     ok = F.lit(True)
@@ -62,6 +62,7 @@ def _file_struct(prefix: str, source: str) -> Column:
             F.when(~deleted, F.transform(raw_coords, is_px_value)).alias("coords_px"),
             page_w.alias("page_w"),
             page_h.alias("page_h"),
+            *([F.when(~deleted, z["t"]).alias("selected_text")] if with_selection else []),
         )
 
     return F.struct(ok.alias("ok"), F.when(ok, F.transform(zipped, slot)).alias("slots"))
@@ -71,7 +72,7 @@ def _live(slot: Column) -> Column:
     return ~slot["is_deleted"]
 
 
-def decode_highlight_files(current: DataFrame) -> DataFrame:
+def decode_highlight_files(current: DataFrame, with_selection: bool = False) -> DataFrame:
     """Per contract seen in the exports: the status of its annotation files
     and, when both decode, ``slots``: main slots then edits slots, so the
     array position is ``slot_idx``.
@@ -80,6 +81,8 @@ def decode_highlight_files(current: DataFrame) -> DataFrame:
     even arrays), ``length_mismatch`` and ``bad_label`` (over live slots),
     ``rows_ok`` (segments_ok and neither check failed).
 
+    ``with_selection`` adds each slot's text as the annotator selected it.
+
     Each payload is parsed once, in its own projection, and its arrays are
     decoded in the next one, so no JSON text is parsed twice.
     """
@@ -94,8 +97,8 @@ def decode_highlight_files(current: DataFrame) -> DataFrame:
     arrays = parsed.select(*keep, "has_main", "has_edits",
                            *_array_columns("m_obj", "m"), *_array_columns("e_obj", "e"))
     files = arrays.select(*keep, "has_main", "has_edits",
-                          _file_struct("m", "main").alias("main"),
-                          _file_struct("e", "edits").alias("edits"))
+                          _file_struct("m", "main", with_selection).alias("main"),
+                          _file_struct("e", "edits", with_selection).alias("edits"))
     main_ok = F.col("has_main") & F.col("main.ok")
     edits_ok = ~F.col("has_edits") | F.col("edits.ok")
     segments_ok = main_ok & edits_ok

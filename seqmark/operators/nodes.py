@@ -17,12 +17,10 @@ from seqmark.functions.columns import (ascii_only, char_length, corrected, decod
 NODES_PAYLOAD_SCHEMA = "struct<xpaths:string, segmentedTexts:string>"
 
 
-def decode_node_files(current: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
-    """Per contract with a current nodes file: ``decoded`` (true when the
-    payload holds equal-length string arrays without nulls), ``n_pairs``,
-    and ``kept``, the array of kept (xpath, text) pairs in order.
-    ``corrections`` replaces pairs before the filter: per contract a map from
-    a pair's position to its new values, null when it was removed."""
+def decoded_arrays(current: DataFrame) -> DataFrame:
+    """Per contract with a current nodes file: its arrays of xpaths (``xs``) and
+    texts (``ts``), and whether it is ``decoded``: both are string arrays of one
+    length without nulls."""
     files = current.where(F.col("nodes_payload").isNotNull()).select(
         "contract_id",
         F.col("nodes_export_id").alias("export_id"),
@@ -37,6 +35,17 @@ def decode_node_files(current: DataFrame, corrections: DataFrame | None = None)
     xs, ts = F.col("xs"), F.col("ts")
     decoded = (xs.isNotNull() & ts.isNotNull() & (F.size(xs) == F.size(ts))
                & ~F.exists(xs, lambda x: x.isNull()) & ~F.exists(ts, lambda t: t.isNull()))
+    return files.withColumn("decoded", decoded)
+
+
+def decode_node_files(current: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
+    """Per contract with a current nodes file: ``decoded`` (true when the
+    payload holds equal-length string arrays without nulls), ``n_pairs``,
+    and ``kept``, the array of kept (xpath, text) pairs in order.
+    ``corrections`` replaces pairs before the filter: per contract a map from
+    a pair's position to its new values, null when it was removed."""
+    files = decoded_arrays(current)
+    xs, ts, decoded = F.col("xs"), F.col("ts"), F.col("decoded")
     pairs = F.arrays_zip(xs.alias("xpath"), ts.alias("text"))
     if corrections is not None:
         files = files.join(corrections, "contract_id", "left")
@@ -44,7 +53,7 @@ def decode_node_files(current: DataFrame, corrections: DataFrame | None = None)
     kept = F.filter(pairs, lambda p: p["text"].isNotNull() & ~is_hidden_or_blank_xpath(p["xpath"]))
     return files.select(
         "contract_id", "export_id", "exported_at",
-        decoded.alias("decoded"),
+        "decoded",
         F.when(decoded, F.size(xs)).alias("n_pairs"),
         F.when(decoded, kept).alias("kept"),
     )

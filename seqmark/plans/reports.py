@@ -5,34 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqmark.functions.columns import decode_string_array, is_hidden_or_blank_xpath
-from seqmark.operators.nodes import NODES_PAYLOAD_SCHEMA
+from seqmark.functions.columns import is_hidden_or_blank_xpath
+from seqmark.operators.nodes import decoded_arrays
+from seqmark.sources.pages import resolved_xpaths
 
 
-def xpath_validity_counts(node_files: DataFrame, current: DataFrame,
-                          page_nodes: DataFrame) -> DataFrame:
-    """Classify every xpath of each decodable current nodes file:
-    ``resolvable`` (the contract's saved page has a text node at that xpath),
-    else ``filtered`` (under script/noscript, or blank) or ``problem``;
-    counted per contract. ``has_page`` tells whether a page was fetched.
-    """
-    good = node_files.where("decoded").select("contract_id")
-    files = current.join(good, "contract_id", "left_semi")
-    obj = F.from_json(F.col("nodes_payload"), NODES_PAYLOAD_SCHEMA)
-    xpaths = files.select("contract_id",
-                          F.explode(decode_string_array(obj["xpaths"])).alias("xpath"))
-    page_xpaths = page_nodes.where("xpath != ''").select("contract_id", "xpath").distinct().withColumn(
-        "on_page", F.lit(True))
-    pages = page_nodes.select("contract_id").distinct().withColumn("has_page", F.lit(True))
-    joined = xpaths.join(page_xpaths, ["contract_id", "xpath"], "left")
-    cls = (F.when(F.col("on_page"), F.lit("resolvable"))
-           .when(is_hidden_or_blank_xpath(F.col("xpath")), F.lit("filtered")).otherwise(F.lit("problem")))
-    classed = joined.select("contract_id", cls.alias("cls"))
-    counts = classed.groupBy("contract_id").agg(
-        F.count_if(F.col("cls") == "resolvable").alias("n_resolvable"),
-        F.count_if(F.col("cls") == "filtered").alias("n_filtered"),
-        F.count_if(F.col("cls") == "problem").alias("n_problem"),
-    )
-    return counts.join(pages, "contract_id", "left").select(
-        "contract_id", "n_resolvable", "n_filtered", "n_problem",
-        F.coalesce("has_page", F.lit(False)).alias("has_page"))
+def xpath_validity(contract_pages: DataFrame, current_node_files: DataFrame) -> DataFrame:
+    """One row per saved page and xpath of its contract's nodes file, before any
+    filter, with its ``status``: ``resolvable`` when the xpath leads to an
+    element of the page; else ``filtered`` (under script or noscript, or blank)
+    or ``problem``. A file's xpaths meet their page as one array, so nothing is
+    joined xpath by xpath."""
+    files = decoded_arrays(current_node_files).where("decoded").select("contract_id", F.col("xs").alias("xpaths"))
+    pages = contract_pages.where("html is not null").select("page_id", "contract_id", "html").join(files, "contract_id")
+    checked = resolved_xpaths(pages).select(
+        "page_id", "contract_id", F.posexplode(F.arrays_zip("xpaths", "found")).alias("node_idx", "x"))
+    xpath = F.col("x.xpaths")
+    status = (F.when(F.col("x.found"), "resolvable")
+              .when(is_hidden_or_blank_xpath(xpath) | (F.trim(xpath) == ""), "filtered").otherwise("problem"))
+    return checked.select("page_id", F.col("node_idx").cast("int").alias("node_idx"), "contract_id",
+                          xpath.alias("xpath"), status.alias("status"))
+
+
+def xpath_status_counts(xpaths: DataFrame) -> DataFrame:
+    """Xpaths per contract and status."""
+    return xpaths.groupBy("contract_id", "status").agg(F.count(F.lit(1)).alias("n_xpaths"))

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from seqmark.constants import BOX_OVERLAP_THRESHOLD
 from seqmark.functions.columns import newline_to_space
-from seqmark.operators import (alignment, highlights, matching, nodes, registry, sections, segments,
+from seqmark.operators import (alignment, highlights, matching, nodes, registry, sections, segments, selections,
                                tokens)
+from seqmark.plans import annotation_files, reports
+from seqmark.plans.folder_import import folder_workload
 from seqmark.plans.workload import Workload
 from seqmark.session import checkpoint_dir, job_folder
 from seqmark.sources import sinks
+from seqmark.sources.export_folder import read_export_files
+from seqmark.sources.named_files import write_named_files
 
 DEFAULT_SEARCH_LITERAL = "agreement"
 
@@ -567,11 +571,15 @@ def page_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _w(spark, data_dir).page_nodes
 
 
-def xpath_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported node xpaths classified against the saved page, counted per contract."""
-    from seqmark.plans.reports import xpath_validity_counts
+def xpath_validity(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Whether every exported xpath leads to an element of its contract's saved
+    page; the numbers per contract and status are written to ``counts`` in ``out_root``."""
     w = _w(spark, data_dir)
-    return xpath_validity_counts(w.node_files, w.current_node_files, w.page_nodes)
+    root = _out(spark, out_root, "xpath_validity")
+    sinks.write_table(reports.xpath_validity(w.contract_pages, w.current_node_files), f"{root}/xpaths")
+    xpaths = sinks.read_table(spark, f"{root}/xpaths", ["page_id", "node_idx", "contract_id", "xpath", "status"])
+    sinks.write_table(reports.xpath_status_counts(xpaths), f"{root}/counts")
+    return xpaths
 
 
 
@@ -691,3 +699,20 @@ def tagged_contract_files(spark: SparkSession, data_dir: str, out_root: str | No
 def prediction_mismatch_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gold tag: pieces carrying it and how many of them the model got wrong."""
     return tokens.mismatch_tally(tokens.prediction_flags(_w(spark, data_dir).prediction_records))
+
+
+def merged_annotation_files(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """One up-to-date annotation file per contract, with edits appended and
+    logged deletions applied, written below ``out_root`` (no such file may exist
+    there yet); returns the slots read back from the files."""
+    root = f"{_out(spark, out_root, 'merged_annotation_files')}/annotations"
+    write_named_files(annotation_files.merged_files(_w(spark, data_dir)), root)
+    files = read_export_files(spark, root)
+    return annotation_files.file_slots(folder_workload(spark, files), files)
+
+
+def selection_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each annotation's selected text divided over its page nodes, and where
+    the stored pieces differ."""
+    w = _w(spark, data_dir)
+    return selections.selection_split(w.contract_nodes, annotation_files.full_slots(w))

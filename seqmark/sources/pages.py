@@ -6,176 +6,59 @@ with non-blank text yields an empty xpath, since it has no element chain.
 An xpath step carries ``[k]`` only when the parent has more than one child
 element of that name.
 
-Pages are independent, so the extraction runs per page inside
-``mapInPandas`` with the standard library HTML tokenizer; tree building
-follows the browser's main recovery rules (void elements, implicitly
-closed paragraphs, list items and cells, inserted table bodies).
+Pages are independent, so their trees are built per page inside
+``mapInPandas``.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
-        "source", "track", "wbr"}
-# Start tags that close an open <p>.
-CLOSES_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset",
-            "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
-            "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
-# Elements beyond which a start tag does not close an open one of its kind.
-SCOPE_ENDS = {"p": {"table", "td", "th", "caption", "button", "object"}, "li": {"ul", "ol", "menu", "table"},
-              "td": {"table"}, "th": {"table"}, "tr": {"table"}}
+from seqmark.sources.page_tree import Element, found_xpaths, page_tree
 
 PAGE_NODES_SCHEMA = "page_id long, contract_id long, node_order int, xpath string, text string"
 
 
-class _Element:
-    __slots__ = ("name", "parent", "children", "counts", "nth")
-
-    def __init__(self, name, parent):
-        self.name = name
-        self.parent = parent
-        self.children = []
-        self.counts = {}
-        self.nth = 1
-        if parent is not None:
-            self.nth = parent.counts[name] = parent.counts.get(name, 0) + 1
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.document = _Element("#document", None)
-        self.html = None
-        self.body = None
-        self.stack = [self.document]
-
-    def _open(self, name):
-        parent = self.stack[-1]
-        el = _Element(name, parent)
-        parent.children.append(el)
-        if name not in VOID:
-            self.stack.append(el)
-        return el
-
-    def _close_in_scope(self, name):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].name == name:
-                del self.stack[i:]
-                return
-            if self.stack[i].name in SCOPE_ENDS[name]:
-                return
-
-    def _close(self, name):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].name == name:
-                del self.stack[i:]
-                return
-
-    def _ensure_body(self):
-        if self.html is None:
-            self.html = self._open("html")
-        if self.body is None and self.stack[-1].name in ("html", "#document"):
-            self.stack = [self.document, self.html]
-            self.body = self._open("body")
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "html":
-            if self.html is None:
-                self.html = self._open("html")
-            return
-        if tag == "head":
-            if self.html is None:
-                self.html = self._open("html")
-            self._open("head")
-            return
-        if tag == "body":
-            if self.html is None:
-                self.html = self._open("html")
-            self.stack = [self.document, self.html]
-            self.body = self._open("body")
-            return
-        if self.body is None and tag not in ("title", "meta", "link", "script", "style", "base"):
-            self._ensure_body()
-        if tag in CLOSES_P:
-            self._close_in_scope("p")
-        if tag == "li":
-            self._close_in_scope("li")
-        if tag in ("td", "th"):
-            self._close_in_scope("td")
-            self._close_in_scope("th")
-        if tag == "tr":
-            self._close_in_scope("tr")
-            if self.stack[-1].name == "table":
-                self._open("tbody")
-        self._open(tag)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self._close(tag)
-
-    def handle_endtag(self, tag):
-        if tag in ("html", "body"):
-            return
-        if tag == "head":
-            self._close("head")
-            return
-        self._close(tag)
-
-    def handle_data(self, data):
-        if self.stack[-1] is self.document or self.stack[-1] is self.html:
-            if not data.strip():
-                return
-            self._ensure_body()
-        self.stack[-1].children.append(("#text", data))
-
-    def handle_comment(self, data):
-        self.stack[-1].children.append(("#comment", data))
-
-
-def _step(el: _Element) -> str:
-    return f"/{el.name}[{el.nth}]" if el.parent.counts[el.name] > 1 else f"/{el.name}"
-
-
-def _xpath(el: _Element, cache: dict) -> str:
-    path = []
-    while el.parent is not None and id(el) not in cache:
-        path.append(el)
-        el = el.parent
-    found = cache.get(id(el), "")
-    for el in reversed(path):
-        found = cache[id(el)] = found + _step(el)
-    return found
+def _steps(parent: Element) -> list[str]:
+    """The xpath step of every child element."""
+    names, seen = Counter(e.name for e in parent.elements()), Counter()
+    out = []
+    for child in parent.elements():
+        seen[child.name] += 1
+        out.append(f"/{child.name}[{seen[child.name]}]" if names[child.name] > 1 else f"/{child.name}")
+    return out
 
 
 def walk_page(html: str) -> list[tuple[str, str]]:
     """(xpath, text) of every non-blank text node under the body, in order."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    if builder.body is None:
-        return []
-    return _walk(builder.body)
-
-
-def _walk(body: _Element) -> list[tuple[str, str]]:
-    cache: dict = {}
-    out = []
-    todo = [(body, None)]
+    body = page_tree(html).body
+    step_of, xpath_of = {id(body): "/body", id(body.parent): "/html"}, {}
+
+    def xpath(element: Element) -> str:
+        path = []
+        while element.name != "#document" and id(element) not in xpath_of:
+            path.append(element)
+            element = element.parent
+        found = xpath_of.get(id(element), "")
+        for element in reversed(path):
+            found = xpath_of[id(element)] = found + step_of[id(element)]
+        return found
+
+    out, todo = [], [(body, None)]
     while todo:
         node, parent = todo.pop()
-        if isinstance(node, _Element):
+        if isinstance(node, Element):
+            step_of.update(zip(map(id, node.elements()), _steps(node)))
             todo.extend((c, node) for c in reversed(node.children))
             continue
         kind, data = node
         text = data.strip()
-        if not text:
-            continue
-        out.append(("" if kind == "#comment" else _xpath(parent, cache), text))
+        if text:
+            out.append(("" if kind == "#comment" else xpath(parent), text))
     return out
 
 
@@ -199,3 +82,14 @@ def page_nodes(contract_pages: DataFrame) -> DataFrame:
     """(page_id, contract_id, node_order, xpath, text) for every fetched page."""
     pages = contract_pages.where("html is not null").select("page_id", "contract_id", "html")
     return pages.mapInPandas(_extract, PAGE_NODES_SCHEMA)
+
+
+def resolved_xpaths(pages: DataFrame) -> DataFrame:
+    """``pages`` (html, xpaths and other columns) with ``found``: for each xpath
+    whether it leads to an element of the page."""
+
+    @F.pandas_udf("array<boolean>")
+    def find(html: pd.Series, xpaths: pd.Series) -> pd.Series:
+        return pd.Series([found_xpaths(page_tree(h).document, list(x)) for h, x in zip(html, xpaths)], dtype=object)
+
+    return pages.withColumn("found", find("html", "xpaths"))

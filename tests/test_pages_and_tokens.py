@@ -10,8 +10,9 @@ import naive
 from builders import exports_frame, node_file
 from seqmark import queries as Q
 from seqmark.operators import token_zip
-from seqmark.plans.reports import xpath_validity_counts
+from seqmark.plans.reports import xpath_status_counts, xpath_validity
 from seqmark.plans.workload import Workload
+from seqmark.sources.page_tree import found_xpaths, page_tree
 from seqmark.sources.pages import page_nodes, walk_page
 from test_pipeline_vs_naive import bag, spark_bag
 
@@ -44,17 +45,42 @@ def test_page_nodes_skips_failed_fetches(spark):
     assert not [g for g in got if g[0] == 2]
 
 
+@pytest.mark.parametrize("html, found", [
+    ("<p><b>x<p>y", [("/html/body/p[1]/b", "x"), ("/html/body/p[2]/b", "y")]),
+    ("<b>1<p>2</b>3", [("/html/body/b", "1"), ("/html/body/p/b", "2"), ("/html/body/p", "3")]),
+    ("<i><b>t</i>u</b>v", [("/html/body/i/b", "t"), ("/html/body/b", "u"), ("/html/body", "v")]),
+    ("a</p><p>b", [("/html/body", "a"), ("/html/body/p[2]", "b")]),
+    ("<table>x<tr><td>y</table>z", [("/html/body", "x"), ("/html/body/table/tbody/tr/td", "y"), ("/html/body", "z")]),
+    ("<p><b>1<table><td>2</table>3", [("/html/body/p/b", "1"), ("/html/body/b/table/tbody/tr/td", "2"), ("/html/body/b", "3")]),
+    ("<title>T</title><noscript><p>q</p></noscript><h1>a<h2>b", [("/html/body/h1", "a"), ("/html/body/h2", "b")]),
+    ("<td>q", [("/html/body", "q")]),
+    ("<ul><li>a<li><div>b<li>c", [("/html/body/ul/li[1]", "a"), ("/html/body/ul/li[2]/div", "b"), ("/html/body/ul/li[3]", "c")]),
+])
+def test_walker_repairs_pages_as_browsers_do(html, found):
+    assert walk_page(html) == found
+
+
+def test_xpaths_are_found_with_and_without_numbers():
+    tree = page_tree("<p></p><p>x</p></p><div><p>q</div><div></div><noscript><p>z</p></noscript>").document
+    good = ["/html", "/html/head", "/html/body/p", "/html/body/p[3]", "/html/body/div/p", "/html/body/div[1]/p[1]", "/html/body/noscript"]
+    bad = ["", None, "x", "//p", "/html/body/p[4]", "/html/body/p[0]", "/html/body/div[2]/p", "/html/body/noscript/p", "/html/body/"]
+    assert found_xpaths(tree, good + bad) == [True] * len(good) + [False] * len(bad)
+
+
 def test_xpath_validity_classes(spark):
     pairs = [("/html/body/div/p[1]", "First"), ("/html/body/script", "x"), ("", "blank"),
-             ("/html/body/ghost", "gone")]
+             ("/html/body/ghost", "gone"), ("/html/body/noscript/p", "no"), ("/html/body/script", "x")]
     nodes = exports_frame(spark, [node_file(1, 10, 1, pairs), node_file(2, 20, 1, pairs)])
-    hls = exports_frame(spark, [])
-    w = Workload(spark, None, frames={"node_exports": nodes, "highlight_exports": hls})
-    pages = spark.createDataFrame([(1, 10, "u1", PAGE)],
+    w = Workload(spark, None, frames={"node_exports": nodes, "highlight_exports": exports_frame(spark, [])})
+    pages = spark.createDataFrame([(1, 10, "u1", PAGE), (2, 10, "u2", None), (3, 10, "u3", ""), (4, 30, "u4", PAGE)],
                                   "page_id bigint, contract_id bigint, url string, html string")
-    got = {r.contract_id: (r.n_resolvable, r.n_filtered, r.n_problem, r.has_page) for r in
-           xpath_validity_counts(w.node_files, w.current_node_files, page_nodes(pages)).collect()}
-    assert got == {10: (2, 1, 1, True), 20: (0, 2, 2, False)}
+    rows = xpath_validity(pages, w.current_node_files)
+    got = {(r.page_id, r.node_idx): (r.contract_id, r.xpath, r.status) for r in rows.collect()}
+    status = {1: ["resolvable", "resolvable", "filtered", "problem", "filtered", "resolvable"],
+              3: ["problem", "filtered", "filtered", "problem", "filtered", "filtered"]}
+    assert got == {(page, i): (10, pairs[i][0], s) for page, found in status.items() for i, s in enumerate(found)}
+    counts = {(r.contract_id, r.status): r.n_xpaths for r in xpath_status_counts(rows).collect()}
+    assert counts == {(10, "resolvable"): 3, (10, "problem"): 3, (10, "filtered"): 6}
 
 
 def test_token_node_zip_agreement(spark):
