@@ -70,6 +70,7 @@ class TreeBuilder(HTMLParser):
         self.html.add(self.head)
         self.stack = [self.html]
         self.formatting: list[Element | None] = []  # open or to be reopened; None: no further back
+        self.quirks = True  # pages without a document type: a paragraph may hold a table
 
     # -- the tree -----------------------------------------------------------------
     def _place(self) -> tuple[Element, Element | None]:
@@ -207,7 +208,8 @@ class TreeBuilder(HTMLParser):
         if tag in ITEM_CLOSES:
             self._close(self._open_in_scope(ITEM_CLOSES[tag], SPECIAL - {"address", "div", "p"} - ITEM_CLOSES[tag]))
         if tag in BLOCKS:
-            self._close_paragraph()
+            if tag != "table" or not self.quirks:
+                self._close_paragraph()
             if tag in HEADINGS and self.stack[-1].name in HEADINGS:
                 self._close(self.stack[-1])
             self._open(tag)
@@ -294,6 +296,10 @@ class TreeBuilder(HTMLParser):
         parent, before = self._place()
         parent.add(("#text", data), before)
 
+    def handle_decl(self, decl: str) -> None:
+        if decl.lower().startswith("doctype") and not self.body:
+            self.quirks = False
+
     def handle_comment(self, data: str) -> None:
         self.stack[-1].add(("#comment", data))
 

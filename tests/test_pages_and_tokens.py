@@ -51,7 +51,9 @@ def test_page_nodes_skips_failed_fetches(spark):
     ("<i><b>t</i>u</b>v", [("/html/body/i/b", "t"), ("/html/body/b", "u"), ("/html/body", "v")]),
     ("a</p><p>b", [("/html/body", "a"), ("/html/body/p[2]", "b")]),
     ("<table>x<tr><td>y</table>z", [("/html/body", "x"), ("/html/body/table/tbody/tr/td", "y"), ("/html/body", "z")]),
-    ("<p><b>1<table><td>2</table>3", [("/html/body/p/b", "1"), ("/html/body/b/table/tbody/tr/td", "2"), ("/html/body/b", "3")]),
+    ("<!DOCTYPE html><p><b>1<table><td>2</table>3",
+     [("/html/body/p/b", "1"), ("/html/body/table/tbody/tr/td", "2"), ("/html/body/b", "3")]),
+    ("<p><b>1<table><td>2</table>3", [("/html/body/p/b", "1"), ("/html/body/p/b/table/tbody/tr/td", "2"), ("/html/body/p/b", "3")]),
     ("<title>T</title><noscript><p>q</p></noscript><h1>a<h2>b", [("/html/body/h1", "a"), ("/html/body/h2", "b")]),
     ("<td>q", [("/html/body", "q")]),
     ("<ul><li>a<li><div>b<li>c", [("/html/body/ul/li[1]", "a"), ("/html/body/ul/li[2]/div", "b"), ("/html/body/ul/li[3]", "c")]),
