@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Columns of the quality report that must hold for a contract's tags to be used.
+RULE_COLUMNS = ("hl_increasing", "no_lost_highlight", "tag_count_ok", "tags_ok")
+
 
 def tag_prefix(tag: Column) -> Column:
     """b, i, e, s or o: the part of a tag before its first underscore."""
@@ -83,3 +86,20 @@ def quality_report(nodes: DataFrame, rows: DataFrame, alignment: DataFrame, kept
         F.when(~failed, F.col("tags_ok")).alias("tags_ok"),
         failed.alias("tagging_failed"),
     )
+
+
+def tagging_quarantine(report: DataFrame, export_quarantine: DataFrame, without_highlights: DataFrame,
+                       nodes: DataFrame, given: DataFrame) -> DataFrame:
+    """(contract_id, reasons) of every contract of ``given`` that fails an export
+    check or a rule of the quality report, or has nothing left to tag, so that
+    each contract ends up tagged or with a reason."""
+    rule_reasons = report.select("contract_id", F.explode(F.array_compact(F.array(
+        *[F.when(~F.coalesce(F.col(r), F.lit(True)), F.lit(f"rule_{r}")) for r in RULE_COLUMNS],
+        F.when(F.col("tagging_failed"), F.lit("tagging_failed")),
+    ))).alias("reason"))
+    export_reasons = export_quarantine.select("contract_id", F.explode("reasons").alias("reason"))
+    no_nodes = (given.select("contract_id").distinct().join(nodes.select("contract_id"), "contract_id", "left_anti")
+                .withColumn("reason", F.lit("no_nodes")))
+    silent = without_highlights.unionByName(no_nodes).join(export_reasons, "contract_id", "left_anti")
+    return (export_reasons.unionByName(rule_reasons).unionByName(silent).groupBy("contract_id")
+            .agg(F.array_sort(F.collect_set("reason")).alias("reasons")))

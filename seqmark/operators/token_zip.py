@@ -36,14 +36,20 @@ def piece_rules(settings: DataFrame) -> PieceRules:
                       value["continuation_prefix"], value["skip_xpath_containing"])
 
 
+def words_of(text: Column) -> Column:
+    """Words of a text, cut at white space; none for a blank or null one."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")
+
+
+def word_pieces(word: Column, rules: PieceRules) -> Column:
+    return F.when(F.length(word) <= rules.whole_word_max_chars, F.array(word)).otherwise(F.array(
+        F.substring(word, 1, rules.first_piece_chars),
+        F.concat(F.lit(rules.continuation_prefix), F.substr(word, F.lit(rules.first_piece_chars + 1)))))
+
+
 def pieces_of(text: Column, rules: PieceRules) -> Column:
-    """Word pieces of a text; none for a blank or null one."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")
-    return F.flatten(F.transform(words, lambda w: F.when(
-        F.length(w) <= rules.whole_word_max_chars, F.array(w)).otherwise(F.array(
-            F.substring(w, 1, rules.first_piece_chars),
-            F.concat(F.lit(rules.continuation_prefix),
-                     F.substr(w, F.lit(rules.first_piece_chars + 1)))))))
+    """Word pieces of a text."""
+    return F.flatten(F.transform(words_of(text), lambda w: word_pieces(w, rules)))
 
 
 def model_sequence(token_logits: DataFrame) -> DataFrame:

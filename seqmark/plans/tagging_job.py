@@ -37,8 +37,6 @@ TAGGED_SCHEMA = StructType([
     StructField("tagged_sequence", StringType()),
 ])
 
-RULE_COLUMNS = ("hl_increasing", "no_lost_highlight", "tag_count_ok", "tags_ok")
-
 
 def restrict_to(node_exports: DataFrame, highlight_exports: DataFrame,
             tagged_contracts: DataFrame, todo: DataFrame) -> dict[str, DataFrame]:
@@ -60,21 +58,7 @@ def contracts_to_tag(spark: SparkSession, node_exports: DataFrame,
 
 def tagging_outputs(w: Workload) -> dict[str, DataFrame]:
     """(tagged, audit, quarantine) of the contracts in the workload's inputs."""
-    report = w.quality_report
-    rule_reasons = report.select("contract_id", F.explode(F.array_compact(F.array(
-        *[F.when(~F.coalesce(F.col(r), F.lit(True)), F.lit(f"rule_{r}")) for r in RULE_COLUMNS],
-        F.when(F.col("tagging_failed"), F.lit("tagging_failed")),
-    ))).alias("reason"))
-    export_reasons = w.quarantine.select("contract_id", F.explode("reasons").alias("reason"))
-    # Every contract ends up tagged or with a reason: what no rule speaks of
-    # has no nodes or no highlight rows left after the filters.
-    given = (w.node_exports.select("contract_id").unionByName(w.highlight_exports.select("contract_id"))
-             .distinct())
-    no_nodes = (given.join(w.contract_nodes.select("contract_id"), "contract_id", "left_anti")
-                .withColumn("reason", F.lit("no_nodes")))
-    silent = w.without_highlights.unionByName(no_nodes).join(export_reasons, "contract_id", "left_anti")
-    quarantine = (export_reasons.unionByName(rule_reasons).unionByName(silent).groupBy("contract_id")
-                  .agg(F.array_sort(F.collect_set("reason")).alias("reasons")))
+    quarantine = w.tagging_quarantine
     tagged = w.tagged.join(quarantine.select("contract_id"), "contract_id", "left_anti")
     return {"tagged": tagged, "audit": w.audit_rows, "quarantine": quarantine}
 

@@ -211,9 +211,10 @@ class Workload:
 
     @cached_property
     def without_highlights(self) -> DataFrame:
-        """(contract_id, reason) of contracts with nodes but no highlight rows."""
+        """(contract_id, reason) of contracts with nodes to which the filters and
+        the title and duplicate rules leave no highlight row."""
         return (self.contract_nodes.select("contract_id").distinct()
-                .join(self.highlight_rows.select("contract_id"), "contract_id", "left_anti")
+                .join(self.kept_highlights.select("contract_id"), "contract_id", "left_anti")
                 .withColumn("reason", F.lit("no_highlight_rows")))
 
     @cached_property
@@ -222,7 +223,8 @@ class Workload:
 
     @cached_property
     def tag_failures(self) -> DataFrame:
-        return alignment.failed_tagging(self.aligned)
+        """(contract_id, reason) of contracts with nodes but without tags."""
+        return alignment.failed_tagging(self.aligned).unionByName(self.without_highlights)
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -234,8 +236,15 @@ class Workload:
 
     @cached_property
     def quality_report(self) -> DataFrame:
-        return tagging.quality_report(self.contract_nodes, self.highlight_rows, self.alignment,
-                                      self.kept_highlights, self.tagged, self.violations)
+        return self._stage(tagging.quality_report(self.contract_nodes, self.highlight_rows, self.alignment,
+                                                  self.kept_highlights, self.tagged, self.violations))
+
+    @cached_property
+    def tagging_quarantine(self) -> DataFrame:
+        """(contract_id, reasons) of every contract that the tagging job leaves out."""
+        return self._stage(tagging.tagging_quarantine(
+            self.quality_report, self.quarantine, self.without_highlights, self.contract_nodes,
+            self.node_exports.select("contract_id").unionByName(self.highlight_exports.select("contract_id"))))
 
     # -- older joins -----------------------------------------------------------
     @cached_property

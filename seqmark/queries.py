@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from seqmark.constants import BOX_OVERLAP_THRESHOLD
 from seqmark.functions.columns import newline_to_space
-from seqmark.operators import (alignment, highlights, matching, nodes, registry, sections, segments, selections,
-                               tokens)
+from seqmark.operators import (alignment, highlights, inference, matching, nodes, registry, sections, segments,
+                               selections, tagger, tokens)
+from seqmark.operators.token_zip import piece_rules
 from seqmark.plans import annotation_files, reports
 from seqmark.plans.folder_import import folder_workload
+from seqmark.plans import predicted_sections as sections_by_tagger
 from seqmark.plans.workload import Workload
 from seqmark.session import checkpoint_dir, job_folder
 from seqmark.sources import sinks
@@ -716,3 +718,29 @@ def selection_split(spark: SparkSession, data_dir: str) -> DataFrame:
     the stored pieces differ."""
     w = _w(spark, data_dir)
     return selections.selection_split(w.contract_nodes, annotation_files.full_slots(w))
+
+
+def tagger_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window of word pieces scored by the trained tagger: scores and
+    predicted tag per piece."""
+    w = _w(spark, data_dir)
+    files = tagger.tagger_files(w.table("tagger_files"))
+    scored = inference.score_windows(tagger.scored_windows(w.token_logits), lambda: tagger.load_tagger(files))
+    return inference.predicted_tags(scored, w.tag_labels)
+
+
+def _predicted_sections(w: Workload) -> DataFrame:
+    words = sections_by_tagger.predicted_words(w.node_files, piece_rules(w.table("tokenizer_settings")),
+                                               tagger.tagger_files(w.table("tagger_files")), w.tag_labels)
+    return sections_by_tagger.predicted_sections(words)
+
+
+def predicted_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The section tree that the trained tagger finds in every contract."""
+    return _predicted_sections(_w(spark, data_dir))
+
+
+def section_tree_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many annotated sections of each level the trained tagger finds with
+    the right number and title."""
+    return sections_by_tagger.section_scores(contract_sections(spark, data_dir), _predicted_sections(_w(spark, data_dir)))

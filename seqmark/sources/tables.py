@@ -18,6 +18,7 @@ TABLE_COLUMNS = {
                      "xpath", "gold_label_id", "logits"),
     "tag_labels": ("label_id", "tag", "label_code"),
     "tokenizer_settings": ("setting", "value"),
+    "tagger_files": ("file_name", "content"),
     "highlight_drafts": ("draft_id", "contract_id", "slot_idx", "member_idx", "xpath", "text", "label", "saved_at"),
     "node_drafts": ("draft_id", "contract_id", "node_idx", "xpath", "text", "saved_at"),
 }

@@ -40,6 +40,9 @@ def inputs(spark):
     # contract 9: an annotation file whose only box is empty -> no rows, quarantined
     nodes.append(node_file(96, 9, 1, [(f"{P}[1]", "x")]))
     hls.append(highlight_file(95, 9, 2, [([], [], "n", [0.1, 0.1, 0.5, 0.02])]))
+    # contract 10: its only row is a stray period, which the title rule removes -> quarantined
+    nodes.append(node_file(98, 10, 1, [(f"{P}[1]", "x")]))
+    hls.append(highlight_file(99, 10, 2, [([f"{P}[1]"], [". "], "st", [0.1, 0.1, 0.5, 0.02])]))
     # contract 8: no annotation at all -> not ready, not tagged
     nodes.append(node_file(97, 8, 1, [(f"{P}[1]", "x")]))
     registry = spark.createDataFrame([(6, " Train", at(3))],
@@ -60,7 +63,7 @@ def test_tag_job_tags_untagged_contracts_only(spark, inputs):
     run_tag_job(spark, *inputs, out)
     assert tags(read_tagged(spark, out)) == sorted(EXPECTED)
     q = {r.contract_id: r.reasons for r in spark.read.parquet(f"{out}/quarantine").collect()}
-    assert q == {7: ["bad_label"], 9: ["no_highlight_rows"]}
+    assert q == {7: ["bad_label"], 9: ["no_highlight_rows"], 10: ["no_highlight_rows", "tagging_failed"]}
 
 
 def test_resumed_job_equals_one_run(spark, inputs):
