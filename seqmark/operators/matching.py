@@ -10,6 +10,8 @@ Inputs: ``nodes`` (contract_id, node_order, xpath, text) and ``highlights``
 
 from __future__ import annotations
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,20 +41,39 @@ def first_match_join(nodes: DataFrame, highlights: DataFrame) -> DataFrame:
                       F.col("first.label").alias("label"))
 
 
+def _first_contained(nodes: pd.DataFrame, highlights: pd.DataFrame) -> pd.DataFrame:
+    """For each node of one contract the earliest highlight on its xpath whose
+    text occurs in the node's. An automaton per xpath finds all of its highlight
+    texts in one pass over a node text."""
+    found: dict[str, ahocorasick.Automaton] = {}
+    anywhere: dict[str, int] = {}  # an empty text occurs in every text
+    highlights = highlights.sort_values("hl_order").reset_index(drop=True)
+    for place, (xpath, text) in enumerate(zip(highlights["xpath"], highlights["text"])):
+        if text == "":
+            anywhere.setdefault(xpath, place)
+        elif not found.setdefault(xpath, ahocorasick.Automaton()).exists(text):
+            found[xpath].add_word(text, place)
+    for automaton in found.values():
+        automaton.make_automaton()
+    best = []
+    for xpath, text in zip(nodes["xpath"], nodes["text"]):
+        places = [place for _, place in found[xpath].iter(text)] if xpath in found else []
+        best.append(min(places + [anywhere[xpath]] if xpath in anywhere else places, default=-1))
+    matched = highlights[["hl_order", "slot_idx", "label"]].reindex(best)
+    return pd.DataFrame({"contract_id": nodes["contract_id"].to_numpy(), "node_order": nodes["node_order"].to_numpy(),
+                         "hl_order": matched["hl_order"].astype("Int32").array,
+                         "slot_idx": matched["slot_idx"].astype("Int32").array,
+                         "label": matched["label"].astype(object).where(matched["label"].notna(), None).array})
+
+
 def containment_match_join(nodes: DataFrame, highlights: DataFrame) -> DataFrame:
     """Each node takes the earliest highlight with equal xpath whose text
-    occurs in the node text. Highlights are first reduced to one per
-    distinct (xpath, text), the earliest, since a later copy never wins."""
-    first = (_first_highlight(highlights, ["xpath", "text"])
-             .withColumnRenamed("text", "hl_text"))
-    pairs = (nodes.select("contract_id", "node_order", "xpath", "text")
-             .join(first, ["contract_id", "xpath"])
-             .where(F.col("text").contains(F.col("hl_text"))))
-    best = pairs.groupBy("contract_id", "node_order").agg(F.min("first").alias("first"))
-    out = nodes.select("contract_id", "node_order").join(best, ["contract_id", "node_order"], "left")
-    return out.select("contract_id", "node_order", F.col("first.hl_order").alias("hl_order"),
-                      F.col("first.slot_idx").alias("slot_idx"),
-                      F.col("first.label").alias("label"))
+    occurs in the node text. Nodes and highlights meet per contract, whose rows
+    come from one export file each; no pairs of them are made."""
+    left = nodes.select("contract_id", "node_order", "xpath", "text")
+    right = highlights.select(F.col("contract_id").alias("hl_cid"), "hl_order", "slot_idx", "label", "xpath", "text")
+    return left.groupBy("contract_id").cogroup(right.groupBy("hl_cid")).applyInPandas(
+        _first_contained, "contract_id long, node_order int, hl_order int, slot_idx int, label string")
 
 
 def one_use_match(nodes: DataFrame, highlights: DataFrame) -> DataFrame:

@@ -26,19 +26,27 @@ def line_tops_of(top: np.ndarray, height: np.ndarray,
     S holds r, and the line's top is mintop(max S(j)). S keeps boxes that later
     moved to another line, which is why this is not a union-find.
 
-    Boxes without a top or a positive height overlap nothing.
+    Boxes without a top or a positive height overlap nothing. Only boxes that
+    begin near enough to overlap by ``threshold`` are compared, found in a list
+    sorted by top, so the work grows with the boxes per line, not per contract.
     """
     top = np.where(height > 0, top, np.nan)
     bottom = top + height
+    by_top = np.argsort(top, kind="stable")
+    # An overlapping box is at most height / threshold high; a little more allows for rounding.
+    first = np.searchsorted(top[by_top], top - 1.01 * height / threshold, side="left")
+    last = np.searchsorted(top[by_top], top + 1.01 * height, side="right")
     root = np.arange(len(top))
     line = root.copy()
     least = np.full(len(top), np.inf)
     for j in range(len(top)):
-        shared = np.minimum(bottom[:j], bottom[j]) - np.maximum(top[:j], top[j])
-        spanned = np.maximum(bottom[:j], bottom[j]) - np.minimum(top[:j], top[j])
-        earlier = np.flatnonzero((shared >= 0) & (shared / spanned > threshold))
+        near = by_top[first[j]:last[j]]
+        near = near[near < j]
+        shared = np.minimum(bottom[near], bottom[j]) - np.maximum(top[near], top[j])
+        spanned = np.maximum(bottom[near], bottom[j]) - np.minimum(top[near], top[j])
+        earlier = near[(shared >= 0) & (shared / spanned > threshold)]
         if len(earlier):
-            root[j] = root[earlier[-1]]
+            root[j] = root[earlier.max()]
             reached = root[earlier]
             line[j] = reached.max()
             np.minimum.at(least, reached, top[j])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seqmark.constants import BOX_OVERLAP_THRESHOLD
 from seqmark.functions.columns import newline_to_space
 from seqmark.operators import (alignment, highlights, inference, matching, nodes, registry, sections, segments,
-                               selections, tagger, tokens)
+                               selections, stage_rules, tagger, tokens)
 from seqmark.operators.token_zip import piece_rules
 from seqmark.plans import annotation_files, reports
 from seqmark.plans.folder_import import folder_workload
@@ -744,3 +744,9 @@ def section_tree_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many annotated sections of each level the trained tagger finds with
     the right number and title."""
     return sections_by_tagger.section_scores(contract_sections(spark, data_dir), _predicted_sections(_w(spark, data_dir)))
+
+
+def stage_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each contract's rows keep the rules between the job's stages."""
+    w = _w(spark, data_dir)
+    return stage_rules.stage_rules(w.contract_nodes, w.highlight_rows, w.split_nodes, w.alignment)
