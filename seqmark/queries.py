@@ -750,3 +750,16 @@ def stage_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each contract's rows keep the rules between the job's stages."""
     w = _w(spark, data_dir)
     return stage_rules.stage_rules(w.contract_nodes, w.highlight_rows, w.split_nodes, w.alignment)
+
+
+def training_windows(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The tagger's padded windows of word pieces for every dataset contract.
+    Writes one dataset per split, ``windows/dataset=<split>``, to ``out_root``
+    and returns the written windows."""
+    from seqmark.plans import training_windows as plan
+
+    rules = piece_rules(_w(spark, data_dir).table("tokenizer_settings"))
+    windows = plan.training_windows(model_datasets(spark, data_dir), rules)
+    path = f"{_out(spark, out_root, 'training_windows')}/windows"
+    windows.withColumn("dataset", F.col("split")).write.partitionBy("dataset").parquet(path)
+    return spark.read.parquet(path).drop("dataset")
