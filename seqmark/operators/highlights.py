@@ -209,15 +209,17 @@ def highlight_rows(decoded: DataFrame, with_ordinal: bool = False) -> DataFrame:
     return ex.select(*cols)
 
 
+def filtered_members(decoded: DataFrame) -> tuple[Column, Column]:
+    """Members of a contract's live slots before the row filter, and how many it drops."""
+    n_before = F.aggregate(F.filter("slots", _live), F.lit(0).cast("bigint"),
+                           lambda acc, s: acc + F.coalesce(F.size(s["xpaths"]), F.lit(0)))
+    return n_before, (n_before - F.size(_member_rows(decoded))).cast("bigint")
+
+
 def highlight_filter_counts(decoded: DataFrame) -> DataFrame:
     """Members of live slots before and after the row filter, per contract."""
-    good = decoded.where("rows_ok")
-    live = F.filter("slots", _live)
-    n_before = F.aggregate(live, F.lit(0).cast("bigint"),
-                           lambda acc, s: acc + F.coalesce(F.size(s["xpaths"]), F.lit(0)))
-    n_after = F.size(_member_rows(decoded))
-    return good.select("contract_id", n_before.alias("n_before"),
-                       (n_before - n_after).cast("bigint").alias("n_dropped"))
+    n_before, n_dropped = filtered_members(decoded)
+    return decoded.where("rows_ok").select("contract_id", n_before.alias("n_before"), n_dropped.alias("n_dropped"))
 
 
 def highlight_drop_counts(decoded: DataFrame) -> DataFrame:

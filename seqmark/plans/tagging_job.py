@@ -65,12 +65,16 @@ def tagging_outputs(w: Workload) -> dict[str, DataFrame]:
 
 def run_tag_job(spark: SparkSession, node_exports: DataFrame, highlight_exports: DataFrame,
                 tagged_contracts: DataFrame, out_root: str) -> None:
-    """Tag every untagged contract in one run and write the three tables."""
+    """Tag every untagged contract in one run and write the three tables, and
+    ``filter_totals``: the rows that each filter saw and dropped in this run,
+    counted on the way."""
     todo = contracts_to_tag(spark, node_exports, highlight_exports, tagged_contracts)
     w = Workload(spark, None, frames=restrict_to(node_exports, highlight_exports,
-                                             tagged_contracts, todo))
+                                             tagged_contracts, todo), observe=True)
     for name, df in tagging_outputs(w).items():
         df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+    totals = spark.createDataFrame(w.filter_totals(), "step string, n_before long, n_dropped long")
+    totals.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/filter_totals")
 
 
 def read_tagged(spark: SparkSession, out_root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seqmark.functions.columns import newline_to_space
@@ -41,13 +41,15 @@ class Workload:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, checkpoint: bool = True,
-                 frames: dict[str, DataFrame] | None = None):
-        """``frames`` replaces input tables (by name) with given DataFrames,
+                 frames: dict[str, DataFrame] | None = None, observe: bool = False):
+        """``observe`` counts what the filters drop while their stages are
+        computed; see ``filter_totals``. ``frames`` replaces input tables (by name) with given DataFrames,
         for jobs that run the pipeline on part of the contracts or on rows
         that arrived in a stream; ``data_dir`` may then be None."""
         self.spark = spark
         self.data_dir = data_dir
         self.checkpoint = checkpoint
+        self.observed: dict[str, Observation] | None = {} if observe else None
         for name, df in (frames or {}).items():
             self.__dict__[name] = df
         ship_package(spark)
@@ -55,6 +57,24 @@ class Workload:
     def _stage(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.checkpoint else df
 
+    def _observe(self, name: str, df: DataFrame, **totals: Column) -> DataFrame:
+        if self.observed is None:
+            return df
+        self.observed[name] = Observation(name)
+        return df.observe(self.observed[name], *(F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in totals.items()))
+
+    def filter_totals(self) -> list[tuple[str, int, int]]:
+        """(step, rows before, rows dropped) of every filter, over all contracts,
+        as counted while the tags and the audit were computed."""
+        seen = {name: found.get for name, found in self.observed.items()}
+        nodes_step, rows_step = seen["node_files"], seen["highlight_files"]
+        rows = rows_step["before"] - rows_step["dropped"]
+        titles = seen["audit_rows"]["titles"]
+        return [("node_filter", nodes_step["before"], nodes_step["dropped"]),
+                ("highlight_filter", rows_step["before"], rows_step["dropped"]),
+                ("period_title", rows, titles),
+                ("duplicate", rows - titles, rows - titles - seen["kept_highlights"]["rows"])]
+
     def table(self, name: str) -> DataFrame:
         if self.data_dir is None:
             raise ValueError(f"no folder given and no frame for table {name}")
@@ -120,7 +140,9 @@ class Workload:
     # -- nodes --------------------------------------------------------------
     @cached_property
     def node_files(self) -> DataFrame:
-        return self._stage(nodes.decode_node_files(self.current_node_files))
+        files = nodes.decode_node_files(self.current_node_files)
+        return self._stage(self._observe("node_files", files, before=F.col("n_pairs"),
+                                         dropped=F.col("n_pairs") - F.size("kept")))
 
     @cached_property
     def contract_nodes(self) -> DataFrame:
@@ -133,7 +155,10 @@ class Workload:
     # -- annotation slots and rows -----------------------------------------
     @cached_property
     def highlight_files(self) -> DataFrame:
-        return self._stage(highlights.decode_highlight_files(self.current_highlight_files))
+        files = highlights.decode_highlight_files(self.current_highlight_files)
+        before, dropped = highlights.filtered_members(files)
+        return self._stage(self._observe("highlight_files", files, before=F.when(F.col("rows_ok"), before),
+                                         dropped=F.when(F.col("rows_ok"), dropped)))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -186,11 +211,12 @@ class Workload:
 
     @cached_property
     def kept_highlights(self) -> DataFrame:
-        return self._stage(ordering.renumber_kept(self.duplicate_marked))
+        return self._stage(self._observe("kept_highlights", ordering.renumber_kept(self.duplicate_marked), rows=F.lit(1)))
 
     @cached_property
     def audit_rows(self) -> DataFrame:
-        return ordering.removed_rows(self.period_flagged, self.duplicate_marked)
+        removed = ordering.removed_rows(self.period_flagged, self.duplicate_marked)
+        return self._observe("audit_rows", removed, titles=(F.col("rule") == "period_title").cast("int"))
 
     # -- split, alignment, tags ----------------------------------------------
     @cached_property

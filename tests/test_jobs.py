@@ -10,7 +10,7 @@ from builders import (at, empty_registry, exports_frame, highlight_file, node_fi
 from seqmark.plans.manual_edits import highlight_draft, node_draft, rerun_with_drafts
 from seqmark import queries as Q
 from seqmark.plans.registry_table import read_registry
-from seqmark.plans.tagging_job import read_tagged, run_tag_job, run_tag_job_in_batches
+from seqmark.plans.tagging_job import contracts_to_tag, read_tagged, run_tag_job, run_tag_job_in_batches
 from seqmark.plans.workload import Workload
 
 P = "/html/body/div/p"
@@ -66,6 +66,19 @@ def test_tag_job_tags_untagged_contracts_only(spark, inputs):
     assert q == {7: ["bad_label"], 9: ["no_highlight_rows"], 10: ["no_highlight_rows", "tagging_failed"]}
 
 
+def test_tag_job_counts_what_filters_drop(spark, sf001):
+    names = ("node_exports", "highlight_exports", "tagged_contracts")
+    exports = [spark.read.parquet(f"{sf001}/{name}.parquet") for name in names]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run_tag_job(spark, *exports[:2], exports[2].limit(0), out)
+    todo = contracts_to_tag(spark, *exports[:2], exports[2].limit(0))
+    want = Q.dropped_row_counts(spark, sf001).join(todo, "contract_id").groupBy("step").agg(
+        F.sum("n_before").alias("n_before"), F.sum("n_dropped").alias("n_dropped"))
+    found = spark.read.parquet(f"{out}/filter_totals")
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in want.collect()}
+    assert found.where("n_dropped > 0").count() > 1
+
+
 def test_resumed_job_equals_one_run(spark, inputs):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert run_tag_job_in_batches(spark, *inputs, out, n_batches=4, max_batches=1) == 1
