@@ -2,10 +2,11 @@
 
 Strict patterns give the base spans, which are always taken. Wider generators
 propose further spans (numbers grouped in other ways, spelled-out addresses);
-they may overlap each other. Boosted trees learn from base spans, rewritten into
-the wider formats where they stand, and from spans that fail the check of their
-kind. They score the proposals; those above a calibrated threshold are taken
-as well.
+they may overlap each other. Boosted trees score the proposals by their format
+and by the words before them; those above a calibrated threshold are taken as
+well. The trees learn from base spans, rewritten into the wider formats where
+they stand, and from look-alikes: spans that fail the check of their kind, dates,
+and equal numbers that the text calls a version or an order.
 """
 
 from __future__ import annotations
@@ -44,10 +45,15 @@ WIDE = (
 DATE = re.compile(r"(?<!\d)(?:(?:19|20)\d\d([ ./-])[01]?\d\1[0-3]?\d|[0-3]?\d([ ./-])[0-3]?\d\2(?:19|20)\d\d)(?!\d)")
 CONTEXT = (("mail", "contact", "write"), ("ip", "host", "server"), ("card", "visa", "pay", "account"),
            ("phone", "tel", "call", "fax", "mobile"))
-WELL_FORMED = 0  # place of the check's outcome in a span's features
+# Words before numbers that are no personal data, whatever their format.
+OTHER_NUMBERS = ("version", "release", "order", "invoice", "serial", "token")
+DATES = ("2024-01-15 10:30", "15.01.2024 10.30", "1 000 000 000", "2023/11/05 2024")
 # Made-up values of every kind, so that kinds without a base span in the corpus are learned too.
 KNOWN = ("Write to anna.berg@mail.example.org or to jo@example.com now.", "It runs on 192.0.2.17 and on 10.20.0.3 here.",
-         "Paid with 4111111111111111 and 5500005555555559 then.", "Ring +1 (212) 555-0143 or +44 20 7946 0958 today.")
+         "Paid with 4111111111111111 and 5500005555555559 then.", "Ring +1 (212) 555-0143 or +44 20 7946 0958 today.",
+         "So x_1@a-b.example.net it is, then support@example.edu.", "From 198.51.100.200, then 172.16.31.1 and 192.168.100.1 again.",
+         "One is 4012888888881881, the other 6011111111111117.", "At +1 (617) 555-0188, later +1 (303) 555-0121, it was.",
+         "Both +49 30 5550 1234 and +33 1 5550 0199 are it.")
 
 
 def luhn(digits: str) -> bool:
@@ -102,9 +108,9 @@ def uncovered(text: str, spans: list[Span], taken: list[Span]) -> list[Span]:
 
 
 def well_formed(kind: int, value: str, named: bool) -> bool:
-    """Whether a proposal passes the check of its kind. ``named`` tells that a
+    """Whether an example passes the check of its kind. ``named`` tells that a
     word for the kind stands before it. Numbers in a row, decimals and dates are
-    no phone numbers."""
+    no phone numbers. This labels examples; what is taken, the trees decide."""
     groups, gaps = re.findall(r"\d+", value), set(re.findall(r"\D+", value))
     digits = "".join(groups)
     if kind == 0:
@@ -135,7 +141,8 @@ def rewritten(kind: int, value: str) -> list[str]:
     if kind == 2:
         digits = "".join(groups)
         return [gap.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for gap in (".", "/", "_", ". ")]
-    return [value[1:], "00" + value[1:], *(gap.join(groups) for gap in " .-/"), *(gap.join(groups[1:]) for gap in " .-/")]
+    area = value.find("(")
+    return [value[1:], "00" + value[1:], *([value[area:]] if area > 0 else []), *(gap.join(groups) for gap in " .-/"), *(gap.join(groups[1:]) for gap in " .-/")]
 
 
 def spoilt(kind: int, value: str) -> str:
@@ -150,37 +157,56 @@ def spoilt(kind: int, value: str) -> str:
 
 
 def span_examples(text: str) -> list[tuple[bool, list[float]]]:
-    """Features of spans that are right or wrong for sure: base spans that also
-    pass the check, as they stand and rewritten, are right; proposals outside base
-    spans that fail it, and spoilt base spans, are wrong. Others are left open."""
+    """Features of spans that are right or wrong for sure. Right: base spans, as
+    they stand and rewritten, also behind a word for their kind. Wrong: proposals
+    outside base spans that fail their check, and in the places of base spans
+    spoilt ones, other kinds, dates, and the same values behind a word for other
+    numbers."""
     base, offered = base_spans(text), proposals(text)
-    known = [span_features(text, s) for s in set(base).intersection(offered)]
-    rest = [span_features(text, s) for s in uncovered(text, offered, base)]
-    found = [(True, f) for f in known if f[WELL_FORMED]] + [(False, f) for f in rest if not f[WELL_FORMED]]
-    for start, kind, end in base:
-        before, after = text[max(0, start - 40):start], text[end:end + 40]
-        for source in (text[start:end], spoilt(kind, text[start:end])):
-            for value in rewritten(kind, source):
-                changed, span = before + value + after, (len(before), kind, len(before) + len(value))
-                if span in proposals(changed):
-                    features = span_features(changed, span)
-                    if features[WELL_FORMED] == (source == text[start:end]):
-                        found.append((bool(features[WELL_FORMED]), features))
+    found = [(True, span_features(text, s)) for s in set(base).intersection(offered)]
+    found += [(False, span_features(text, s)) for s in uncovered(text, offered, base)
+              if not well_formed(s[1], text[s[0]:s[2]], _named(text, s))]
+    for nth, (start, kind, end) in enumerate(base):
+        before, value, after = text[max(0, start - 40):start], text[start:end], text[end:end + 40]
+        called = CONTEXT[kind][(start + nth) % len(CONTEXT[kind])] + " "
+        other = OTHER_NUMBERS[(start + nth) % len(OTHER_NUMBERS)] + " "
+        tried = [(True, before + lead, v) for v in rewritten(kind, value) for lead in ("", called)]
+        tried += [(False, before + lead, v) for v in rewritten(kind, spoilt(kind, value)) for lead in ("", called)]
+        if kind in (1, 3):
+            tried += [(False, before + other, v) for v in rewritten(kind, value)]
+        if kind == 3:
+            tried += [(False, before + lead, v) for v in DATES for lead in ("", called)]
+        for right, lead, v in tried:
+            changed, span = lead + v + after, (len(lead), kind, len(lead) + len(v))
+            proposed = proposals(changed)
+            if span in proposed and (not right or well_formed(kind, v, _named(changed, span))):
+                found.append((right, span_features(changed, span)))
+                found += [(False, span_features(changed, s)) for s in proposed
+                          if s[1] != kind and s[0] < span[2] and s[2] > span[0]
+                          and not well_formed(s[1], changed[s[0]:s[2]], _named(changed, s))]
     return found
 
 
+def _named(text: str, span: Span) -> bool:
+    """Whether a word for the span's kind stands before it."""
+    around = text[max(0, span[0] - 32):span[0]].lower()
+    return any(w in around for w in CONTEXT[span[1]])
+
+
 def span_features(text: str, span: Span) -> list[float]:
     """Format of a span and what stands around it."""
     start, kind, end = span
-    value, around = text[start:end], text[max(0, start - 32):start].lower()
-    groups = re.findall(r"\d+", value)
-    digits = "".join(groups)
-    named = any(w in around for w in CONTEXT[kind])
-    return [well_formed(kind, value, named), kind == 0, kind == 1, kind == 2, kind == 3, len(value), len(digits), len(groups),
-            max(map(len, groups), default=0), min(map(len, groups), default=0),
-            value.startswith("+"), "@" in value, value.count(" "), value.count("."), value.count("-"),
-            named, text[start - 1:start].isalnum(), text[end:end + 1].isalnum(),
-            any(w in around for w in ("version", "token", "id", "no.", "#"))]
+    value, before = text[start:end], text[max(0, start - 16):start].lower()
+    groups, gaps = re.findall(r"\d+", value), set(re.findall(r"\D+", value))
+    digits, sizes = "".join(groups), [len(g) for g in groups]
+    return [kind == 0, kind == 1, kind == 2, kind == 3, len(value), len(digits), len(groups),
+            max(sizes, default=0), min(sizes, default=0), len(set(sizes[1:])), len(gaps),
+            luhn(digits), max((int(g) for g in groups), default=0) < 256, DATE.search(value) is not None,
+            re.search(r"(?<![^\W_])[^\W\d_]{2,24}$", value) is not None,
+            value[0] == "+", value[0] == "0", "(" in value, "@" in value,
+            value.count(" "), value.count("."), value.count("-"), value.count("/"),
+            _named(text, span), any(w in before for w in OTHER_NUMBERS),
+            text[start - 1:start].isalnum(), text[end:end + 1].isalnum()]
 
 
 @dataclass(frozen=True)
@@ -189,11 +215,12 @@ class SpanModel:
     least: float
 
 
-def fit_spans(docs: DataFrame, sample_rows: int = 20_000, wrong: float = 0.001) -> SpanModel:
+def fit_spans(docs: DataFrame, sample_rows: int = 20_000, text_examples: int = 100, wrong: float = 0.001) -> SpanModel:
     """Learn which proposals look like checked spans.
 
     Examples come from about ``sample_rows`` documents, chosen by a hash of the
-    id, and from a few known values. A third is held back; the threshold lets
+    id, up to twice ``text_examples`` from each, spread over its text, and from a
+    few known values. A third is held back; the threshold lets
     through at most ``wrong`` of its wrong examples and is never below 0.9.
     """
     share = min(1.0, sample_rows / max(1, docs.count()))
@@ -202,7 +229,10 @@ def fit_spans(docs: DataFrame, sample_rows: int = 20_000, wrong: float = 0.001)
 
     def examples(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [e for text in part["text"] for e in span_examples(text)]
+            found = []
+            for text in part["text"]:
+                examples_here = span_examples(text)
+                found += examples_here[::max(1, len(examples_here) // text_examples)]
             yield pd.DataFrame({"right": np.array([r for r, _ in found], bool),
                                 "features": pd.Series([np.array(f, float) for _, f in found], dtype=object)})
 
@@ -213,7 +243,7 @@ def fit_spans(docs: DataFrame, sample_rows: int = 20_000, wrong: float = 0.001)
     order = np.lexsort((right, *features.T))  # the same model however the rows arrive
     features, right = features[order], right[order]
     held = np.arange(len(right)) % 3 == 2
-    trees = fit_trees(features[~held], right[~held].astype(float), trees=40)
+    trees = fit_trees(features[~held], right[~held].astype(float), trees=80, depth=4)
     scores = trees.score(features[held & ~right])
     return SpanModel(trees, max(0.9, float(np.quantile(scores, 1 - wrong)) + 1e-9 if len(scores) else 0.9))
 
@@ -244,18 +274,18 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     digest of the base spans, and all spans as ``kind:start:end`` in code
     points, end exclusive. A null text has none."""
 
-    def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            found = all_spans([t or "" for t in part["text"]], model)
-            out = pd.DataFrame({"doc_id": part["doc_id"]})
-            for kind, name in enumerate(KINDS):
-                out[f"n_{name}"] = np.array([sum(k == kind for _, k, _ in b) for b, _ in found], np.int64)
-            out["base_sha256"] = [hashlib.sha256(written(b).encode()).hexdigest() for b, _ in found]
-            out["spans"] = [written(s) for _, s in found]
-            yield out
-
-    return docs.select("doc_id", "text").mapInPandas(
-        find, "doc_id long, " + ", ".join(f"n_{k} long" for k in KINDS) + ", base_sha256 string, spans string")
+    columns = [f"n_{k}" for k in KINDS]
+
+    @F.pandas_udf(", ".join(f"{c} long" for c in columns) + ", base_sha256 string, spans string")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        found = all_spans([t or "" for t in texts], model)
+        out = pd.DataFrame({c: np.array([sum(k == kind for _, k, _ in b) for b, _ in found], np.int64)
+                            for kind, c in enumerate(columns)})
+        out["base_sha256"] = [hashlib.sha256(written(b).encode()).hexdigest() for b, _ in found]
+        out["spans"] = [written(s) for _, s in found]
+        return out
+
+    return docs.select("doc_id", find("text").alias("found")).select("doc_id", "found.*")
 
 
 def redact(docs: DataFrame, model: SpanModel | None, text: str = "text") -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from seqmark.llm.boosting import BoostedTrees, fit_trees
 from seqmark.llm.language import LanguageSamples, PhraseCounter, fit_languages, predict_languages
 from seqmark.llm.main_text import extract_main_text, main_text
-from seqmark.llm.personal_data import SpanModel, all_spans, base_spans, find_personal_data, fit_spans, redact
+from seqmark.llm.personal_data import SpanModel, all_spans, base_spans, find_personal_data, fit_spans, redact, span_examples
 from seqmark.llm.quality import WINDOW, judge_quality, text_statistics
 from seqmark.llm.warc import read_archives, split_members, write_archives
 
@@ -158,6 +158,40 @@ def test_personal_data_in_wider_formats_is_found_and_redacted(spark):
         assert spans[0] == "email:3:30" and not any(spans[i] for i in range(4, 8))
 
 
+def test_context_and_format_decide_which_proposals_are_taken(spark, sf001):
+    # All numbers are made up for this test.
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    for learned in (docs, docs.limit(0)):
+        model = fit_spans(learned)
+        split = np.isfinite(model.trees.threshold)
+        assert len(set(model.trees.feature[split].tolist())) > 10
+        texts = ["call 487 555 7209 now", "order 487 555 7209 now", "server 10 . 20 . 0 . 3 up", "version 10 . 20 . 0 . 3 up"]
+        assert [len(every) for _, every in all_spans(texts, model)] == [1, 0, 1, 0]
+
+
+def test_examples_held_back_are_judged_right():
+    dice = np.random.default_rng(3)
+
+    def made_up(n):  # invented addresses and numbers between invented words
+        words = ["so", "then", "late", "by", "near"]
+        return [f"{dice.choice(words)} u{i}@m{i}.example.com {dice.choice(words)} 10.{i % 256}.3.{i % 200} {dice.choice(words)} "
+                f"+1 ({200 + i % 700}) 555-0{100 + i % 90} {dice.choice(words)}" for i in range(n)]
+
+    right, features = zip(*[e for t in made_up(150) for e in span_examples(t)])
+    trees = fit_trees(np.array(features, float), np.array(right, float), trees=80, depth=4)
+    right, features = zip(*[e for t in made_up(400)[150:] for e in span_examples(t)])
+    taken = trees.score(np.array(features, float)) >= 0.9
+    assert taken[np.array(right)].mean() > 0.97 and taken[~np.array(right)].mean() < 0.01
+
+
+def test_personal_data_beside_missing_and_large_ids(spark):
+    rows = [(2**60 + 1, "a@b.example"), (None, "a@b.example"), (2**60 + 2, None), (2**60 + 1, "a@b.example")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = [(r.doc_id, r.n_email) for r in find_personal_data(docs, None).collect()]
+    assert found == [(2**60 + 1, 1), (None, 1), (2**60 + 2, 0), (2**60 + 1, 1)]
+    assert find_personal_data(docs.limit(0), fit_spans(docs.limit(0))).count() == 0
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Home<li>News</ul></nav>
 <script>var a = "</p>";</script><div class="cookie-notice">We use cookies, really.</div><article><h1>A title, short</h1>
 <p>First   <b>bold</b>&amp;\nplain text, with some length to it.<p>Second paragraph; it is also quite long, is it not?
