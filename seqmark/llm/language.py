@@ -24,6 +24,7 @@ from seqmark.llm.text import free_name, other_columns
 UNDETERMINED = "und"
 BLOCK = 1024  # characters parsed in one go; a phrase does not cross two blocks
 BLOCKS_AT_ONCE = 4096
+CHARS_AT_ONCE = BLOCKS_AT_ONCE * BLOCK  # of texts that are encoded together
 
 
 @dataclass(frozen=True)
@@ -129,6 +130,16 @@ class PhraseCounter:
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Phrases ``[text, language]``."""
+        found, part, size = [], [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text)
+            if size >= CHARS_AT_ONCE:
+                found.append(self._count_part(part))
+                part, size = [], 0
+        return np.concatenate([*found, self._count_part(part)])
+
+    def _count_part(self, texts: list[str]) -> np.ndarray:
         codes = self.codes("".join(texts))
         sizes = np.array([len(t) for t in texts], np.int64)
         blocks = -(-sizes // BLOCK)
@@ -152,7 +163,7 @@ class PhraseCounter:
         return total
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _counter(samples: LanguageSamples) -> PhraseCounter:
     """Built once per worker process."""
     return PhraseCounter(samples)
