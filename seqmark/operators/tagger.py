@@ -68,6 +68,14 @@ def load_tagger(files: TaggerFiles) -> Tagger:
     return Tagger(files)
 
 
+def few_windows(batches: Iterator) -> Iterator:
+    """Arrow batches or arrays of windows in slices of a few windows. Only a
+    slice becomes Python objects at a time, however many windows a batch holds."""
+    for batch in batches:
+        for at in range(0, len(batch), WINDOWS_AT_ONCE):
+            yield batch.slice(at, WINDOWS_AT_ONCE)
+
+
 def scored_windows(token_logits: DataFrame) -> DataFrame:
     """The windows that pieces were scored in: (contract_id, window, tokens,
     attention). A window holds at most 512 pieces, which bounds a group."""

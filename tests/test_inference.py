@@ -2,6 +2,7 @@
 skipped, predicted tags from the scores."""
 
 from seqmark.operators.inference import predicted_tags, score_windows
+from seqmark.operators.tagger import WINDOWS_AT_ONCE
 
 
 def test_score_windows_and_predict(spark):
@@ -39,3 +40,19 @@ def test_score_windows_and_predict(spark):
         (1, 1, 0, "cccc", 3, "e_n"), (1, 1, 1, "nan", -1, ""),
         (2, 0, 0, "", 0, "o"), (2, 0, 1, "dd", 2, "b_n"), (2, 0, 2, "e", 1, "s_t"),
     ]
+
+
+def test_only_a_few_windows_are_scored_at_once(spark):
+    def counting_scorer():
+        """A stand-in tagger made up for the test: every piece's score is the
+        number of windows in the call."""
+        import numpy as np
+
+        return lambda tokens, masks: [np.full((len(t), 1), len(tokens), np.float32) for t in tokens]
+
+    n = 3 * WINDOWS_AT_ONCE + 1
+    windows = spark.range(0, n, 1, 1).selectExpr("id as contract_id", "0 as window", "array('a', string(id)) as tokens",
+                                                 "array(1, 1) as attention")
+    found = score_windows(windows, counting_scorer).collect()
+    assert [(r.contract_id, r.piece_pos, r.token) for r in found] == [(i, p, t) for i in range(n) for p, t in enumerate(["a", str(i)])]
+    assert max(r.logits[0] for r in found) == WINDOWS_AT_ONCE
