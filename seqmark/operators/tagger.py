@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,14 +89,11 @@ def best_labels(pieces: Column, files: TaggerFiles) -> Column:
     """The label id with the largest score for each of a window's pieces, the
     smallest of equal ones. The window's special pieces are added here."""
 
-    @F.pandas_udf("array<int>")
-    def predict(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def predict(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tagger, (opening, closing) = load_tagger(files), SPECIAL_TOKENS
-        for part in parts:
-            found = []
-            for at in range(0, len(part), WINDOWS_AT_ONCE):
-                windows = [[opening, *w, closing] for w in part.iloc[at:at + WINDOWS_AT_ONCE]]
-                found += [s[1:-1].argmax(1).astype(np.int32) for s in tagger(windows)]
-            yield pd.Series(found, dtype=object)
+        for part in few_windows(parts):
+            windows = [[opening, *w, closing] for w in part.to_pylist()]
+            yield pa.array([s[1:-1].argmax(1).astype(np.int32) for s in tagger(windows)], pa.list_(pa.int32()))
 
     return predict(pieces)

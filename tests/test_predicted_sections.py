@@ -4,12 +4,14 @@ the rules that runs the model itself; scores on sections made up for the test.""
 import duckdb
 import numpy as np
 import onnxruntime
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seqmark import queries as Q
 from seqmark.constants import HEADING_CODES, HEADING_NUMBER_CODES
+from seqmark.operators import tagger
 from seqmark.plans.predicted_sections import predicted_sections, section_scores
 
 
@@ -89,3 +91,16 @@ def test_every_piece_is_scored(spark, sf001):
     joined = scored.join(given, (scored.contract_id == given.contract_id) & (F.col("window") == F.col("window_idx"))
                          & (F.col("piece_pos") == F.col("token_pos")) & (scored.token == given.token))
     assert joined.count() == given.count()
+
+
+def test_labels_of_a_large_batch_come_a_few_windows_at_a_time(spark, sf001, monkeypatch):
+    files = tagger.tagger_files(spark.read.parquet(f"{sf001}/tagger_files.parquet"))
+    functions = []
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda f: functions.append(f) or (lambda column: column))
+    tagger.best_labels(F.lit(None), files)
+    windows = [["Section", str(i)][:1 + i % 2] for i in range(3 * tagger.WINDOWS_AT_ONCE + 1)]
+    parts = list(functions[0](iter([pa.array(windows)])))
+    assert max(map(len, parts)) == tagger.WINDOWS_AT_ONCE
+    score = tagger.load_tagger(files)
+    assert [ids for part in parts for ids in part.to_pylist()] == [
+        score([["<s>", *w, "</s>"]])[0][1:-1].argmax(1).tolist() for w in windows]
